@@ -59,17 +59,35 @@ def _json_path(key: str) -> str:
     return f"$['{key}']"
 
 
-def json_text(doc: Column | str, key: str, valid: Column | None = None) -> Column:
+def duplicate_keys(doc: Column | str) -> Column:
+    """Top-level keys that occur more than once in ``doc`` (empty for most documents)."""
+    keys = F.json_object_keys(_col(doc))
+    return F.filter(F.array_distinct(keys), lambda k: F.size(F.filter(keys, lambda x: x == k)) > 1)
+
+
+def _first_occurrence_is_null(doc: Column, key: str) -> Column:
+    # Where the key's first occurrence starts, and where a first occurrence
+    # holding null would start; equal positions mean the first value is null.
+    quoted = '(?<!\\\\)"\\Q' + key + '\\E"\\s*:'
+    at_key = F.regexp_instr(doc, F.lit(quoted))
+    at_null = F.regexp_instr(doc, F.lit(quoted + "\\s*null"))
+    return (at_key > 0) & (at_key == at_null)
+
+
+def json_text(doc: Column | str, key: str, valid: Column | None = None, dups: Column | None = None) -> Column:
     """Text of top-level ``key`` of ``doc``.
 
     A string value is returned unchanged, a number or boolean as its JSON text;
     a missing key, JSON null, an object value or an invalid document gives NULL.
-    When the key occurs twice the first occurrence wins.  Pass ``valid`` (the
-    result of :func:`json_valid_object` projected once) to avoid re-testing the
+    When the key occurs twice the first occurrence wins, also when it is null.
+    Pass ``valid`` (:func:`json_valid_object`) and ``dups``
+    (:func:`duplicate_keys`), each projected once, to avoid re-parsing the
     document for every key.
     """
     d = _col(doc)
     ok = json_valid_object(d) if valid is None else valid
+    repeated = duplicate_keys(d) if dups is None else dups
     value = F.get_json_object(d, _json_path(key))
     is_object = value.startswith("{") & F.json_object_keys(value).isNotNull()
-    return F.when(ok & ~F.coalesce(is_object, F.lit(False)), value)
+    first_null = F.array_contains(repeated, F.lit(key)) & _first_occurrence_is_null(d, key)
+    return F.when(ok & ~F.coalesce(is_object, F.lit(False)) & ~F.coalesce(first_null, F.lit(False)), value)

@@ -17,7 +17,7 @@ from lakecurate.functions.dates import (
     year_label,
     year_of,
 )
-from lakecurate.functions.json_text import json_text, json_valid_object
+from lakecurate.functions.json_text import duplicate_keys, json_text, json_valid_object
 from lakecurate.functions.text import search_text
 from lakecurate.operators.gazetteer import Gazetteer
 from lakecurate.operators.specs import TableSpec
@@ -137,6 +137,7 @@ def _curate_details(src, spec, gazetteer, keep_cols, min_year, max_year) -> Data
         *[F.col(c) for c in passthrough],
         F.col(spec.json_col).alias("raw_json"),
         json_valid_object(spec.json_col).alias("_ok"),
+        duplicate_keys(spec.json_col).alias("_dups"),
         *keep_cols,
     )
     texts = {f.key: f"_t{i}" for i, f in enumerate(spec.json_fields)}
@@ -152,7 +153,7 @@ def _curate_details(src, spec, gazetteer, keep_cols, min_year, max_year) -> Data
             extra.append(k)
     stage2 = stage1.select(
         "*",
-        *[json_text(F.col("raw_json"), key, F.col("_ok")).alias(alias) for key, alias in texts.items()],
+        *[json_text(F.col("raw_json"), key, F.col("_ok"), F.col("_dups")).alias(alias) for key, alias in texts.items()],
     )
     if kind == "json":
         ts = parse_portal_timestamp(F.col(texts[name]))
@@ -176,7 +177,7 @@ def _curate_details(src, spec, gazetteer, keep_cols, min_year, max_year) -> Data
             exprs.append(field_cols[c])
         else:
             exprs.append(F.col(c))
-    keep_names = [k for k in stage1.columns if k not in passthrough and k not in ("raw_json", "_ok")]
+    keep_names = [k for k in stage1.columns if k not in passthrough and k not in ("raw_json", "_ok", "_dups")]
     staged = stage2.select(*exprs, *keep_names, *( [ts.alias("_label_ts")] if spec.quarterly else []))
     label = label_expr(spec, F.col("year"), F.col("_label_ts") if spec.quarterly else None, min_year, max_year)
     out = staged.withColumn("year_partition", label)
