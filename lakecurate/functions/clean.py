@@ -37,3 +37,18 @@ def typed_field(raw: Column | str, type_name: str | None) -> Column:
     if type_name == "int":
         return clean_count(c)
     return c.try_cast(type_name)
+
+
+def stable_sum(value: Column | str) -> Column:
+    """Sum of a double column that does not depend on summation order.
+
+    Values are summed as ``decimal(38,10)``, so every run and every partitioning
+    gives the same total; if any value cannot be held that way (huge, NaN or
+    infinite) or the decimal sum overflows, the plain double sum is used.
+    NULL when no value is set.
+    """
+    c = _col(value)
+    dec = c.try_cast("decimal(38,10)")
+    lost = F.count_if(c.isNotNull() & dec.isNull())
+    exact = F.try_sum(dec)
+    return F.when((lost == 0) & (exact.isNotNull() | (F.count(c) == 0)), exact.cast("double")).otherwise(F.sum(c))

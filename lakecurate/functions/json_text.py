@@ -9,8 +9,9 @@ key with the first occurrence winning, and NULL for a missing key, a JSON
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Strict parser settings for the validity test: the lenient defaults accept
 # single quotes and NaN, which are not JSON.
@@ -74,20 +75,57 @@ def _first_occurrence_is_null(doc: Column, key: str) -> Column:
     return (at_key > 0) & (at_key == at_null)
 
 
-def json_text(doc: Column | str, key: str, valid: Column | None = None, dups: Column | None = None) -> Column:
+def json_text(doc: Column | str, key: str, valid: Column | None = None, dups: Column | None = None,
+              value: Column | None = None) -> Column:
     """Text of top-level ``key`` of ``doc``.
 
     A string value is returned unchanged, a number or boolean as its JSON text;
     a missing key, JSON null, an object value or an invalid document gives NULL.
     When the key occurs twice the first occurrence wins, also when it is null.
-    Pass ``valid`` (:func:`json_valid_object`) and ``dups``
-    (:func:`duplicate_keys`), each projected once, to avoid re-parsing the
-    document for every key.
+    Pass ``valid`` (:func:`json_valid_object`), ``dups``
+    (:func:`duplicate_keys`) and ``value`` (the raw path lookup), each
+    projected once in an earlier ``select``, to parse the document only once
+    per key when flattening many keys.
     """
     d = _col(doc)
     ok = json_valid_object(d) if valid is None else valid
     repeated = duplicate_keys(d) if dups is None else dups
-    value = F.get_json_object(d, _json_path(key))
-    is_object = value.startswith("{") & F.json_object_keys(value).isNotNull()
+    v = raw_lookup(d, key) if value is None else value
+    is_object = v.startswith("{") & F.json_object_keys(v).isNotNull()
     first_null = F.array_contains(repeated, F.lit(key)) & _first_occurrence_is_null(d, key)
-    return F.when(ok & ~F.coalesce(is_object, F.lit(False)) & ~F.coalesce(first_null, F.lit(False)), value)
+    return F.when(ok & ~F.coalesce(is_object, F.lit(False)) & ~F.coalesce(first_null, F.lit(False)), v)
+
+
+def raw_lookup(doc: Column | str, key: str) -> Column:
+    """The path lookup behind :func:`json_text` (first non-null occurrence, no validity test)."""
+    return F.get_json_object(_col(doc), _json_path(key))
+
+
+def flatten_json(df: DataFrame, doc_col: str, keys: list[str], aliases: list[str]) -> DataFrame:
+    """Add one text column per key (``aliases``), as :func:`json_text` gives it, plus ``_ok`` and ``_dups``.
+
+    The document is parsed once into a struct of all keys (strict settings,
+    which also tell whether it is valid) and once for its key list.  Only
+    documents that repeat a key fall back to a path lookup per repeated key,
+    so that the first occurrence wins.  Each step is its own projection so
+    nothing is parsed twice.
+    """
+    schema = T.StructType(
+        [T.StructField(k, T.StringType()) for k in dict.fromkeys(keys)] + [T.StructField("_corrupt", T.StringType())]
+    )
+    d = F.col(doc_col)
+    parsed = F.from_json(d, schema, _STRICT)
+    stage1 = df.select("*", parsed.alias("_s"), duplicate_keys(d).alias("_dups"))
+    trimmed = F.trim(d)
+    ok = F.coalesce(
+        trimmed.startswith("{") & trimmed.endswith("}") & F.col("_s").isNotNull()
+        & F.col("_s").getField("_corrupt").isNull(),
+        F.lit(False),
+    )
+    raw = []
+    for k, a in zip(keys, aliases):
+        repeated = F.coalesce(F.array_contains(F.col("_dups"), F.lit(k)), F.lit(False))
+        raw.append(F.when(repeated, raw_lookup(d, k)).otherwise(F.col("_s").getField(k)).alias(a + "_g"))
+    stage2 = stage1.select(*df.columns, ok.alias("_ok"), "_dups", *raw)
+    texts = [json_text(d, k, F.col("_ok"), F.col("_dups"), F.col(a + "_g")).alias(a) for k, a in zip(keys, aliases)]
+    return stage2.select(*df.columns, "_ok", "_dups", *texts)

@@ -17,7 +17,7 @@ from lakecurate.functions.dates import (
     year_label,
     year_of,
 )
-from lakecurate.functions.json_text import duplicate_keys, json_text, json_valid_object
+from lakecurate.functions.json_text import flatten_json, json_text
 from lakecurate.functions.text import search_text
 from lakecurate.operators.gazetteer import Gazetteer
 from lakecurate.operators.specs import TableSpec
@@ -111,55 +111,47 @@ def curate(
 
 def _curate_flat(src, spec, gazetteer, keep_cols, min_year, max_year) -> DataFrame:
     kind, name = spec.state_from
-    state_text = search_text(*( [name] if kind == "column" else list(name) ))
-    ts = year_timestamp(spec)
-    year = year_expr(spec)
+    state_text = search_text(*([name] if kind == "column" else list(name)))
+    # Stage 1: the text the year comes from, once; stage 2: everything else.
+    # Each stage is its own projection so that an expensive value used several
+    # times later (a parsed timestamp, a year) is computed once per row.
+    stage1 = src.select("*", year_timestamp(spec).alias("_label_ts"))
     exprs = []
     for c in spec.columns:
         if c == "state":
             exprs.append(gazetteer.tag(state_text).alias("state"))
         elif c == "year":
+            year = F.col("year").cast("long") if kind_of(spec) == "column" else year_of(F.col("_label_ts"))
             exprs.append(year.alias("year"))
         elif c.endswith("_parsed") and c[: -len("_parsed")] in spec.parsed_dates:
             exprs.append(parse_portal_timestamp(F.col(c[: -len("_parsed")])).alias(c))
         else:
             exprs.append(F.col(c))
-    label = label_expr(spec, F.col("year"), F.col("_label_ts") if spec.quarterly else None, min_year, max_year)
-    staged = src.select(*exprs, *keep_cols, *( [ts.alias("_label_ts")] if spec.quarterly else []))
-    out = staged.withColumn("year_partition", label)
-    return out.drop("_label_ts") if spec.quarterly else out
+    staged = stage1.select(*exprs, *keep_cols, "_label_ts")
+    label = label_expr(spec, F.col("year"), F.col("_label_ts"), min_year, max_year)
+    return staged.withColumn("year_partition", label).drop("_label_ts")
+
+
+def kind_of(spec: TableSpec) -> str:
+    return spec.year_from[0]
 
 
 def _curate_details(src, spec, gazetteer, keep_cols, min_year, max_year) -> DataFrame:
-    pk = spec.primary_key
     passthrough = [c for c in spec.columns if c in src.columns and c not in ("state", "year")]
-    stage1 = src.select(
-        *[F.col(c) for c in passthrough],
-        F.col(spec.json_col).alias("raw_json"),
-        json_valid_object(spec.json_col).alias("_ok"),
-        duplicate_keys(spec.json_col).alias("_dups"),
-        *keep_cols,
-    )
     texts = {f.key: f"_t{i}" for i, f in enumerate(spec.json_fields)}
     kind, name = spec.year_from
-    extra = []
-    if kind == "json" and name not in texts:
-        texts[name] = "_tyear"
-        extra.append(name)
     state_keys = list(spec.state_from[1]) if spec.state_from[0] == "json" else []
-    for k in state_keys:
+    for k in ([name] if kind == "json" else []) + state_keys:
         if k not in texts:
-            texts[k] = f"_ts{len(texts)}"
-            extra.append(k)
-    stage2 = stage1.select(
-        "*",
-        *[json_text(F.col("raw_json"), key, F.col("_ok"), F.col("_dups")).alias(alias) for key, alias in texts.items()],
-    )
-    if kind == "json":
-        ts = parse_portal_timestamp(F.col(texts[name]))
-    else:
-        ts = year_timestamp(spec)
-    year = year_expr(spec) if kind == "column" else year_of(ts)
+            texts[k] = f"_x{len(texts)}"
+    base = src.select(*[F.col(c) for c in passthrough], F.col(spec.json_col).alias("raw_json"), *keep_cols)
+    keep_names = [k for k in base.columns if k not in passthrough and k != "raw_json"]
+    # Stages 1-3: each document parsed once, one text column per key.
+    stage3 = flatten_json(base, "raw_json", list(texts), list(texts.values()))
+    # Stage 4: the timestamp the year comes from.
+    ts = parse_portal_timestamp(F.col(texts[name])) if kind == "json" else year_timestamp(spec)
+    stage4 = stage3.select("*", ts.alias("_label_ts"))
+    year = F.col("year").cast("long") if kind == "column" else year_of(F.col("_label_ts"))
     if spec.state_from[0] == "json":
         state_text = search_text(*[F.col(texts[k]) for k in state_keys])
     else:
@@ -177,11 +169,9 @@ def _curate_details(src, spec, gazetteer, keep_cols, min_year, max_year) -> Data
             exprs.append(field_cols[c])
         else:
             exprs.append(F.col(c))
-    keep_names = [k for k in stage1.columns if k not in passthrough and k not in ("raw_json", "_ok", "_dups")]
-    staged = stage2.select(*exprs, *keep_names, *( [ts.alias("_label_ts")] if spec.quarterly else []))
-    label = label_expr(spec, F.col("year"), F.col("_label_ts") if spec.quarterly else None, min_year, max_year)
-    out = staged.withColumn("year_partition", label)
-    return out.drop("_label_ts") if spec.quarterly else out
+    staged = stage4.select(*exprs, *keep_names, "_label_ts")
+    label = label_expr(spec, F.col("year"), F.col("_label_ts"), min_year, max_year)
+    return staged.withColumn("year_partition", label).drop("_label_ts")
 
 
 def labelled_rows(
@@ -191,16 +181,32 @@ def labelled_rows(
     min_year: int = DEFAULT_MIN_YEAR,
     max_year: int = DEFAULT_MAX_YEAR,
     keep: tuple[str, ...] = (),
+    exclude: bool = True,
 ) -> DataFrame:
     """Kept rows with only ``internal_id``, ``year`` and ``label``: the cheap projection for profiles.
 
     Column pruning keeps the scan to the key, the year's source and ``keep``.
+    The year's text, timestamp and year are separate projections, so each is
+    computed once per row.
     """
-    src = exclude_sentinels(df, spec)
+    src = exclude_sentinels(df, spec) if exclude else df
+    pk = spec.primary_key
+    extra = [F.col(k) for k in keep if k != pk]
     kind, _ = spec.year_from
-    if kind == "json":
-        year = year_expr(spec, F.col(spec.json_col))
+    if kind == "column":
+        staged = src.select(F.col(pk), year_expr(spec).alias("year"), *extra)
+    elif kind == "json":
+        doc = spec.json_col
+        base = src.select(F.col(pk), *[F.col(k) for k in dict.fromkeys([doc, *keep]) if k != pk])
+        text = flatten_json(base, doc, [spec.year_from[1]], ["_text"])
+        ts = text.select("*", parse_portal_timestamp(F.col("_text")).alias("_ts"))
+        staged = ts.select(F.col(pk), year_of(F.col("_ts")).alias("year"), *[F.col(k) for k in keep if k != pk],
+                           F.col("_ok").alias("_json_ok"))
     else:
-        year = year_expr(spec)
-    staged = src.select(F.col(spec.primary_key), year.alias("year"), *[F.col(k) for k in keep])
+        text = src.select(F.col(pk), year_source_text(spec).alias("_text"), *extra)
+        if kind == "date" and spec.strip_year_offset:
+            text = text.select("*", strip_offset(F.col("_text")).alias("_text2")).drop("_text") \
+                .withColumnRenamed("_text2", "_text")
+        ts = text.select("*", parse_portal_timestamp(F.col("_text")).alias("_ts")).drop("_text")
+        staged = ts.select(F.col(pk), year_of(F.col("_ts")).alias("year"), *[F.col(k) for k in keep if k != pk])
     return staged.withColumn("label", year_label(F.col("year"), min_year, max_year))

@@ -145,8 +145,8 @@ class Gazetteer:
         rank_of = F.create_map(*[x for n, _, r in live for x in (F.lit(n), F.lit(r))])
         target_of = F.create_map(*[x for _, t, r in live for x in (F.lit(r), F.lit(t))])
         matches = F.regexp_extract_all(norm, F.lit(pattern), 1)
-        best = F.array_min(F.transform(matches, lambda m: F.element_at(rank_of, m)))
-        return F.element_at(target_of, best)
+        best = F.array_min(F.transform(matches, lambda m: F.try_element_at(rank_of, m)))
+        return F.try_element_at(target_of, best)
 
     def tag(self, text: Column) -> Column:
         """Region of raw text: normalise, then find the best-ranked whole-token needle."""

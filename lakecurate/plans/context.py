@@ -18,7 +18,7 @@ from lakecurate.operators.curate import curate, labelled_rows
 from lakecurate.operators.gazetteer import Gazetteer
 from lakecurate.operators.integrity import blob_digests
 from lakecurate.operators.specs import SPECS, TABLE_NAMES
-from lakecurate.plans.convert import TableRun, convert_tables
+from lakecurate.plans.convert import TableRun, convert_tables, source_db_for
 from lakecurate.session import work_folder
 from lakecurate.sources.curated_writer import Provenance, WriteOptions
 from lakecurate.sources.scraped import read_table
@@ -57,11 +57,12 @@ def gazetteer(spark: SparkSession, root: str) -> Gazetteer:
 
 
 def source(spark: SparkSession, root: str, table: str, with_position: bool = False) -> DataFrame:
-    return read_table(spark, root, table, with_position=with_position)
+    """A source table; scans with fewer tasks than cores are spread first (see ``spread_scan``)."""
+    return read_table(spark, root, table, with_position=with_position, spread=True)
 
 
 def sources(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    return {t: read_table(spark, root, t, with_position=True) for t in TABLE_NAMES}
+    return {t: source(spark, root, t, with_position=True) for t in TABLE_NAMES}
 
 
 def curated(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -79,6 +80,38 @@ def snapshot_digests(spark: SparkSession, root: str) -> list[dict]:
     return [r.asDict() for r in rows]
 
 
+def source_db_for_table(spark: SparkSession, root: str, table: str) -> tuple[str, str]:
+    return source_db_for(table, snapshot_digests(spark, root))
+
+
+def run_summary_document(runs: list[TableRun]) -> dict:
+    """The run summary as one nested document (tables, partitions, failures)."""
+    tables = []
+    failures = []
+    for r in runs:
+        parts = {}
+        for f in r.files:
+            p = parts.setdefault(f["year_partition"], {"year": f["year_partition"], "rows": 0, "files": 0,
+                                                       "size_bytes": 0})
+            if f["error"]:
+                failures.append({"table": r.table, "year": f["year_partition"], "error": f["error"]})
+                continue
+            p["rows"] += int(f["rows"])
+            p["files"] += 1
+            p["size_bytes"] += int(f["size_bytes"] or 0)
+        for lab, rows in r.skipped.items():
+            parts[lab] = {"year": lab, "rows": rows, "skipped": True}
+        tables.append({
+            "table": r.table, "source_rows": r.source_rows, "excluded_rows": r.excluded_rows,
+            "malformed_json": r.malformed_json, "rows_written": r.rows_written,
+            "files_written": sum(1 for f in r.files if not f["error"]), "files_failed": r.files_failed,
+            "passed": r.passed, "partitions": [parts[k] for k in sorted(parts)],
+        })
+        if r.error:
+            failures.append({"table": r.table, "year": None, "error": r.error})
+    return {"as_of": RUN_TIMESTAMP, "script_sha": script_sha(), "tables": tables, "failures": failures}
+
+
 def convert_into(spark: SparkSession, root: str, out: str, *, options: WriteOptions = WriteOptions(),
                  tables: tuple[str, ...] = TABLE_NAMES, run_timestamp: str = RUN_TIMESTAMP,
                  resume: bool = True) -> list[TableRun]:

@@ -23,11 +23,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakecurate.functions.json_text import json_problem
-from lakecurate.operators.curate import curate, excluded, year_expr
+from lakecurate.operators.curate import curate, labelled_rows
 from lakecurate.operators.gazetteer import Gazetteer
 from lakecurate.operators.specs import SPECS, TABLE_NAMES, TableSpec
-from lakecurate.functions.dates import DEFAULT_MAX_YEAR, DEFAULT_MIN_YEAR, year_label
+from lakecurate.functions.dates import DEFAULT_MAX_YEAR, DEFAULT_MIN_YEAR
 from lakecurate.sources.curated_tree import footer_scan, list_tree
 from lakecurate.sources.curated_writer import (
     Provenance,
@@ -81,19 +80,18 @@ def profile_source(df: DataFrame, spec: TableSpec, min_year: int = DEFAULT_MIN_Y
                    max_year: int = DEFAULT_MAX_YEAR) -> dict:
     """One aggregate pass: excluded counts, malformed JSON and rows per year label."""
     pk = F.col(spec.primary_key)
-    key = (
-        F.when(pk.isNull(), F.lit(_NULL_KEY))
-        .when(pk.isin(*spec.sentinels), F.lit(_TEST_KEY))
-        .otherwise(year_label(year_expr(spec), min_year, max_year))
-    )
+    keep = (spec.json_col,) if spec.json_fields else ()
+    rows = labelled_rows(df, spec, min_year=min_year, max_year=max_year, keep=keep, exclude=False)
+    key = F.when(pk.isNull(), F.lit(_NULL_KEY)).when(pk.isin(*spec.sentinels), F.lit(_TEST_KEY)).otherwise(
+        F.col("label"))
     aggs = [F.count(F.lit(1)).alias("rows")]
     if spec.json_fields:
-        aggs.append(F.count_if(json_problem(F.col(spec.json_col)).isNotNull()).alias("bad"))
+        aggs.append(F.count_if(~F.col("_json_ok")).alias("bad"))
     else:
         aggs.append(F.lit(0).cast("long").alias("bad"))
-    rows = df.groupBy(key.alias("k")).agg(*aggs).collect()
-    counts = {r["k"]: int(r["rows"]) for r in rows}
-    bad = sum(int(r["bad"]) for r in rows if r["k"] not in (_NULL_KEY, _TEST_KEY))
+    out = rows.groupBy(key.alias("k")).agg(*aggs).collect()
+    counts = {r["k"]: int(r["rows"]) for r in out}
+    bad = sum(int(r["bad"]) for r in out if r["k"] not in (_NULL_KEY, _TEST_KEY))
     null_ids = counts.pop(_NULL_KEY, 0)
     test_ids = counts.pop(_TEST_KEY, 0)
     return {

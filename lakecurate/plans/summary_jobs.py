@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakecurate.functions.clean import stable_sum
 from lakecurate.operators import profiles as pr
 from lakecurate.operators.quality import coverage
 from lakecurate.operators.specs import DETAIL_TABLES, SPECS, TABLE_NAMES
@@ -30,13 +31,13 @@ def awards_by_year_state(spark: SparkSession, root: str) -> DataFrame:
     return cur.groupBy("year_partition", "state").agg(
         F.count(F.lit(1)).alias("awards"),
         F.count("contract_value").alias("valued"),
-        F.sum("contract_value").alias("total_value"),
+        stable_sum("contract_value").alias("total_value"),
     )
 
 
 AWARDS_BY_YEAR_STATE_SQL = q.curated_cte("aoc_details") + """
 SELECT year_partition, state, count(*) AS awards, count(contract_value) AS valued,
-       sum(contract_value) AS total_value
+       CAST(sum(CAST(contract_value AS DECIMAL(38,10))) AS DOUBLE) AS total_value
 FROM cur_aoc_details GROUP BY year_partition, state"""
 
 
@@ -74,14 +75,15 @@ def tender_fees_by_year_state(spark: SparkSession, root: str) -> DataFrame:
     return cur.groupBy("year_partition", "state", "tender_category").agg(
         F.count(F.lit(1)).alias("tenders"),
         F.count("emd_amount").alias("with_emd"),
-        F.sum("emd_amount").alias("emd_total"),
-        F.sum("tender_fee_amount").alias("fee_total"),
+        stable_sum("emd_amount").alias("emd_total"),
+        stable_sum("tender_fee_amount").alias("fee_total"),
     )
 
 
 TENDER_FEES_BY_YEAR_STATE_SQL = q.curated_cte("tender_details") + """
 SELECT year_partition, state, tender_category, count(*) AS tenders, count(emd_amount) AS with_emd,
-       sum(emd_amount) AS emd_total, sum(tender_fee_amount) AS fee_total
+       CAST(sum(CAST(emd_amount AS DECIMAL(38,10))) AS DOUBLE) AS emd_total,
+       CAST(sum(CAST(tender_fee_amount AS DECIMAL(38,10))) AS DOUBLE) AS fee_total
 FROM cur_tender_details GROUP BY year_partition, state, tender_category"""
 
 

@@ -194,19 +194,32 @@ def file_digests(spark: SparkSession, root: str, inventory: DataFrame | None = N
 
 
 def read_curated(spark: SparkSession, root: str, table: str, spec: TableSpec | None = None,
-                 with_path: bool = False) -> DataFrame:
+                 with_path: bool = False, labels: tuple[str, ...] | None = None) -> DataFrame:
     """Rows of one curated table, files aligned by column name, ``year_partition`` from the folder.
 
     A column missing from a file reads as NULL; ``year_partition`` stays text
-    even when every label is a year.
+    even when every label is a year.  ``labels`` reads only those label
+    folders, so the other files are never listed or opened.
     """
     spec = spec or SPECS[table]
     folder = f"{root.rstrip('/')}/{table}"
+    schema = curated_schema(spec)
+    present = {lab for _, t, lab, _ in list_tree(root, (table,)) if t == table}
+    if labels is not None:
+        paths = [f"{folder}/year={lab}" for lab in labels if lab in present]
+    else:
+        paths = [folder] if present or list_tree(root, (table,)) else []
+    if not paths:
+        empty = spark.createDataFrame([], schema)
+        cols = [F.col(c) for c in spec.columns] + [F.lit(None).cast("string").alias("year_partition")]
+        if with_path:
+            cols.append(F.lit(None).cast("string").alias("_file_path"))
+        return empty.select(*cols)
     df = (
-        spark.read.schema(curated_schema(spec))
+        spark.read.schema(schema)
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.parquet")
-        .parquet(folder)
+        .parquet(*paths)
     )
     path = F.col("_metadata.file_path")
     cols = [F.col(c) for c in spec.columns]

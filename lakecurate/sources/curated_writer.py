@@ -125,11 +125,12 @@ class WriteOptions:
         return "none" if self.codec.lower() in ("none", "uncompressed") else str(self.level)
 
 
-def file_name(shard: int, shards: int) -> str:
-    """``data.parquet`` for a single-file label, else ``data-<i>-of-<n>.parquet``."""
+def file_name(shard: int, shards: int, prefix: str = "") -> str:
+    """``data.parquet`` for a single-file label, else ``data-<i>-of-<n>.parquet``; ``prefix`` names stream batches."""
+    lead = f"{prefix}-" if prefix else ""
     if shards <= 1:
-        return "data.parquet"
-    return f"data-{shard:05d}-of-{shards:05d}.parquet"
+        return f"{lead}data.parquet"
+    return f"{lead}data-{shard:05d}-of-{shards:05d}.parquet"
 
 
 def label_dir(label: str) -> str:
@@ -154,7 +155,7 @@ def _arrow_compression(options: WriteOptions) -> tuple[str, int | None]:
 
 
 def _make_task(root: str, table: str, columns: list[str], stats_col: str | None,
-               shards: dict[str, int], footer_args: dict, options: WriteOptions):
+               shards: dict[str, int], footer_args: dict, options: WriteOptions, prefix: str = ""):
     compression, level = _arrow_compression(options)
     level_entry = options.level_entry
     provenance: Provenance = footer_args["provenance"]
@@ -180,7 +181,7 @@ def _make_task(root: str, table: str, columns: list[str], stats_col: str | None,
                 self.n = shards.get(label, 1)
                 folder = f"{base}/{table}/{label_dir(label)}"
                 fs.create_dir(folder, recursive=True)
-                name = file_name(shard, self.n)
+                name = file_name(shard, self.n, prefix)
                 self.rel = f"{table}/{label_dir(label)}/{name}"
                 self.final = f"{folder}/{name}"
                 self.tmp = f"{folder}/.tmp-{uuid.uuid4().hex}-{name}"
@@ -268,6 +269,8 @@ def _make_task(root: str, table: str, columns: list[str], stats_col: str | None,
             starts = np.flatnonzero(change)
             ends = np.append(starts[1:], len(lab))
             for s, e in zip(starts, ends):
+                if lab[s] not in shards or sh[s] is None or (isinstance(sh[s], float) and sh[s] != sh[s]):
+                    continue
                 key = (lab[s], int(sh[s]))
                 if current is None or (current.label, current.shard) != key:
                     if current is not None:
@@ -309,6 +312,7 @@ def write_curated(
     options: WriteOptions = WriteOptions(),
     stats_col: str | None = "scraped_at",
     key_col: str = "internal_id",
+    name_prefix: str = "",
 ) -> DataFrame:
     """Write ``curated`` under ``<root>/<table>/year=<label>/`` and return one status row per file.
 
@@ -321,8 +325,11 @@ def write_curated(
     if not labels:
         return curated.sparkSession.createDataFrame([], STATUS_SCHEMA)
     shard_map = F.create_map(*[x for lab in labels for x in (F.lit(lab), F.lit(int(shards[lab])))])
-    rows = curated.where(F.col(LABEL_COL).isin(labels)).withColumn(
-        SHARD_COL, F.pmod(F.col(POSITION_COL), F.element_at(shard_map, F.col(LABEL_COL))).cast("int")
+    # Rows of labels not being written get a NULL shard and are dropped by the
+    # writer task.  A filter on the label here would be pushed below the
+    # curation projections and recompute the whole curation inside it.
+    rows = curated.withColumn(
+        SHARD_COL, F.pmod(F.col(POSITION_COL), F.try_element_at(shard_map, F.col(LABEL_COL))).cast("int")
     )
     n_files = max(1, sum(int(shards[lab]) for lab in labels))
     order = [LABEL_COL, SHARD_COL]
@@ -334,5 +341,6 @@ def write_curated(
         root, table, list(columns), stats_col, {k: int(v) for k, v in shards.items()},
         {"provenance": provenance, "source_db": source_db, "source_db_sha256": source_db_sha256},
         options,
+        name_prefix,
     )
     return grouped.mapInArrow(task, STATUS_SCHEMA)

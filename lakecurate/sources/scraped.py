@@ -12,7 +12,22 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str, *, with_position: bool = False) -> DataFrame:
+def spread_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer tasks than the cluster has cores.
+
+    A source made of a few large row groups is read by a few tasks, and all
+    per-row work after it (JSON parsing, tagging) would run on those few cores.
+    Large inputs already scan as many tasks and are left alone, so the extra
+    round-robin shuffle only happens where it is cheap.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def read_table(spark: SparkSession, root: str, name: str, *, with_position: bool = False,
+               spread: bool = False) -> DataFrame:
     """Read ``<root>/<name>.parquet``.
 
     With ``with_position`` a stable row position ``_pos`` is added: a hash of
@@ -27,7 +42,7 @@ def read_table(spark: SparkSession, root: str, name: str, *, with_position: bool
             POSITION_COL,
             F.xxhash64(F.col("_metadata.file_name"), F.col("_metadata.row_index")),
         )
-    return df
+    return spread_scan(df) if spread else df
 
 
 def content_position(df: DataFrame, exclude: tuple[str, ...] = ()) -> DataFrame:
