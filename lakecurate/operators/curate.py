@@ -201,12 +201,17 @@ def labelled_rows(
         text = flatten_json(base, doc, [spec.year_from[1]], ["_text"])
         ts = text.select("*", parse_portal_timestamp(F.col("_text")).alias("_ts"))
         staged = ts.select(F.col(pk), year_of(F.col("_ts")).alias("year"), *[F.col(k) for k in keep if k != pk],
-                           F.col("_ok").alias("_json_ok"))
+                           F.col("_ok").alias("_json_ok"), "_ts")
     else:
         text = src.select(F.col(pk), year_source_text(spec).alias("_text"), *extra)
         if kind == "date" and spec.strip_year_offset:
             text = text.select("*", strip_offset(F.col("_text")).alias("_text2")).drop("_text") \
                 .withColumnRenamed("_text2", "_text")
         ts = text.select("*", parse_portal_timestamp(F.col("_text")).alias("_ts")).drop("_text")
-        staged = ts.select(F.col(pk), year_of(F.col("_ts")).alias("year"), *[F.col(k) for k in keep if k != pk])
-    return staged.withColumn("label", year_label(F.col("year"), min_year, max_year))
+        staged = ts.select(F.col(pk), year_of(F.col("_ts")).alias("year"), *[F.col(k) for k in keep if k != pk],
+                           "_ts")
+    if spec.quarterly:
+        labelled = staged.withColumn("label", quarter_label(F.col("year"), F.col("_ts"), min_year, max_year))
+    else:
+        labelled = staged.withColumn("label", year_label(F.col("year"), min_year, max_year))
+    return labelled.drop("_ts") if "_ts" in labelled.columns else labelled

@@ -341,3 +341,127 @@ def compression_report(spark: SparkSession, root: str) -> DataFrame:
     recompress_files(spark, out, "none").collect()
     after = tree.file_inventory(spark, out)
     return ig.compression_report(before, after)
+
+
+def resume_report(spark: SparkSession, root: str, tree_root: str,
+                  tables: tuple[str, ...] = TABLE_NAMES) -> DataFrame:
+    """Resume a stopped conversion in ``tree_root``; one row per final (table, label).
+
+    Labels whose files were all committed are left as they are ('skipped');
+    the others are written ('written').  Running it again reports every label
+    'skipped'.
+    """
+    runs = ctx.convert_into(spark, root, tree_root, tables=tables, resume=True)
+    rows = []
+    for run in runs:
+        written: dict[str, int] = {}
+        for f in run.files:
+            written[f["year_partition"]] = written.get(f["year_partition"], 0) + int(f["rows"])
+        for lab, n in run.skipped.items():
+            rows.append((run.table, lab, "skipped", int(n)))
+        for lab, n in written.items():
+            rows.append((run.table, lab, "written", int(n)))
+    return spark.createDataFrame(rows, "table_name string, year_partition string, action string, rows long")
+
+
+RECONVERT_TABLE = "tenders"
+RECONVERT_LABELS = ("unparsed", "2019", "1850")
+
+
+RECONVERT_FORCED_SQL = (
+    f"SELECT year_partition, count(*) AS rows, year_partition IN ({', '.join(repr(x) for x in RECONVERT_LABELS)}) "
+    f"AS rewritten FROM (SELECT {q.label(q.year_sql(SPECS[RECONVERT_TABLE]))} AS year_partition "
+    f"FROM {RECONVERT_TABLE} WHERE {q.KEPT}) GROUP BY year_partition"
+)
+
+
+def reconvert_forced(spark: SparkSession, root: str, table: str = RECONVERT_TABLE,
+                     labels: tuple[str, ...] = RECONVERT_LABELS) -> DataFrame:
+    """Rewrite chosen labels of a converted table from the source; one row per label in the tree."""
+    tree_root, _ = ctx.converted_tree(spark, root, fresh=True)
+    return reconvert_labels(spark, root, tree_root, table, labels)
+
+
+def reconvert_labels(spark: SparkSession, root: str, tree_root: str, table: str,
+                     labels: tuple[str, ...]) -> DataFrame:
+    spec = SPECS[table]
+    db, sha = ctx.source_db_for_table(spark, root, table)
+    run = convert_table(ctx.source(spark, root, table, with_position=True), spec, ctx.gazetteer(spark, root),
+                        tree_root, provenance=ctx.provenance(), source_db=db, source_db_sha256=sha,
+                        force_labels=tuple(labels))
+    if run.files_failed:
+        raise ConversionError(f"{table}: {run.files_failed} files failed")
+    for lab in labels:
+        if lab not in run.label_rows and any(x[2] == lab for x in tree.list_tree(tree_root, (table,))):
+            log.warning("%s/year=%s has no source rows but holds files; they are left in place", table, lab)
+    rewritten = {f["year_partition"] for f in run.files if not f["error"]}
+    footers = tree.footer_scan(spark, tree_root, tree.file_inventory(spark, tree_root, (table,)))
+    inv = tree.file_inventory(spark, tree_root, (table,))
+    per_label = inv.join(footers, "path").groupBy("year_partition").agg(F.sum("rows").cast("long").alias("rows"))
+    flag = F.col("year_partition").isin(*sorted(rewritten)) if rewritten else F.lit(False)
+    return per_label.select("year_partition", "rows", flag.alias("rewritten"))
+
+
+def sharded_skewed_partition_write(spark: SparkSession, root: str, table: str = "aoc_details",
+                                   shards_for_largest: int = 4) -> DataFrame:
+    """Write a table whose largest label is split into shards; check the manifest and a rerun agree.
+
+    One row per label: shards, files, rows written, rows listed by the
+    manifest footers, and whether a rerun skipped the label as complete.
+    """
+    from lakecurate.plans.convert import profile_source
+
+    src = ctx.source(spark, root, table, with_position=True)
+    prof = profile_source(src, SPECS[table])
+    largest = max(prof["label_rows"].values()) if prof["label_rows"] else 1
+    rows_per_file = max(1, -(-largest // max(1, shards_for_largest)))
+    out, run = _convert_one(spark, root, table, WriteOptions(rows_per_file=rows_per_file))
+    db, sha = ctx.source_db_for_table(spark, root, table)
+    rerun = convert_table(src, SPECS[table], ctx.gazetteer(spark, root), out, provenance=ctx.provenance(),
+                          options=WriteOptions(rows_per_file=rows_per_file), source_db=db, source_db_sha256=sha)
+    rows = []
+    for lab in sorted(run.label_rows):
+        files = [f for f in run.files if f["year_partition"] == lab and not f["error"]]
+        rows.append((table, lab, files[0]["shards"] if files else 0, len(files),
+                     sum(int(f["rows"]) for f in files), lab in rerun.skipped and not rerun.files))
+    written = spark.createDataFrame(
+        rows, "table_name string, year_partition string, shards int, files long, rows long, rerun_skipped boolean")
+    listed = manifest_of(spark, out).groupBy("year_partition").agg(F.sum("rows").cast("long").alias("manifest_rows"))
+    return written.join(listed, "year_partition", "left").select(
+        "table_name", "year_partition", "shards", "files", "rows", "manifest_rows", "rerun_skipped")
+
+
+def json_report_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Write the run summary, quality report and manifest as nested JSON documents; list them."""
+    from lakecurate.plans import validate as v
+    from lakecurate.sources.reports import read_json_report, write_json_report
+
+    out = work_folder(spark, "reports")
+    tree_root = f"{out}/tree"
+    runs = ctx.convert_into(spark, root, tree_root)
+    docs = {"run_summary": ctx.run_summary_document(runs)}
+    report = v.quality_report(spark, ctx.sources(spark, root), tree_root).collect()
+    docs["data_quality"] = v.quality_document(report, as_of=ctx.RUN_TIMESTAMP, source_url=ctx.SOURCE_URL,
+                                              parquet_root="tree", sample_size=100)
+    files = manifest_of(spark, tree_root).collect()
+    docs["manifest"] = manifest_document(files)
+    rows = []
+    for name, doc in docs.items():
+        path = write_json_report(f"{out}/{name}.json", doc)
+        text = __import__("json").dumps(read_json_report(path), sort_keys=True)
+        rows.append((name, path, len(text), text))
+    return spark.createDataFrame(rows, "document string, path string, chars long, content string")
+
+
+def manifest_document(files: list) -> dict:
+    """The manifest as one nested document: totals, tables and one entry per file."""
+    entries = sorted(({"path": r["path"], "table": r["table_name"], "year": r["year_partition"],
+                       "rows": r["rows"], "size_bytes": r["size_bytes"], "sha256": r["sha256"],
+                       "kv_metadata": dict(r["kv_metadata"] or {}), "source_table": r["table_name"]}
+                      for r in files), key=lambda e: e["path"])
+    return {
+        "as_of": ctx.RUN_TIMESTAMP, "source_url": ctx.SOURCE_URL, "parquet_root": "tree",
+        "partition_count": len(entries), "total_rows": sum(int(e["rows"] or 0) for e in entries),
+        "total_size_bytes": sum(int(e["size_bytes"] or 0) for e in entries),
+        "tables": sorted({e["table"] for e in entries}), "partitions": entries,
+    }

@@ -128,3 +128,17 @@ def test_run_summary_totals(spark, sf_small, gaz, tmp_path):
     for t in totals:
         parts = [r for r in summary if r.table_name == t.table_name and r.year_partition is not None]
         assert sum(p.rows_written for p in parts) == t.rows_written == t.source_rows
+
+
+def test_quarterly_labels_and_year_only_rejection(spark, sf_small, gaz, tmp_path):
+    import dataclasses
+
+    quarterly = dataclasses.replace(SPECS["tenders"], quarterly=True)
+    src = read_table(spark, sf_small, "tenders", with_position=True)
+    run = convert_table(src, quarterly, gaz, str(tmp_path), provenance=PROV)
+    assert run.passed
+    labels = set(run.label_rows)
+    assert any(lab.endswith("-q1") for lab in labels)
+    assert all(lab in ("unparsed", "pre_2000", "future_typo") or lab[4:6] == "-q" for lab in labels)
+    with pytest.raises(ValueError):
+        dataclasses.replace(SPECS["aoc_tenders"], quarterly=True)
