@@ -63,16 +63,18 @@ def _json_path(key: str) -> str:
 def duplicate_keys(doc: Column | str) -> Column:
     """Top-level keys that occur more than once in ``doc`` (empty for most documents)."""
     keys = F.json_object_keys(_col(doc))
-    return F.filter(F.array_distinct(keys), lambda k: F.size(F.filter(keys, lambda x: x == k)) > 1)
+    # The list is built (with interpreted lambdas) only for the rare document that repeats a key.
+    repeats = F.size(keys) > F.size(F.array_distinct(keys))
+    listed = F.filter(F.array_distinct(keys), lambda k: F.size(F.filter(keys, lambda x: x == k)) > 1)
+    return F.when(repeats, listed).otherwise(F.array().cast("array<string>"))
 
 
 def _first_occurrence_is_null(doc: Column, key: str) -> Column:
-    # Where the key's first occurrence starts, and where a first occurrence
-    # holding null would start; equal positions mean the first value is null.
-    quoted = '(?<!\\\\)"\\Q' + key + '\\E"\\s*:'
-    at_key = F.regexp_instr(doc, F.lit(quoted))
-    at_null = F.regexp_instr(doc, F.lit(quoted + "\\s*null"))
-    return (at_key > 0) & (at_key == at_null)
+    # The key's first occurrence and the first letter of its value; only null
+    # starts with 'n'.  One regex call, so nothing is hoisted out of the
+    # short-circuit that guards it.
+    first = '(?<!\\\\)"\\Q' + key + '\\E"\\s*:\\s*(n?)'
+    return F.regexp_extract(doc, first, 1) == "n"
 
 
 def json_text(doc: Column | str, key: str, valid: Column | None = None, dups: Column | None = None,
@@ -101,6 +103,14 @@ def raw_lookup(doc: Column | str, key: str) -> Column:
     return F.get_json_object(_col(doc), _json_path(key))
 
 
+def _sql_str(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _ident(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def flatten_json(df: DataFrame, doc_col: str, keys: list[str], aliases: list[str]) -> DataFrame:
     """Add one text column per key (``aliases``), as :func:`json_text` gives it, plus ``_ok`` and ``_dups``.
 
@@ -108,8 +118,11 @@ def flatten_json(df: DataFrame, doc_col: str, keys: list[str], aliases: list[str
     which also tell whether it is valid) and once for its key list.  Only
     documents that repeat a key fall back to a path lookup per repeated key,
     so that the first occurrence wins.  Each step is its own projection so
-    nothing is parsed twice.
+    nothing is parsed twice; the per-key expressions are passed as SQL text,
+    one call per projection however many keys there are.
     """
+    for k in keys:
+        _json_path(k)
     schema = T.StructType(
         [T.StructField(k, T.StringType()) for k in dict.fromkeys(keys)] + [T.StructField("_corrupt", T.StringType())]
     )
@@ -122,10 +135,21 @@ def flatten_json(df: DataFrame, doc_col: str, keys: list[str], aliases: list[str
         & F.col("_s").getField("_corrupt").isNull(),
         F.lit(False),
     )
-    raw = []
+    doc = _ident(doc_col)
+    keep = [_ident(c) for c in df.columns]
+    raw = [
+        f"CASE WHEN coalesce(array_contains(_dups, {_sql_str(k)}), false) "
+        f"THEN get_json_object({doc}, {_sql_str(_json_path(k))}) ELSE _s.{_ident(k)} END AS {_ident(a + '_g')}"
+        for k, a in zip(keys, aliases)
+    ]
+    stage2 = stage1.select(*df.columns, ok.alias("_ok"), "_dups", "_s").selectExpr(*keep, "_ok", "_dups", *raw)
+    texts = []
     for k, a in zip(keys, aliases):
-        repeated = F.coalesce(F.array_contains(F.col("_dups"), F.lit(k)), F.lit(False))
-        raw.append(F.when(repeated, raw_lookup(d, k)).otherwise(F.col("_s").getField(k)).alias(a + "_g"))
-    stage2 = stage1.select(*df.columns, ok.alias("_ok"), "_dups", *raw)
-    texts = [json_text(d, k, F.col("_ok"), F.col("_dups"), F.col(a + "_g")).alias(a) for k, a in zip(keys, aliases)]
-    return stage2.select(*df.columns, "_ok", "_dups", *texts)
+        v = _ident(a + "_g")
+        first = '(?<!\\\\)"\\Q' + k + '\\E"\\s*:\\s*(n?)'
+        texts.append(
+            f"CASE WHEN _ok AND NOT coalesce(startswith({v}, '{{') AND json_object_keys({v}) IS NOT NULL, false) "
+            f"AND NOT coalesce(array_contains(_dups, {_sql_str(k)}) AND regexp_extract({doc}, r'{first}', 1) = 'n', "
+            f"false) THEN {v} END AS {_ident(a)}"
+        )
+    return stage2.selectExpr(*keep, "_ok", "_dups", *texts)

@@ -127,9 +127,9 @@ def _curate_flat(src, spec, gazetteer, keep_cols, min_year, max_year) -> DataFra
             exprs.append(parse_portal_timestamp(F.col(c[: -len("_parsed")])).alias(c))
         else:
             exprs.append(F.col(c))
-    staged = stage1.select(*exprs, *keep_cols, "_label_ts")
-    label = label_expr(spec, F.col("year"), F.col("_label_ts"), min_year, max_year)
-    return staged.withColumn("year_partition", label).drop("_label_ts")
+    year_for_label = F.col("year").cast("long") if kind_of(spec) == "column" else year_of(F.col("_label_ts"))
+    label = label_expr(spec, year_for_label, F.col("_label_ts"), min_year, max_year)
+    return stage1.select(*exprs, label.alias("year_partition"), *keep_cols)
 
 
 def kind_of(spec: TableSpec) -> str:
@@ -169,9 +169,9 @@ def _curate_details(src, spec, gazetteer, keep_cols, min_year, max_year) -> Data
             exprs.append(field_cols[c])
         else:
             exprs.append(F.col(c))
-    staged = stage4.select(*exprs, *keep_names, "_label_ts")
-    label = label_expr(spec, F.col("year"), F.col("_label_ts"), min_year, max_year)
-    return staged.withColumn("year_partition", label).drop("_label_ts")
+    label = label_expr(spec, year if kind != "column" else F.col("year").cast("long"), F.col("_label_ts"),
+                       min_year, max_year)
+    return stage4.select(*exprs, label.alias("year_partition"), *keep_names)
 
 
 def labelled_rows(

@@ -136,15 +136,24 @@ class Gazetteer:
             return None
         return "(?<= )(?=(" + _trie_pattern([n for n, _, _ in live]) + ") )"
 
+    def _maps(self) -> tuple[Column, Column]:
+        # Literal maps written as SQL text: one call each instead of one per needle.
+        live = self.live()
+
+        def q(text: str) -> str:
+            return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+        rank_of = F.expr("map(" + ", ".join(f"{q(n)}, {r}" for n, _, r in live) + ")")
+        target_of = F.expr("map(" + ", ".join(f"{r}, {q(t)}" for _, t, r in live) + ")")
+        return rank_of, target_of
+
     def tag_normalised(self, norm: Column) -> Column:
         """Region of already normalised text (see :func:`normalise_tokens`)."""
         live = self.live()
         if not live:
             return F.lit(None).cast("string")
-        pattern = self.pattern()
-        rank_of = F.create_map(*[x for n, _, r in live for x in (F.lit(n), F.lit(r))])
-        target_of = F.create_map(*[x for _, t, r in live for x in (F.lit(r), F.lit(t))])
-        matches = F.regexp_extract_all(norm, F.lit(pattern), 1)
+        rank_of, target_of = self._maps()
+        matches = F.regexp_extract_all(norm, F.lit(self.pattern()), 1)
         best = F.array_min(F.transform(matches, lambda m: F.try_element_at(rank_of, m)))
         return F.try_element_at(target_of, best)
 

@@ -148,8 +148,7 @@ def convert_run_summary(spark: SparkSession, root: str, *, force: bool = False,
                         summary_path: str | None = None) -> DataFrame:
     """Convert all four tables after the checksum check; one row per table label and per table."""
     checked_sources(spark, root, force=force, skip=skip_checksums)
-    out = work_folder(spark, "run")
-    runs = ctx.convert_into(spark, root, out)
+    out, runs = ctx.converted_tree(spark, root)
     summary = run_summary(spark, runs)
     from lakecurate.sources.reports import write_json_report
     write_json_report(summary_path or f"{out}/_reports/run_summary.json", ctx.run_summary_document(runs))
