@@ -71,10 +71,21 @@ def gazetteer_needles(
         .join(canon.distinct(), "target", "left_semi")
     )
     candidates = from_names.unionByName(from_aliases).where(F.col("needle").isNotNull())
-    first = candidates.groupBy("needle", "target").agg(F.min(F.struct("src", "pos")).alias("first"))
-    # The gazetteer is a small dimension; one ordered window over it is cheap.
-    order = Window.orderBy(F.length("needle").desc(), F.col("first.src"), F.col("first.pos"))
-    return first.select("needle", "target", F.row_number().over(order).cast("int").alias("rank"))
+    first = candidates.groupBy("needle", "target").agg(F.min(F.struct("src", "pos")).alias("first")).withColumn(
+        "len", F.length("needle"))
+    # Rank = needles in longer length groups + place inside the own length group.
+    # Each length group is ranked by its own window, and the per-length counts
+    # (one row per distinct length) give the offsets, so no single task ever
+    # holds the whole dictionary.
+    within = Window.partitionBy("len").orderBy(F.col("first.src"), F.col("first.pos"))
+    ranked = first.withColumn("_in", F.row_number().over(within))
+    sizes = first.groupBy("len").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.select(
+        "len",
+        (F.sum("_n").over(Window.orderBy(F.col("len").desc())) - F.col("_n")).alias("_before"),
+    )
+    return ranked.join(F.broadcast(offsets), "len").select(
+        "needle", "target", (F.col("_before") + F.col("_in")).cast("int").alias("rank"))
 
 
 def _trie_pattern(needles: list[str]) -> str:

@@ -88,12 +88,13 @@ ROUND_TRIP_MISMATCH_EXAMPLES_SQL = (
 def validate_quality_report(spark: SparkSession, root: str, *, report_path: str | None = None) -> DataFrame:
     """All checks, one row per table and check, with table and run verdicts; also written as JSON."""
     tree, _ = ctx.converted_tree(spark, root)
-    report = v.quality_report(spark, ctx.sources(spark, root), tree)
+    report = v.quality_report(spark, ctx.sources(spark, root), tree, with_details=True)
     rows = report.collect()
     doc = v.quality_document(rows, as_of=ctx.RUN_TIMESTAMP, source_url=ctx.SOURCE_URL, parquet_root=tree,
                              sample_size=100)
     write_json_report(report_path or f"{tree}/_reports/data_quality.json", doc)
-    return spark.createDataFrame(rows, report.schema)
+    return spark.createDataFrame(rows, report.schema).select(
+        "table_name", "check_name", "passed", "table_passed", "overall_passed")
 
 
 VALIDATE_QUALITY_REPORT_SQL = f"""

@@ -439,7 +439,7 @@ def json_report_documents(spark: SparkSession, root: str) -> DataFrame:
     tree_root = f"{out}/tree"
     runs = ctx.convert_into(spark, root, tree_root)
     docs = {"run_summary": ctx.run_summary_document(runs)}
-    report = v.quality_report(spark, ctx.sources(spark, root), tree_root).collect()
+    report = v.quality_report(spark, ctx.sources(spark, root), tree_root, with_details=True).collect()
     docs["data_quality"] = v.quality_document(report, as_of=ctx.RUN_TIMESTAMP, source_url=ctx.SOURCE_URL,
                                               parquet_root="tree", sample_size=100)
     files = manifest_of(spark, tree_root).collect()

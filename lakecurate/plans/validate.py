@@ -13,24 +13,12 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from lakecurate.operators import quality as qc
 from lakecurate.operators.curate import exclude_sentinels
 from lakecurate.operators.specs import SPECS, TABLE_NAMES
 from lakecurate.sources.curated_tree import list_tree, read_curated
 
-REPORT_SCHEMA = T.StructType(
-    [
-        T.StructField("table_name", T.StringType()),
-        T.StructField("check_name", T.StringType()),
-        T.StructField("passed", T.BooleanType()),
-        T.StructField("_no_files", T.BooleanType()),
-        T.StructField("details", T.MapType(T.StringType(), T.StringType())),
-    ]
-)
-
-
 def _union(frames):
     return reduce(lambda a, b: a.unionByName(b), frames)
 
@@ -80,26 +68,42 @@ def mismatch_examples(spark: SparkSession, tree: str, limit: int = 5,
     return _union([qc.mismatch_examples(read_curated(spark, tree, t), SPECS[t], limit) for t in tables])
 
 
+def _details(*cols: str):
+    return F.create_map(*[x for c in cols for x in (F.lit(c), F.col(c).cast("string"))])
+
+
 def quality_report(spark: SparkSession, sources: dict[str, DataFrame], tree: str, *,
-                   tables: tuple[str, ...] = TABLE_NAMES, sample_size: int = 100, seed: int = 0) -> DataFrame:
-    """One row per (table, check): ``table_name, check_name, passed, table_passed, overall_passed``."""
+                   tables: tuple[str, ...] = TABLE_NAMES, sample_size: int = 100, seed: int = 0,
+                   with_details: bool = False) -> DataFrame:
+    """One row per (table, check): ``table_name, check_name, passed, table_passed, overall_passed``.
+
+    With ``with_details`` a ``details`` map holds each check's figures (rows,
+    distinct keys, coverage fraction, sample and mismatch counts).
+    """
     present = {t for _, t, _, _ in list_tree(tree, tables)}
     rows = []
     rc = row_count_reconciliation(spark, sources, tree, tables).select(
-        "table_name", F.lit("row_count").alias("check_name"), "passed")
+        "table_name", F.lit("row_count").alias("check_name"), "passed",
+        _details("source_rows", "parquet_rows").alias("details"))
     rows.append(rc)
     rows.append(key_uniqueness(spark, tree, tables).select(
-        "table_name", F.lit("primary_key_unique").alias("check_name"), "passed"))
+        "table_name", F.lit("primary_key_unique").alias("check_name"), "passed",
+        _details("distinct", "total").alias("details")))
     rows.append(state_coverage(spark, tree, tables).select(
-        "table_name", F.lit("state_population").alias("check_name"), F.lit(None).cast("boolean").alias("passed")))
+        "table_name", F.lit("state_population").alias("check_name"), F.lit(None).cast("boolean").alias("passed"),
+        _details("non_null", "total", "fraction").alias("details")))
     detail = tuple(t for t in tables if SPECS[t].json_fields)
     if detail:
         rows.append(json_round_trip(spark, tree, sample_size=sample_size, seed=seed, tables=detail).select(
-            "table_name", F.lit("json_round_trip").alias("check_name"), "passed"))
+            "table_name", F.lit("json_round_trip").alias("check_name"), "passed",
+            _details("sample_size", "clean_rows", "total_mismatches").alias("details")))
     report = _union(rows)
     no_files = F.when(F.col("table_name").isin(*present), F.lit(False)).otherwise(F.lit(True)) if present \
         else F.lit(True)
-    return qc.overall(report.withColumn("_no_files", no_files))
+    verdicts = qc.overall(report.withColumn("_no_files", no_files))
+    if not with_details:
+        return verdicts
+    return verdicts.join(report.select("table_name", "check_name", "details"), ["table_name", "check_name"])
 
 
 def quality_document(report_rows: list, *, as_of: str, source_url: str, parquet_root: str,
@@ -109,7 +113,9 @@ def quality_document(report_rows: list, *, as_of: str, source_url: str, parquet_
     overall = True
     for r in report_rows:
         t = tables.setdefault(r["table_name"], {"table": r["table_name"], "passed": r["table_passed"], "checks": {}})
-        t["checks"][r["check_name"]] = {"passed": r["passed"]}
+        check = {k: v for k, v in sorted((r["details"] or {}).items())} if "details" in r.asDict() else {}
+        check["passed"] = r["passed"]
+        t["checks"][r["check_name"]] = check
         overall = overall and bool(r["overall_passed"])
     return {"as_of": as_of, "source_url": source_url, "parquet_root": parquet_root, "sample_size": sample_size,
             "overall_passed": overall, "tables": [tables[k] for k in sorted(tables)]}
