@@ -142,3 +142,37 @@ def test_quarterly_labels_and_year_only_rejection(spark, sf_small, gaz, tmp_path
     assert all(lab in ("unparsed", "pre_2000", "future_typo") or lab[4:6] == "-q" for lab in labels)
     with pytest.raises(ValueError):
         dataclasses.replace(SPECS["aoc_tenders"], quarterly=True)
+
+
+def test_resume_after_a_staged_stop(spark, sf_small, gaz, tmp_path):
+    from lakecurate.plans.tree_jobs import resume_report
+
+    out = str(tmp_path)
+    src = read_table(spark, sf_small, "tenders", with_position=True)
+    full = convert(spark, sf_small, "tenders", tmp_path / "reference", gaz)
+    labels = sorted(full.label_rows)
+    convert_table(src, SPECS["tenders"], gaz, out, provenance=PROV, force_labels=tuple(labels[:3]))
+    partial = tmp_path / "tenders" / f"year={labels[3]}"
+    partial.mkdir(parents=True)
+    (partial / "data.parquet").write_bytes(b"PAR1 made-up partial file")
+    rows = {(r.year_partition, r.action): r.rows for r in resume_report(spark, sf_small, out, ("tenders",)).collect()}
+    assert {lab for lab, a in rows if a == "skipped"} == set(labels[:3])
+    assert {lab for lab, a in rows if a == "written"} == set(labels[3:])
+    assert {lab: n for (lab, _), n in rows.items()} == full.label_rows
+    again = resume_report(spark, sf_small, out, ("tenders",)).collect()
+    assert {r.action for r in again} == {"skipped"}
+
+
+def test_forced_rewrite_touches_only_named_labels(spark, sf_small, gaz, tmp_path):
+    from lakecurate.plans.tree_jobs import reconvert_labels
+
+    out = str(tmp_path)
+    run = convert(spark, sf_small, "tenders", tmp_path, gaz)
+    before = {p: os.path.getmtime(tmp_path / p) for p, *_ in list_tree(out)}
+    named = ("unparsed", sorted(run.label_rows)[0], "1850")
+    res = {r.year_partition: (r.rows, r.rewritten) for r in reconvert_labels(spark, sf_small, out, "tenders", named).collect()}
+    assert {lab for lab, (_, w) in res.items() if w} == set(named) & set(run.label_rows)
+    assert {lab: n for lab, (n, _) in res.items()} == run.label_rows
+    after = {p: os.path.getmtime(tmp_path / p) for p, *_ in list_tree(out)}
+    changed = {p.split("/")[1][len("year="):] for p in before if before[p] != after[p]}
+    assert changed == set(named) & set(run.label_rows)
