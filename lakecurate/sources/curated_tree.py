@@ -106,8 +106,9 @@ def list_tree(root: str, tables: tuple[str, ...] | None = None) -> list[tuple[st
                 continue
             label = None
             for p in parts[1:-1]:
-                if p.startswith("year="):
-                    label = p[len("year=") :]
+                for prefix in ("year=", "year_partition="):
+                    if p.startswith(prefix):
+                        label = p[len(prefix) :]
             out.append((rel, parts[0], label, int(f.size or 0)))
     out.sort()
     return out
@@ -206,7 +207,8 @@ def read_curated(spark: SparkSession, root: str, table: str, spec: TableSpec | N
     schema = curated_schema(spec)
     present = {lab for _, t, lab, _ in list_tree(root, (table,)) if t == table}
     if labels is not None:
-        paths = [f"{folder}/year={lab}" for lab in labels if lab in present]
+        named = {lab: p.split("/")[1] for p, t, lab, _ in list_tree(root, (table,)) if t == table and lab is not None}
+        paths = [f"{folder}/{named[lab]}" for lab in labels if lab in present]
     else:
         paths = [folder] if present or list_tree(root, (table,)) else []
     if not paths:
@@ -223,7 +225,7 @@ def read_curated(spark: SparkSession, root: str, table: str, spec: TableSpec | N
     )
     path = F.col("_metadata.file_path")
     cols = [F.col(c) for c in spec.columns]
-    cols.append(F.regexp_extract(path, r"/year=([^/]+)/[^/]+$", 1).alias("year_partition"))
+    cols.append(F.regexp_extract(path, r"/year(?:_partition)?=([^/]+)/[^/]+$", 1).alias("year_partition"))
     if with_path:
         cols.append(path.alias("_file_path"))
     return df.select(*cols)

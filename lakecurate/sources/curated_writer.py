@@ -344,3 +344,37 @@ def write_curated(
         name_prefix,
     )
     return grouped.mapInArrow(task, STATUS_SCHEMA)
+
+
+def write_native(
+    curated: DataFrame,
+    root: str,
+    table: str,
+    columns: list[str],
+    shards: dict[str, int],
+    *,
+    options: WriteOptions = WriteOptions(),
+    key_col: str = "internal_id",
+    mode: str = "errorifexists",
+) -> None:
+    """Write with Spark's own Parquet writer, for callers who need no footer entries.
+
+    Folders are ``<root>/<table>/year_partition=<label>/`` (Spark's naming; the
+    tree reader accepts both folder names).  Rows are spread over the same
+    deterministic shards as :func:`write_curated`, so a skewed label is still
+    written by several tasks, and Spark's commit protocol makes each write
+    atomic.
+    """
+    labels = sorted(shards)
+    shard_map = F.create_map(*[x for lab in labels for x in (F.lit(lab), F.lit(int(shards[lab])))])
+    rows = curated.withColumn(
+        SHARD_COL, F.pmod(F.col(POSITION_COL), F.try_element_at(shard_map, F.col(LABEL_COL))).cast("int")
+    ).where(F.col(SHARD_COL).isNotNull())
+    order = [LABEL_COL, SHARD_COL] + ([key_col, POSITION_COL] if options.order_rows else [])
+    n_files = max(1, sum(int(v) for v in shards.values()))
+    out = rows.repartition(n_files, LABEL_COL, SHARD_COL).sortWithinPartitions(*order).select(*columns, LABEL_COL)
+    compression = "uncompressed" if options.level_entry == "none" else options.codec.lower()
+    writer = out.write.mode(mode).partitionBy(LABEL_COL).option("compression", compression)
+    if compression == "zstd":
+        writer = writer.option("parquet.compression.codec.zstd.level", str(options.level))
+    writer.parquet(f"{root.rstrip('/')}/{table}")

@@ -176,3 +176,19 @@ def test_forced_rewrite_touches_only_named_labels(spark, sf_small, gaz, tmp_path
     after = {p: os.path.getmtime(tmp_path / p) for p, *_ in list_tree(out)}
     changed = {p.split("/")[1][len("year="):] for p in before if before[p] != after[p]}
     assert changed == set(named) & set(run.label_rows)
+
+
+def test_native_writer_reads_back_the_same_rows(spark, sf_small, gaz, tmp_path):
+    from lakecurate.plans.convert import profile_source
+    from lakecurate.sources.curated_writer import plan_shards, write_native
+    from tests.compare import spark_rows
+
+    spec = SPECS["aoc_tenders"]
+    src = read_table(spark, sf_small, "aoc_tenders", with_position=True)
+    shards = plan_shards(profile_source(src, spec)["label_rows"], 50)
+    cur = curate(src, spec, gaz, keep=("_pos",))
+    write_native(cur, str(tmp_path), "aoc_tenders", list(spec.columns), shards)
+    back = read_curated(spark, str(tmp_path), "aoc_tenders")
+    assert spark_rows(back) == spark_rows(cur.drop("_pos"))
+    labels = {lab for _, _, lab, _ in list_tree(str(tmp_path))}
+    assert labels == set(shards)
