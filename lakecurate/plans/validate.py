@@ -77,27 +77,48 @@ def quality_report(spark: SparkSession, sources: dict[str, DataFrame], tree: str
                    with_details: bool = False) -> DataFrame:
     """One row per (table, check): ``table_name, check_name, passed, table_passed, overall_passed``.
 
+    Row count, key uniqueness and coverage of a table come from one aggregate
+    over its curated files (and one count over its source), not three scans.
     With ``with_details`` a ``details`` map holds each check's figures (rows,
     distinct keys, coverage fraction, sample and mismatch counts).
     """
     present = {t for _, t, _, _ in list_tree(tree, tables)}
-    rows = []
-    rc = row_count_reconciliation(spark, sources, tree, tables).select(
-        "table_name", F.lit("row_count").alias("check_name"), "passed",
-        _details("source_rows", "parquet_rows").alias("details"))
-    rows.append(rc)
-    rows.append(key_uniqueness(spark, tree, tables).select(
-        "table_name", F.lit("primary_key_unique").alias("check_name"), "passed",
-        _details("distinct", "total").alias("details")))
-    rows.append(state_coverage(spark, tree, tables).select(
-        "table_name", F.lit("state_population").alias("check_name"), F.lit(None).cast("boolean").alias("passed"),
-        _details("non_null", "total", "fraction").alias("details")))
+    curated_stats = _union([
+        read_curated(spark, tree, t).agg(
+            F.count(F.lit(1)).alias("parquet_rows"),
+            F.count_distinct("internal_id").alias("distinct"),
+            F.count("state").alias("non_null"),
+        ).select(F.lit(t).alias("table_name"), "*")
+        for t in tables
+    ])
+    source_stats = _union([
+        exclude_sentinels(sources[t], SPECS[t]).agg(F.count(F.lit(1)).alias("source_rows"))
+        .select(F.lit(t).alias("table_name"), "source_rows")
+        for t in tables
+    ])
+    stats = curated_stats.join(source_stats, "table_name")
+    fraction = F.coalesce(F.round(F.try_divide(F.col("non_null"), F.col("parquet_rows")), 4), F.lit(0.0))
+    checks = F.array(
+        F.struct(F.lit("row_count").alias("check_name"),
+                 (F.col("source_rows") == F.col("parquet_rows")).alias("passed"),
+                 F.create_map(F.lit("source_rows"), F.col("source_rows").cast("string"),
+                              F.lit("parquet_rows"), F.col("parquet_rows").cast("string")).alias("details")),
+        F.struct(F.lit("primary_key_unique").alias("check_name"),
+                 (F.col("distinct") == F.col("parquet_rows")).alias("passed"),
+                 F.create_map(F.lit("distinct"), F.col("distinct").cast("string"),
+                              F.lit("total"), F.col("parquet_rows").cast("string")).alias("details")),
+        F.struct(F.lit("state_population").alias("check_name"), F.lit(None).cast("boolean").alias("passed"),
+                 F.create_map(F.lit("non_null"), F.col("non_null").cast("string"),
+                              F.lit("total"), F.col("parquet_rows").cast("string"),
+                              F.lit("fraction"), fraction.cast("double").cast("string")).alias("details")),
+    )
+    report = stats.select("table_name", F.explode(checks).alias("c")).select("table_name", "c.*")
     detail = tuple(t for t in tables if SPECS[t].json_fields)
     if detail:
-        rows.append(json_round_trip(spark, tree, sample_size=sample_size, seed=seed, tables=detail).select(
+        report = report.unionByName(json_round_trip(spark, tree, sample_size=sample_size, seed=seed,
+                                                    tables=detail).select(
             "table_name", F.lit("json_round_trip").alias("check_name"), "passed",
             _details("sample_size", "clean_rows", "total_mismatches").alias("details")))
-    report = _union(rows)
     no_files = F.when(F.col("table_name").isin(*present), F.lit(False)).otherwise(F.lit(True)) if present \
         else F.lit(True)
     verdicts = qc.overall(report.withColumn("_no_files", no_files))
