@@ -307,19 +307,30 @@ def convert_tables(
     digests: list[dict] | None = None,
     resume: bool = True,
     raise_on_failure: bool = True,
+    concurrent_tables: int = 4,
 ) -> list[TableRun]:
-    """Convert several tables; a failing table is recorded and the others still run."""
-    runs = []
-    for t in tables:
+    """Convert several tables; a failing table is recorded and the others still run.
+
+    Tables are submitted from ``concurrent_tables`` threads, so the small
+    stages of one table (a profile, a footer check) overlap with the work of
+    another instead of leaving cores idle; on a busy cluster the scheduler
+    simply queues their tasks.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    def one(t: str) -> TableRun:
         db, sha = source_db_for(t, digests)
         try:
-            runs.append(convert_table(sources[t], SPECS[t], gazetteer, root, provenance=provenance,
-                                      options=options, source_db=db, source_db_sha256=sha, resume=resume))
+            return convert_table(sources[t], SPECS[t], gazetteer, root, provenance=provenance,
+                                 options=options, source_db=db, source_db_sha256=sha, resume=resume)
         except ConversionError:
             raise
-        except Exception as exc:  # recorded; the run goes on with the next table
+        except Exception as exc:  # recorded; the run goes on with the other tables
             log.exception("table %s failed", t)
-            runs.append(TableRun(t, 0, 0, 0, 0, 0, {}, error=f"{type(exc).__name__}: {exc}"))
+            return TableRun(t, 0, 0, 0, 0, 0, {}, error=f"{type(exc).__name__}: {exc}")
+
+    with ThreadPoolExecutor(max_workers=max(1, min(concurrent_tables, len(tables)))) as pool:
+        runs = list(pool.map(one, tables))
     if raise_on_failure:
         bad = [r for r in runs if not r.passed]
         if bad:
