@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakecurate.functions.clean import typed_field
-from lakecurate.functions.json_text import duplicate_keys, json_text, json_valid_object
+from lakecurate.functions.json_text import flatten_json
 from lakecurate.operators.specs import TableSpec
 
 
@@ -45,25 +45,20 @@ def coverage(curated: DataFrame, table: str, col: str = "state", by: tuple[str,
                       fraction.cast("double").alias("fraction"))
 
 
-def field_mismatches(spec: TableSpec, doc_col: str = "raw_json") -> dict[str, Column]:
-    """Per flattened column, a boolean that is true when the stored value differs from ``raw_json``.
+def with_mismatches(curated: DataFrame, spec: TableSpec, doc_col: str = "raw_json") -> DataFrame:
+    """Curated rows with ``_mismatches`` (count) and ``failing_columns`` (sorted names).
 
-    The expected value is the key's JSON text, cleaned like the column's type;
-    NULL on one side only is a mismatch.
+    Each stored field is compared with the key's text re-derived from
+    ``raw_json`` (parsed once per row), cleaned like the column's type; NULL on
+    one side only is a mismatch.
     """
-    valid = json_valid_object(F.col(doc_col))
-    dups = duplicate_keys(F.col(doc_col))
-    out = {}
-    for f in spec.json_fields:
-        expected = typed_field(json_text(F.col(doc_col), f.key, valid, dups), f.type)
-        out[f.column] = ~F.col(f.column).eqNullSafe(expected)
-    return out
-
-
-def with_mismatches(curated: DataFrame, spec: TableSpec) -> DataFrame:
-    """Curated rows with ``_mismatches`` (count) and ``failing_columns`` (sorted names)."""
-    flags = field_mismatches(spec)
-    staged = curated.select("*", *[v.alias(f"_m_{k}") for k, v in flags.items()])
+    aliases = [f"_e{i}" for i in range(len(spec.json_fields))]
+    expected = flatten_json(curated, doc_col, [f.key for f in spec.json_fields], aliases)
+    flags = {
+        f.column: ~F.col(f.column).eqNullSafe(typed_field(F.col(a), f.type))
+        for f, a in zip(spec.json_fields, aliases)
+    }
+    staged = expected.select(*curated.columns, *[v.alias(f"_m_{k}") for k, v in flags.items()])
     count = reduce(lambda a, b: a + b, [F.col(f"_m_{k}").cast("int") for k in flags])
     names = F.array_sort(
         F.filter(F.array(*[F.when(F.col(f"_m_{k}"), F.lit(k)) for k in flags]), lambda x: x.isNotNull())

@@ -128,3 +128,26 @@ def test_compression_report_and_digest_diff(spark):
     new = spark.createDataFrame([("t", "2020", 0, "x"), ("t", "2021", 0, "Y"), ("t", "2023", 0, "w")], keys)
     st = {r.year_partition: r.status for r in ig.digest_diff(base, new).collect()}
     assert st == {"2020": "same", "2021": "changed", "2022": "removed", "2023": "added"}
+
+
+def test_round_trip_catches_altered_and_one_sided_null_fields(spark, sf_small):
+    from lakecurate.operators import quality as qc
+    from lakecurate.operators.curate import curate
+
+    g = Gazetteer.from_tables(read_table(spark, sf_small, "state_names"), read_table(spark, sf_small, "state_synonyms"))
+    spec = SPECS["aoc_details"]
+    cur = curate(read_table(spark, sf_small, "aoc_details"), spec, g)
+    clean = qc.round_trip(cur, spec).first()
+    assert clean.total_mismatches == 0 and clean.clean_rows == clean.rows
+    ids = [r.internal_id for r in cur.where("tender_type is not null and contract_value is not null")
+           .select("internal_id").distinct().orderBy("internal_id").limit(2).collect()]
+    altered = cur.withColumn(
+        "contract_value", F.when(F.col("internal_id") == ids[0], F.col("contract_value") + 1)
+        .otherwise(F.col("contract_value"))
+    ).withColumn("tender_type", F.when(F.col("internal_id") == ids[1], F.lit(None)).otherwise(F.col("tender_type")))
+    copies = cur.where(F.col("internal_id").isin(ids)).groupBy("internal_id").count().collect()
+    bad = qc.round_trip(altered, spec).first()
+    assert bad.total_mismatches == sum(r["count"] for r in copies)
+    assert not bad.passed
+    ex = {r.internal_id: r.failing_columns for r in qc.mismatch_examples(altered, spec).collect()}
+    assert ex[ids[0]] == ["contract_value"] and ex[ids[1]] == ["tender_type"]
