@@ -86,6 +86,9 @@ def label_expr(
     return year_label(year, min_year, max_year)
 
 
+MALFORMED_FLAG = "_json_bad"
+
+
 def curate(
     df: DataFrame,
     spec: TableSpec,
@@ -101,15 +104,16 @@ def curate(
     Every kept source row gives exactly one curated row (repeats included) and
     exactly one ``year_partition`` label.  JSON that is not a valid object
     yields NULL fields and keeps its row, with the verbatim text in ``raw_json``.
+    ``keep`` may name ``_json_bad``, a flag of rows whose JSON was not valid.
     """
     src = exclude_sentinels(df, spec) if exclude else df
-    keep_cols = [F.col(k) for k in keep if k not in spec.columns]
+    keep_cols = [F.col(k) for k in keep if k not in spec.columns and k != MALFORMED_FLAG]
     if spec.json_fields:
-        return _curate_details(src, spec, gazetteer, keep_cols, min_year, max_year)
-    return _curate_flat(src, spec, gazetteer, keep_cols, min_year, max_year)
+        return _curate_details(src, spec, gazetteer, keep_cols, min_year, max_year, keep)
+    return _curate_flat(src, spec, gazetteer, keep_cols, min_year, max_year, keep)
 
 
-def _curate_flat(src, spec, gazetteer, keep_cols, min_year, max_year) -> DataFrame:
+def _curate_flat(src, spec, gazetteer, keep_cols, min_year, max_year, keep=()) -> DataFrame:
     kind, name = spec.state_from
     state_text = search_text(*([name] if kind == "column" else list(name)))
     # Stage 1: the text the year comes from, once; stage 2: everything else.
@@ -129,14 +133,15 @@ def _curate_flat(src, spec, gazetteer, keep_cols, min_year, max_year) -> DataFra
             exprs.append(F.col(c))
     year_for_label = F.col("year").cast("long") if kind_of(spec) == "column" else year_of(F.col("_label_ts"))
     label = label_expr(spec, year_for_label, F.col("_label_ts"), min_year, max_year)
-    return stage1.select(*exprs, label.alias("year_partition"), *keep_cols)
+    flag = [F.lit(False).alias(MALFORMED_FLAG)] if MALFORMED_FLAG in keep else []
+    return stage1.select(*exprs, label.alias("year_partition"), *keep_cols, *flag)
 
 
 def kind_of(spec: TableSpec) -> str:
     return spec.year_from[0]
 
 
-def _curate_details(src, spec, gazetteer, keep_cols, min_year, max_year) -> DataFrame:
+def _curate_details(src, spec, gazetteer, keep_cols, min_year, max_year, keep=()) -> DataFrame:
     passthrough = [c for c in spec.columns if c in src.columns and c not in ("state", "year")]
     texts = {f.key: f"_t{i}" for i, f in enumerate(spec.json_fields)}
     kind, name = spec.year_from
@@ -171,7 +176,8 @@ def _curate_details(src, spec, gazetteer, keep_cols, min_year, max_year) -> Data
             exprs.append(F.col(c))
     label = label_expr(spec, year if kind != "column" else F.col("year").cast("long"), F.col("_label_ts"),
                        min_year, max_year)
-    return stage4.select(*exprs, label.alias("year_partition"), *keep_names)
+    flag = [(~F.col("_ok")).alias(MALFORMED_FLAG)] if MALFORMED_FLAG in keep else []
+    return stage4.select(*exprs, label.alias("year_partition"), *keep_names, *flag)
 
 
 def labelled_rows(

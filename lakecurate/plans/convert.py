@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakecurate.operators.curate import curate, labelled_rows
+from lakecurate.operators.curate import MALFORMED_FLAG, curate, labelled_rows
 from lakecurate.operators.gazetteer import Gazetteer
 from lakecurate.operators.specs import SPECS, TABLE_NAMES, TableSpec
 from lakecurate.functions.dates import DEFAULT_MAX_YEAR, DEFAULT_MIN_YEAR
@@ -159,6 +159,32 @@ def stray_files(root: str, table: str, label: str, shards: int) -> list[str]:
     ]
 
 
+def id_counts(df: DataFrame, spec: TableSpec) -> dict:
+    """NULL ids, test ids and kept rows, reading only the key column."""
+    pk = F.col(spec.primary_key)
+    r = df.agg(
+        F.count_if(pk.isNull()).alias("null_ids"),
+        F.count_if(pk.isin(*spec.sentinels)).alias("test_ids"),
+        F.count_if(pk.isNotNull() & ~pk.isin(*spec.sentinels)).alias("kept"),
+    ).first()
+    return {"null_ids": int(r["null_ids"]), "test_ids": int(r["test_ids"]), "kept": int(r["kept"])}
+
+
+def planned_label_rows(df: DataFrame, spec: TableSpec, kept: int, options: WriteOptions,
+                       min_year: int = DEFAULT_MIN_YEAR, max_year: int = DEFAULT_MAX_YEAR) -> dict[str, int]:
+    """Rows per label for shard planning: exact for small tables, else from a seeded row sample.
+
+    The sample holds about ``options.profile_rows`` rows, so planning parses
+    a bounded number of documents however large the table is.  Estimates only
+    size the shards; counts in the run come from the rows actually written.
+    """
+    fraction = min(1.0, options.profile_rows / max(1, kept))
+    sample = df if fraction >= 1.0 else df.sample(withReplacement=False, fraction=fraction,
+                                                  seed=options.profile_seed)
+    rows = profile_source(sample, spec, min_year, max_year)["label_rows"]
+    return {lab: max(1, int(round(n / fraction))) for lab, n in rows.items()}
+
+
 def convert_table(
     source: DataFrame,
     spec: TableSpec,
@@ -179,58 +205,70 @@ def convert_table(
     ``source`` should carry ``_pos`` (see ``read_table(with_position=True)``).
     With ``resume`` labels already committed are left byte for byte as they
     are; ``force_labels`` restricts the write to those labels and rewrites them.
+    Rows in (an id-only count of kept rows) must equal rows out (written plus
+    kept labels), or the run is marked failed.
     """
     spark = source.sparkSession
     provenance = provenance or Provenance()
-    prof = profile_source(source, spec, min_year, max_year)
+    ids = id_counts(source, spec)
     run = TableRun(
         table=spec.name,
-        source_rows=prof["source_rows"],
-        excluded_rows=prof["null_ids"] + prof["test_ids"],
-        null_ids=prof["null_ids"],
-        test_ids=prof["test_ids"],
-        malformed_json=prof["malformed_json"],
-        label_rows=prof["label_rows"],
+        source_rows=ids["kept"],
+        excluded_rows=ids["null_ids"] + ids["test_ids"],
+        null_ids=ids["null_ids"],
+        test_ids=ids["test_ids"],
+        malformed_json=0,
+        label_rows={},
     )
-    shards = plan_shards(run.label_rows, options.rows_per_file)
+    planned = planned_label_rows(source, spec, ids["kept"], options, min_year, max_year)
+    shards = plan_shards(planned, options.rows_per_file)
     done = committed_labels(spark, root, spec.name) if (resume or force_labels is not None) else {}
     if force_labels is not None:
-        todo = {lab: n for lab, n in shards.items() if lab in set(force_labels)}
-        run.skipped = {lab: d["rows"] for lab, d in done.items() if lab not in todo and lab in shards}
+        write = {lab: shards.get(lab, 1) for lab in force_labels}
+        default, skip = None, ()
+        run.skipped = {lab: d["rows"] for lab, d in done.items() if lab not in write}
     elif resume:
-        todo = {lab: n for lab, n in shards.items() if lab not in done}
-        run.skipped = {lab: done[lab]["rows"] for lab in shards if lab in done}
+        write, default = shards, 1
+        skip = tuple(sorted(done))
+        run.skipped = {lab: d["rows"] for lab, d in done.items()}
     else:
-        todo = dict(shards)
-    for lab, n in todo.items():
+        write, default, skip = shards, 1, ()
+    for lab, n in write.items():
+        if lab in skip:
+            continue
         stray = stray_files(root, spec.name, lab, n)
         if stray:
             raise ConversionError(
                 f"{spec.name}/{label_dir(lab)} holds files this run would not replace: {stray}; "
                 "remove them or keep the earlier rows_per_file"
             )
-    keep = tuple(c for c in (spec.scraped_at, POSITION_COL) if c not in spec.columns)
+    keep = tuple(c for c in (spec.scraped_at, POSITION_COL) if c not in spec.columns) + (MALFORMED_FLAG,)
     curated = curate(source, spec, gazetteer, keep=keep, min_year=min_year, max_year=max_year)
     if POSITION_COL not in curated.columns:
         raise ValueError("source needs a _pos column; read it with read_table(with_position=True)")
     stats_col = spec.scraped_at if spec.scraped_at in source.columns else None
-    if todo:
+    if write or default is not None:
         status = write_curated(
-            curated, root, spec.name, list(spec.columns), todo,
+            curated, root, spec.name, list(spec.columns), write,
             provenance=provenance, source_db=source_db, source_db_sha256=source_db_sha256,
             options=options, stats_col=stats_col, key_col=spec.primary_key,
+            default_shards=default, skip_labels=skip, flag_col=MALFORMED_FLAG,
         )
         run.files = [r.asDict() for r in status.collect()]
     for f in run.files:
         if f["error"]:
             log.error("write failed: %s: %s", f["path"], f["error"])
-    written = {}
+    written: dict[str, int] = {}
     for f in run.files:
         if not f["error"]:
             written[f["year_partition"]] = written.get(f["year_partition"], 0) + int(f["rows"])
-    for lab, rows in written.items():
-        if rows != run.label_rows.get(lab, 0):
-            run.error = f"label {lab}: wrote {rows} rows, source has {run.label_rows.get(lab, 0)}"
+            run.malformed_json += int(f["flagged"] or 0)
+    run.label_rows = {**run.skipped, **written}
+    for f in run.files:
+        if f["year_partition"] not in write and not f["error"]:
+            stray = stray_files(root, spec.name, f["year_partition"], int(f["shards"]))
+            if stray:
+                run.error = f"{spec.name}/{label_dir(f['year_partition'])} also holds {stray}"
     if run.error is None and not run.passed:
         run.error = f"rows written {run.rows_written} differ from source rows {run.source_rows}"
     return run

@@ -62,6 +62,7 @@ STATUS_SCHEMA = T.StructType(
         T.StructField("size_bytes", T.LongType()),
         T.StructField("scraped_at_min", T.StringType()),
         T.StructField("scraped_at_max", T.StringType()),
+        T.StructField("flagged", T.LongType()),
         T.StructField("error", T.StringType()),
     ]
 )
@@ -112,6 +113,8 @@ class WriteOptions:
     ``rows_per_file`` bounds the rows of one file: a label with more rows is
     split into ``ceil(rows / rows_per_file)`` shards (None keeps one file per
     label).  ``order_rows`` sorts each file by the key for reproducible bytes.
+    Shard counts are planned from a seeded row sample of at most
+    ``profile_rows`` rows (the whole table when it is smaller).
     """
 
     codec: str = "zstd"
@@ -119,6 +122,8 @@ class WriteOptions:
     rows_per_file: int | None = 4_000_000
     order_rows: bool = False
     row_group_rows: int = 262_144
+    profile_rows: int = 2_000_000
+    profile_seed: int = 17
 
     @property
     def level_entry(self) -> str:
@@ -155,7 +160,8 @@ def _arrow_compression(options: WriteOptions) -> tuple[str, int | None]:
 
 
 def _make_task(root: str, table: str, columns: list[str], stats_col: str | None,
-               shards: dict[str, int], footer_args: dict, options: WriteOptions, prefix: str = ""):
+               shards: dict[str, int], footer_args: dict, options: WriteOptions, prefix: str = "",
+               default_shards: int | None = None, flag_col: str | None = None):
     compression, level = _arrow_compression(options)
     level_entry = options.level_entry
     provenance: Provenance = footer_args["provenance"]
@@ -178,7 +184,7 @@ def _make_task(root: str, table: str, columns: list[str], stats_col: str | None,
         class Open:
             def __init__(self, label, shard):
                 self.label, self.shard = label, shard
-                self.n = shards.get(label, 1)
+                self.n = shards.get(label, default_shards or 1)
                 folder = f"{base}/{table}/{label_dir(label)}"
                 fs.create_dir(folder, recursive=True)
                 name = file_name(shard, self.n, prefix)
@@ -191,6 +197,7 @@ def _make_task(root: str, table: str, columns: list[str], stats_col: str | None,
                 self.smax = None
                 self.buffer = []
                 self.buffered = 0
+                self.flagged = 0
                 self.error = None
 
             def add(self, rb):
@@ -203,6 +210,8 @@ def _make_task(root: str, table: str, columns: list[str], stats_col: str | None,
                         if lo is not None:
                             self.smin = lo if self.smin is None else min(self.smin, lo)
                             self.smax = hi if self.smax is None else max(self.smax, hi)
+                    if flag_col is not None:
+                        self.flagged += int(pc.sum(pc.cast(rb.column(flag_col), pa.int64())).as_py() or 0)
                     out = pa.RecordBatch.from_arrays([rb.column(c) for c in columns], names=columns)
                     self.buffer.append(out)
                     self.buffered += out.num_rows
@@ -253,7 +262,8 @@ def _make_task(root: str, table: str, columns: list[str], stats_col: str | None,
                         "table_name": table, "year_partition": self.label, "shard": self.shard,
                         "shards": self.n, "path": self.rel, "rows": self.rows,
                         "size_bytes": None if self.error else size,
-                        "scraped_at_min": self.smin, "scraped_at_max": self.smax, "error": self.error,
+                        "scraped_at_min": self.smin, "scraped_at_max": self.smax, "flagged": self.flagged,
+                        "error": self.error,
                     }],
                     schema=STATUS_ARROW,
                 )
@@ -269,7 +279,9 @@ def _make_task(root: str, table: str, columns: list[str], stats_col: str | None,
             starts = np.flatnonzero(change)
             ends = np.append(starts[1:], len(lab))
             for s, e in zip(starts, ends):
-                if lab[s] not in shards or sh[s] is None or (isinstance(sh[s], float) and sh[s] != sh[s]):
+                if sh[s] is None or (isinstance(sh[s], float) and sh[s] != sh[s]):
+                    continue
+                if default_shards is None and lab[s] not in shards:
                     continue
                 key = (lab[s], int(sh[s]))
                 if current is None or (current.label, current.shard) != key:
@@ -291,7 +303,7 @@ def _status_arrow():
             ("table_name", pa.string()), ("year_partition", pa.string()), ("shard", pa.int32()),
             ("shards", pa.int32()), ("path", pa.string()), ("rows", pa.int64()),
             ("size_bytes", pa.int64()), ("scraped_at_min", pa.string()),
-            ("scraped_at_max", pa.string()), ("error", pa.string()),
+            ("scraped_at_max", pa.string()), ("flagged", pa.int64()), ("error", pa.string()),
         ]
     )
 
@@ -313,35 +325,50 @@ def write_curated(
     stats_col: str | None = "scraped_at",
     key_col: str = "internal_id",
     name_prefix: str = "",
+    default_shards: int | None = None,
+    skip_labels: tuple[str, ...] = (),
+    flag_col: str | None = None,
 ) -> DataFrame:
     """Write ``curated`` under ``<root>/<table>/year=<label>/`` and return one status row per file.
 
     ``curated`` holds ``columns`` (written to the files), ``year_partition``,
-    ``_pos`` and ``stats_col``.  ``shards`` gives the shard count of every
-    label to write; rows of other labels are not written.  The result is lazy:
-    the write runs when it is collected (one small row per file).
+    ``_pos`` and ``stats_col``.  ``shards`` gives the shard count of labels;
+    with ``default_shards`` None only those labels are written, otherwise any
+    other label is written with ``default_shards`` files.  ``skip_labels`` are
+    never written.  ``flag_col`` (boolean) is counted per file as ``flagged``.
+    The result is lazy: the write runs when it is collected (one small row per
+    file).
     """
     labels = sorted(shards)
-    if not labels:
+    if not labels and default_shards is None:
         return curated.sparkSession.createDataFrame([], STATUS_SCHEMA)
-    shard_map = F.create_map(*[x for lab in labels for x in (F.lit(lab), F.lit(int(shards[lab])))])
+    label = F.col(LABEL_COL)
+    count = F.lit(None).cast("int")
+    if labels:
+        shard_map = F.create_map(*[x for lab in labels for x in (F.lit(lab), F.lit(int(shards[lab])))])
+        count = F.try_element_at(shard_map, label)
+    if default_shards is not None:
+        count = F.coalesce(count, F.lit(int(default_shards)))
+    if skip_labels:
+        count = F.when(label.isin(*sorted(skip_labels)), F.lit(None).cast("int")).otherwise(count)
     # Rows of labels not being written get a NULL shard and are dropped by the
     # writer task.  A filter on the label here would be pushed below the
     # curation projections and recompute the whole curation inside it.
-    rows = curated.withColumn(
-        SHARD_COL, F.pmod(F.col(POSITION_COL), F.try_element_at(shard_map, F.col(LABEL_COL))).cast("int")
-    )
-    n_files = max(1, sum(int(shards[lab]) for lab in labels))
+    rows = curated.withColumn(SHARD_COL, F.pmod(F.col(POSITION_COL), count).cast("int"))
+    n_files = max(1, sum(int(shards[lab]) for lab in labels if lab not in set(skip_labels)))
     order = [LABEL_COL, SHARD_COL]
     if options.order_rows:
         order += [key_col, POSITION_COL]
-    needed = list(dict.fromkeys(columns + [LABEL_COL, SHARD_COL] + ([stats_col] if stats_col else [])))
+    extra = [c for c in (stats_col, flag_col) if c]
+    needed = list(dict.fromkeys(columns + [LABEL_COL, SHARD_COL] + extra))
     grouped = rows.repartition(n_files, LABEL_COL, SHARD_COL).sortWithinPartitions(*order).select(*needed)
     task = _make_task(
         root, table, list(columns), stats_col, {k: int(v) for k, v in shards.items()},
         {"provenance": provenance, "source_db": source_db, "source_db_sha256": source_db_sha256},
         options,
         name_prefix,
+        default_shards,
+        flag_col,
     )
     return grouped.mapInArrow(task, STATUS_SCHEMA)
 

@@ -192,3 +192,17 @@ def test_native_writer_reads_back_the_same_rows(spark, sf_small, gaz, tmp_path):
     assert spark_rows(back) == spark_rows(cur.drop("_pos"))
     labels = {lab for _, _, lab, _ in list_tree(str(tmp_path))}
     assert labels == set(shards)
+
+
+def test_sampled_shard_plan_still_writes_every_row(spark, sf_small, gaz, tmp_path):
+    from lakecurate.plans.convert import profile_source
+
+    src = read_table(spark, sf_small, "aoc_details", with_position=True)
+    exact = profile_source(src, SPECS["aoc_details"])["label_rows"]
+    run = convert(spark, sf_small, "aoc_details", tmp_path, gaz,
+                  options=WriteOptions(profile_rows=60, rows_per_file=40))
+    assert run.passed
+    assert run.label_rows == exact
+    assert run.malformed_json == profile_source(src, SPECS["aoc_details"])["malformed_json"]
+    assert read_curated(spark, str(tmp_path), "aoc_details").count() == sum(exact.values())
+    assert set(committed_labels(spark, str(tmp_path), "aoc_details")) == set(exact)
