@@ -18,10 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lakecurate.operators.curate import curate, labelled_rows
+from lakecurate.operators.curate import MALFORMED_FLAG, curate, labelled_rows
 from lakecurate.operators.gazetteer import Gazetteer
 from lakecurate.operators.specs import TableSpec
-from lakecurate.sources.curated_writer import Provenance, WriteOptions, plan_shards, write_curated
+from lakecurate.sources.curated_writer import STATUS_SCHEMA, Provenance, WriteOptions, plan_shards, write_curated
+from lakecurate.plans.convert import id_counts, planned_label_rows
 from lakecurate.sources.scraped import POSITION_COL
 
 
@@ -34,25 +35,49 @@ def _converter(spec: TableSpec, gazetteer: Gazetteer, out: str, provenance: Prov
     def convert_batch(batch: DataFrame, batch_id: int) -> None:
         with_pos = batch.withColumn(
             POSITION_COL, F.xxhash64(*[F.col(c) for c in batch.columns if c != POSITION_COL]))
-        keep = tuple(c for c in (spec.scraped_at, POSITION_COL) if c not in spec.columns)
-        cur = curate(with_pos, spec, gazetteer, keep=keep)
-        counts = {r["year_partition"]: r["n"] for r in
-                  cur.groupBy("year_partition").agg(F.count(F.lit(1)).alias("n")).collect()}
-        if not counts:
+        kept = id_counts(with_pos, spec)["kept"]
+        if kept == 0:
             return
+        shards = plan_shards(planned_label_rows(with_pos, spec, kept, options), options.rows_per_file)
+        keep = tuple(c for c in (spec.scraped_at, POSITION_COL) if c not in spec.columns) + (MALFORMED_FLAG,)
+        cur = curate(with_pos, spec, gazetteer, keep=keep)
         stats = spec.scraped_at if spec.scraped_at in batch.columns else None
         status = write_curated(
-            cur, out, spec.name, list(spec.columns), plan_shards(counts, options.rows_per_file),
+            cur, out, spec.name, list(spec.columns), shards,
             provenance=provenance, source_db=source_db, source_db_sha256=source_db_sha256, options=options,
             stats_col=stats, key_col=spec.primary_key, name_prefix=batch_file_prefix(batch_id),
+            default_shards=1, flag_col=MALFORMED_FLAG,
         ).collect()
         failed = [s for s in status if s["error"]]
         if failed:
             raise RuntimeError(f"batch {batch_id}: {len(failed)} files failed: {failed[0]['error']}")
+        written = sum(int(s["rows"]) for s in status)
+        if written != kept:
+            raise RuntimeError(f"batch {batch_id}: wrote {written} rows of {kept}")
+        # Per-batch status (rows, files, malformed JSON) beside the tree, in a folder readers skip.
+        # A replayed batch adds a newer attempt; readers keep the newest attempt of each batch.
+        import time
+        import uuid
+
+        attempt = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        (batch.sparkSession.createDataFrame(status, STATUS_SCHEMA)
+         .withColumn("batch_id", F.lit(int(batch_id))).withColumn("attempt", F.lit(attempt))
+         .write.mode("errorifexists")
+         .parquet(f"{out.rstrip('/')}/_stream_status/{spec.name}/{batch_file_prefix(batch_id)}-{attempt}"))
 
     return convert_batch
 
 
+def stream_status(spark: SparkSession, out: str, table: str) -> DataFrame:
+    """Files, rows and malformed-JSON rows written by each stream batch."""
+    from pyspark.sql import Window
+
+    rows = spark.read.parquet(f"{out.rstrip('/')}/_stream_status/{table}/*")
+    newest = rows.withColumn("_last", F.max("attempt").over(Window.partitionBy("batch_id")))
+    return newest.where(F.col("attempt") == F.col("_last")).groupBy("year_partition").agg(
+        F.count(F.lit(1)).alias("files"), F.sum("rows").alias("rows"), F.sum("flagged").alias("malformed_json"))
+
+
 def stream_convert(
     spark: SparkSession,
     source_dir: str,

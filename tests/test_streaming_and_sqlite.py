@@ -106,3 +106,18 @@ def test_sqlite_round_trip_of_a_scraped_table(spark, sf_small, tmp_path):
     assert len(files) == 3
     back = read_sqlite(spark, files, "aoc_tenders", src.schema, rows_per_partition=200)
     assert spark_rows(back) == spark_rows(src)
+
+
+def test_stream_counts_malformed_json(spark, sf_small, tmp_path):
+    from lakecurate.plans.convert import profile_source
+    from lakecurate.streaming.convert_stream import stream_status
+
+    g = Gazetteer.from_tables(read_table(spark, sf_small, "state_names"), read_table(spark, sf_small, "state_synonyms"))
+    incoming = tmp_path / "incoming"
+    split_source(os.path.join(sf_small, "aoc_details.parquet"), str(incoming), 2)
+    schema = read_table(spark, sf_small, "aoc_details").schema
+    out = str(tmp_path / "tree")
+    stream_convert(spark, str(incoming), schema, SPECS["aoc_details"], g, out, str(tmp_path / "ck")).awaitTermination()
+    st = stream_status(spark, out, "aoc_details").agg(F.sum("rows"), F.sum("malformed_json")).first()
+    prof = profile_source(read_table(spark, sf_small, "aoc_details"), SPECS["aoc_details"])
+    assert st[0] == prof["source_rows"] and st[1] == prof["malformed_json"]
