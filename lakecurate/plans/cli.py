@@ -21,6 +21,7 @@ from lakecurate.operators.specs import TABLE_NAMES
 from lakecurate.plans import context as ctx
 from lakecurate.plans import tree_jobs
 from lakecurate.plans import validate as v
+from lakecurate.session import RECOMMENDED_CONF
 from lakecurate.sources.curated_writer import WriteOptions, utc_seconds
 from lakecurate.sources.reports import write_json_report
 
@@ -88,7 +89,10 @@ def main(argv: list[str] | None = None) -> int:
     m.add_argument("--tree", required=True)
     m.add_argument("--out", required=True)
     args = p.parse_args(argv)
-    spark = SparkSession.builder.appName(f"lakecurate-{args.command}").getOrCreate()
+    builder = SparkSession.builder.appName(f"lakecurate-{args.command}")
+    for key, value in RECOMMENDED_CONF.items():
+        builder = builder.config(key, value)
+    spark = builder.getOrCreate()
     return {"convert": convert, "validate": validate, "manifest": manifest}[args.command](spark, args)
 
 
