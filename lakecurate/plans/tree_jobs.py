@@ -327,7 +327,7 @@ def reproduce_and_diff(spark: SparkSession, root: str) -> DataFrame:
     return ig.digest_diff(baseline, baseline_digests(spark, rebuilt))
 
 
-def recompress_tree(spark: SparkSession, root: str, codec: str = "zstd", level: int = 9) -> DataFrame:
+def recompress_tree(spark: SparkSession, root: str, codec: str = "zstd", level: int = 3) -> DataFrame:
     """Convert a tree of its own, then rewrite every file under ``codec``/``level`` in place."""
     out, _ = ctx.converted_tree(spark, root, fresh=True)
     return _materialise(spark, recompress_files(spark, out, codec, level), "recompress")
