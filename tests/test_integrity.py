@@ -151,3 +151,19 @@ def test_round_trip_catches_altered_and_one_sided_null_fields(spark, sf_small):
     assert not bad.passed
     ex = {r.internal_id: r.failing_columns for r in qc.mismatch_examples(altered, spec).collect()}
     assert ex[ids[0]] == ["contract_value"] and ex[ids[1]] == ["tender_type"]
+
+
+def test_row_count_check_fails_when_a_row_is_missing(spark, sf_small, tree):
+    from lakecurate.plans.validate import row_count_reconciliation
+
+    src = read_table(spark, sf_small, "aoc_tenders")
+    ok = row_count_reconciliation(spark, {"aoc_tenders": src}, tree, ("aoc_tenders",)).first()
+    assert ok.passed and ok.source_rows == ok.parquet_rows
+    # one made-up source row that the tree does not hold
+    extra = spark.createDataFrame([{"internal_id": "made-up-1"}], "internal_id string")
+    more = src.unionByName(extra, allowMissingColumns=True)
+    bad = row_count_reconciliation(spark, {"aoc_tenders": more}, tree, ("aoc_tenders",)).first()
+    assert not bad.passed and bad.source_rows == ok.source_rows + 1
+    empty = row_count_reconciliation(spark, {"tenders": read_table(spark, sf_small, "tenders")}, tree,
+                                     ("tenders",)).first()
+    assert empty.parquet_rows == 0 and not empty.passed
