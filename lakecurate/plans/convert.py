@@ -150,11 +150,15 @@ def committed_labels(spark: SparkSession, root: str, table: str) -> dict[str, di
     return done
 
 
-def stray_files(root: str, table: str, label: str, shards: int) -> list[str]:
-    """Visible files in a label folder that a write with ``shards`` would not replace."""
+def stray_files(root: str, table: str, label: str, shards: int, listing: list | None = None) -> list[str]:
+    """Visible files in a label folder that a write with ``shards`` would not replace.
+
+    Pass ``listing`` (from ``list_tree``) to check many labels with one listing.
+    """
     want = expected_files(shards)
+    listed = listing if listing is not None else list_tree(root, (table,))
     return [
-        rel for rel, t, lab, _ in list_tree(root, (table,))
+        rel for rel, t, lab, _ in listed
         if t == table and lab == label and rel.rsplit("/", 1)[-1] not in want
     ]
 
@@ -233,10 +237,11 @@ def convert_table(
         run.skipped = {lab: d["rows"] for lab, d in done.items()}
     else:
         write, default, skip = shards, 1, ()
+    listing = list_tree(root, (spec.name,))
     for lab, n in write.items():
         if lab in skip:
             continue
-        stray = stray_files(root, spec.name, lab, n)
+        stray = stray_files(root, spec.name, lab, n, listing)
         if stray:
             raise ConversionError(
                 f"{spec.name}/{label_dir(lab)} holds files this run would not replace: {stray}; "
@@ -264,9 +269,10 @@ def convert_table(
             written[f["year_partition"]] = written.get(f["year_partition"], 0) + int(f["rows"])
             run.malformed_json += int(f["flagged"] or 0)
     run.label_rows = {**run.skipped, **written}
+    after = list_tree(root, (spec.name,)) if any(f["year_partition"] not in write for f in run.files) else []
     for f in run.files:
         if f["year_partition"] not in write and not f["error"]:
-            stray = stray_files(root, spec.name, f["year_partition"], int(f["shards"]))
+            stray = stray_files(root, spec.name, f["year_partition"], int(f["shards"]), after)
             if stray:
                 run.error = f"{spec.name}/{label_dir(f['year_partition'])} also holds {stray}"
     if run.error is None and not run.passed:

@@ -205,12 +205,12 @@ def read_curated(spark: SparkSession, root: str, table: str, spec: TableSpec | N
     spec = spec or SPECS[table]
     folder = f"{root.rstrip('/')}/{table}"
     schema = curated_schema(spec)
-    present = {lab for _, t, lab, _ in list_tree(root, (table,)) if t == table}
+    listed = [x for x in list_tree(root, (table,)) if x[1] == table]
     if labels is not None:
-        named = {lab: p.split("/")[1] for p, t, lab, _ in list_tree(root, (table,)) if t == table and lab is not None}
-        paths = [f"{folder}/{named[lab]}" for lab in labels if lab in present]
+        named = {lab: p.split("/")[1] for p, _, lab, _ in listed if lab is not None}
+        paths = [f"{folder}/{named[lab]}" for lab in labels if lab in named]
     else:
-        paths = [folder] if present or list_tree(root, (table,)) else []
+        paths = [folder] if listed else []
     if not paths:
         empty = spark.createDataFrame([], schema)
         cols = [F.col(c) for c in spec.columns] + [F.lit(None).cast("string").alias("year_partition")]
