@@ -103,3 +103,31 @@ def unknown_json_keys(df: DataFrame, table: str, declared: tuple[str, ...], doc_
 
 def has_offset_suffix(text_col: str) -> F.Column:
     return F.coalesce(F.col(text_col).rlike(OFFSET_SUFFIX), F.lit(False))
+
+
+def changed_columns(df: DataFrame, table: str, key: str = "internal_id", columns: list[str] | None = None) -> DataFrame:
+    """For keys found in two or more rows, how many changed each column between their rows.
+
+    A column changed for a key when its rows hold two different values, or a
+    value in some rows and NULL in others.  Computed with per-key min, max and
+    counts (all partial aggregates), so no key's rows are ever gathered.
+    """
+    cols = columns or [c for c in df.columns if c != key and not c.startswith("_")]
+    per_key = df.where(F.col(key).isNotNull()).groupBy(key).agg(
+        F.count(F.lit(1)).alias("_n"),
+        *[x for c in cols for x in (F.min(c).alias(f"_lo_{c}"), F.max(c).alias(f"_hi_{c}"),
+                                     F.count(c).alias(f"_c_{c}"))],
+    ).where(F.col("_n") >= 2)
+    changed = [
+        ((F.col(f"_lo_{c}") != F.col(f"_hi_{c}")) | ((F.col(f"_c_{c}") > 0) & (F.col(f"_c_{c}") < F.col("_n"))))
+        for c in cols
+    ]
+    totals = per_key.agg(
+        F.count(F.lit(1)).alias("repeated_ids"),
+        *[F.count_if(F.coalesce(ch, F.lit(False))).alias(f"_x{i}") for i, ch in enumerate(changed)],
+    )
+    rows = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"_x{i}").alias("changed_ids"))
+                               for i, c in enumerate(cols)]))
+    return totals.select("repeated_ids", rows.alias("_r")).select(
+        F.lit(table).alias("table_name"), F.col("_r.column_name").alias("column_name"),
+        F.col("_r.changed_ids").cast("long").alias("changed_ids"), F.col("repeated_ids").cast("long"))

@@ -210,3 +210,25 @@ UNKNOWN_JSON_KEYS_SQL = " UNION ALL ".join(
     f"WHERE k NOT IN ({', '.join(repr(k) for k in SPECS[t].json_keys)}) GROUP BY k"
     for t in DETAIL_TABLES
 )
+
+
+def rescrape_changed_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Per scraped table and column: among ids scraped more than once, how many changed that column."""
+    frames = []
+    for t in TABLE_NAMES:
+        df = ctx.source(spark, root, t)
+        frames.append(pr.changed_columns(df, t, columns=DUPLICATE_INTERNAL_IDS_COLUMNS[t][1:]))
+    return _union(frames)
+
+
+RESCRAPE_CHANGED_COLUMNS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, c.column_name, "
+    f"CAST(count(*) FILTER (WHERE c.changed) AS BIGINT) AS changed_ids, CAST(count(*) AS BIGINT) AS repeated_ids "
+    f"FROM (SELECT internal_id, count(*) AS n, "
+    + ", ".join(f"min({c}) AS lo_{c}, max({c}) AS hi_{c}, count({c}) AS c_{c}" for c in cols[1:])
+    + f" FROM {t} WHERE internal_id IS NOT NULL GROUP BY internal_id HAVING count(*) >= 2) k, "
+    f"LATERAL (VALUES "
+    + ", ".join(f"('{c}', coalesce(lo_{c} <> hi_{c} OR (c_{c} > 0 AND c_{c} < n), false))" for c in cols[1:])
+    + ") c(column_name, changed) GROUP BY c.column_name"
+    for t, cols in DUPLICATE_INTERNAL_IDS_COLUMNS.items()
+)
