@@ -122,6 +122,7 @@ class WriteOptions:
     rows_per_file: int | None = 4_000_000
     order_rows: bool = False
     row_group_rows: int = 262_144
+    row_group_bytes: int = 128 << 20
     profile_rows: int = 2_000_000
     profile_seed: int = 17
 
@@ -168,6 +169,7 @@ def _make_task(root: str, table: str, columns: list[str], stats_col: str | None,
     source_db = footer_args["source_db"]
     source_db_sha256 = footer_args["source_db_sha256"]
     row_group_rows = options.row_group_rows
+    row_group_bytes = options.row_group_bytes
 
     def task(batches):
         import uuid
@@ -197,6 +199,7 @@ def _make_task(root: str, table: str, columns: list[str], stats_col: str | None,
                 self.smax = None
                 self.buffer = []
                 self.buffered = 0
+                self.buffered_bytes = 0
                 self.flagged = 0
                 self.error = None
 
@@ -213,11 +216,18 @@ def _make_task(root: str, table: str, columns: list[str], stats_col: str | None,
                     if flag_col is not None:
                         self.flagged += int(pc.sum(pc.cast(rb.column(flag_col), pa.int64())).as_py() or 0)
                     out = pa.RecordBatch.from_arrays([rb.column(c) for c in columns], names=columns)
-                    self.buffer.append(out)
-                    self.buffered += out.num_rows
-                    self.rows += out.num_rows
-                    if self.buffered >= row_group_rows:
-                        self.flush()
+                    # A row group is cut at a row count or a byte size, whichever
+                    # comes first, so wide rows never pile up in task memory.
+                    avg = max(1, out.nbytes // max(1, out.num_rows))
+                    step = max(1, min(row_group_rows, row_group_bytes // avg))
+                    for off in range(0, out.num_rows, step):
+                        part = out.slice(off, step)
+                        self.buffer.append(part)
+                        self.buffered += part.num_rows
+                        self.buffered_bytes += avg * part.num_rows
+                        self.rows += part.num_rows
+                        if self.buffered >= row_group_rows or self.buffered_bytes >= row_group_bytes:
+                            self.flush()
                 except Exception as exc:  # recorded in the status row; the run goes on
                     self.error = f"{type(exc).__name__}: {exc}"
 
@@ -230,8 +240,8 @@ def _make_task(root: str, table: str, columns: list[str], stats_col: str | None,
                         self.tmp, tbl.schema, filesystem=fs, compression=compression,
                         compression_level=level, store_schema=False, write_statistics=True,
                     )
-                self.writer.write_table(tbl, row_group_size=row_group_rows)
-                self.buffer, self.buffered = [], 0
+                self.writer.write_table(tbl, row_group_size=max(1, tbl.num_rows))
+                self.buffer, self.buffered, self.buffered_bytes = [], 0, 0
 
             def close(self):
                 size = None

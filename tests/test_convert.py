@@ -206,3 +206,12 @@ def test_sampled_shard_plan_still_writes_every_row(spark, sf_small, gaz, tmp_pat
     assert run.malformed_json == profile_source(src, SPECS["aoc_details"])["malformed_json"]
     assert read_curated(spark, str(tmp_path), "aoc_details").count() == sum(exact.values())
     assert set(committed_labels(spark, str(tmp_path), "aoc_details")) == set(exact)
+
+
+def test_row_groups_are_cut_by_bytes(spark, sf_small, gaz, tmp_path):
+    run = convert(spark, sf_small, "tender_details", tmp_path, gaz,
+                  options=WriteOptions(row_group_rows=1_000_000, row_group_bytes=4 << 10))
+    assert run.passed
+    biggest = max(run.files, key=lambda f: f["rows"])
+    md = pq.read_metadata(tmp_path / biggest["path"])
+    assert md.num_row_groups > 1 and md.num_rows == biggest["rows"]
