@@ -100,6 +100,7 @@ def file_order_check(spark: SparkSession, root: str, key: str = "internal_id",
 
     def task(batches):
         import pyarrow as pa
+        import pyarrow.compute as pc
         import pyarrow.fs as pafs
         import pyarrow.parquet as pq
 
@@ -112,12 +113,15 @@ def file_order_check(spark: SparkSession, root: str, key: str = "internal_id",
                 prev = None
                 ordered = True
                 for rb in pf.iter_batches(columns=[key], batch_size=65_536):
-                    vals = [None if v is None else v.encode("utf-8") for v in rb.column(0).to_pylist()]
-                    for v in vals:
-                        if prev is not None and v is not None and v < prev:
-                            ordered = False
-                        if v is not None:
-                            prev = v
+                    # byte order of the text: compare as binary, vectorised per batch
+                    col = pc.drop_null(rb.column(0)).cast(pa.binary())
+                    if len(col) == 0:
+                        continue
+                    if prev is not None and pc.less(col[0], prev).as_py():
+                        ordered = False
+                    elif len(col) > 1 and pc.any(pc.less(col.slice(1), col.slice(0, len(col) - 1))).as_py():
+                        ordered = False
+                    prev = col[len(col) - 1]
                     if not ordered:
                         break
                 out.append({"path": rel, "rows": int(pf.metadata.num_rows), "ordered": ordered})

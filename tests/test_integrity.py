@@ -167,3 +167,17 @@ def test_row_count_check_fails_when_a_row_is_missing(spark, sf_small, tree):
     empty = row_count_reconciliation(spark, {"tenders": read_table(spark, sf_small, "tenders")}, tree,
                                      ("tenders",)).first()
     assert empty.parquet_rows == 0 and not empty.passed
+
+
+def test_file_order_check_uses_byte_order_across_row_groups(spark, tmp_path):
+    import pyarrow as pa
+
+    from lakecurate.sources.recompress import file_order_check
+
+    folder = tmp_path / "t" / "year=1"
+    folder.mkdir(parents=True)
+    pq.write_table(pa.table({"internal_id": ["a", "b", None, "b", "c"]}), folder / "ok.parquet", row_group_size=2)
+    pq.write_table(pa.table({"internal_id": ["a", "c", "b"]}), folder / "bad.parquet", row_group_size=2)
+    pq.write_table(pa.table({"internal_id": ["Z", "a", "é"]}), folder / "bytes.parquet", row_group_size=1)
+    got = {r.path.rsplit("/", 1)[1]: (r.rows, r.ordered) for r in file_order_check(spark, str(tmp_path)).collect()}
+    assert got == {"ok.parquet": (5, True), "bad.parquet": (3, False), "bytes.parquet": (3, True)}
