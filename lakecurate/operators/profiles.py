@@ -64,7 +64,10 @@ def duplicate_keys(df: DataFrame, table: str, key: str = "internal_id", scraped_
         .groupBy(F.col(key).alias("internal_id"))
         .agg(
             F.count(F.lit(1)).alias("copies"),
-            F.count_distinct(F.struct(*[F.col(c) for c in cols])).alias("variants"),
+            # Whole rows are compared through two independent 64- and 32-bit hashes, so the
+            # shuffle carries 12 bytes per row instead of the row (large JSON documents).
+            F.count_distinct(F.struct(F.xxhash64(*[F.col(c) for c in cols]),
+                                      F.hash(*[F.col(c) for c in cols]))).alias("variants"),
             F.min(scraped_col).alias("first_scraped"),
             F.max(scraped_col).alias("last_scraped"),
         )
@@ -113,7 +116,11 @@ def changed_columns(df: DataFrame, table: str, key: str = "internal_id", columns
     counts (all partial aggregates), so no key's rows are ever gathered.
     """
     cols = columns or [c for c in df.columns if c != key and not c.startswith("_")]
-    per_key = df.where(F.col(key).isNotNull()).groupBy(key).agg(
+    # Values are compared through a 64-bit hash (NULL kept NULL), so partial
+    # aggregates stay small even for columns holding whole documents.
+    hashed = df.where(F.col(key).isNotNull()).select(
+        key, *[F.when(F.col(c).isNotNull(), F.xxhash64(F.col(c))).alias(c) for c in cols])
+    per_key = hashed.groupBy(key).agg(
         F.count(F.lit(1)).alias("_n"),
         *[x for c in cols for x in (F.min(c).alias(f"_lo_{c}"), F.max(c).alias(f"_hi_{c}"),
                                      F.count(c).alias(f"_c_{c}"))],
