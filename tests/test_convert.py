@@ -215,3 +215,20 @@ def test_row_groups_are_cut_by_bytes(spark, sf_small, gaz, tmp_path):
     biggest = max(run.files, key=lambda f: f["rows"])
     md = pq.read_metadata(tmp_path / biggest["path"])
     assert md.num_row_groups > 1 and md.num_rows == biggest["rows"]
+
+
+def test_write_plan_parses_once_and_shuffles_once(spark, sf_small, gaz, tmp_path):
+    """Guards the plan shape: no filter recomputing the curation, one shuffle on (label, shard)."""
+    from lakecurate.sources.curated_writer import plan_shards, write_curated
+    from lakecurate.operators.curate import MALFORMED_FLAG
+
+    spec = SPECS["tender_details"]
+    src = read_table(spark, sf_small, "tender_details", with_position=True)
+    cur = curate(src, spec, gaz, keep=("_pos", "scraped_at", MALFORMED_FLAG))
+    status = write_curated(cur, str(tmp_path), spec.name, list(spec.columns), plan_shards({"2020": 10}, 5),
+                           provenance=PROV, default_shards=1, skip_labels=("unparsed",), flag_col=MALFORMED_FLAG)
+    plan = status._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("hashpartitioning(year_partition") == 1
+    filters = [line for line in plan.splitlines() if "Filter" in line]
+    assert all("from_json" not in line and "get_json_object" not in line for line in filters)
+    assert plan.count("from_json(") == 1
