@@ -1,7 +1,7 @@
 """Remove passages that an earlier document already holds, by suffix sorting.
 
 A passage is a run of 50 bytes.  Runs are first dealt out so that equal ones
-meet: every run goes where the smallest hashed 12-byte string in it leads, and
+meet: every run goes where the smallest hashed 10-byte string in it leads, and
 neighbouring runs with the same one travel as one stretch of text.  Stretches
 that cannot share a run with another document are set aside; equal stretches
 count once.  What is left is suffix-sorted by difference cover, and suffixes
@@ -25,12 +25,14 @@ from lakecurate.llm.suffixes import suffix_order
 from lakecurate.llm.texts import blocks, mixed, plain, read_table, utf8
 from lakecurate.session import work_folder
 
-PASSAGE, CORE = 50, 12
+PASSAGE, CORE = 50, 10
 #: Bytes of documents per bucket; a task holds about four times that in stretches.
-BUCKET_BYTES = 4 << 20
-#: Bytes that are suffix-sorted at once; only stretches with one core must stay together.
-SORTED_BYTES = 2 << 20
-SIDE = (PASSAGE - CORE) // 2
+BUCKET_BYTES = 2 << 20
+#: Bytes of documents whose stretches are packed together.
+PACKED_BYTES = 32 << 20
+#: Bytes that one step hashes or suffix-sorts at once; only stretches with one core must stay together.
+STEP_BYTES = 1 << 20
+SHARED = PASSAGE - CORE + 1
 
 STRETCHES = "bucket long, docs binary, starts binary, lengths binary, text binary, sure boolean"
 SPANS = "doc_id long, first long, last long"
@@ -47,15 +49,22 @@ def _unpacked(data: bytes) -> np.ndarray:
     return np.cumsum(np.ascontiguousarray(raw.reshape(8, -1).T).view(np.int64).ravel())
 
 
-def core_hashes(data: np.ndarray) -> np.ndarray:
-    """A hash of the 12 bytes from every position that has as many."""
-    two = data[:-1].astype(np.uint64) | (data[1:].astype(np.uint64) << np.uint64(8))
-    four = two[:-2] | (two[2:] << np.uint64(16))
-    eight = four[:-4] | (four[4:] << np.uint64(32))
-    h = (eight[:-4] * np.uint64(0x9E3779B97F4A7C15)) ^ (four[8:] * np.uint64(0xD6E8FEB86659FD93))
+def eight_bytes(data: np.ndarray) -> np.ndarray:
+    """The eight bytes from every position as one integer; positions without as many are left out."""
+    n = max(0, len(data) - 7)
+    words = np.empty(n, np.uint64)
+    for i in range(min(8, n)):
+        words[i::8] = np.frombuffer(data, "<u8", count=(n - i + 7) // 8, offset=i)
+    return words
+
+
+def core_hashes(words: np.ndarray) -> np.ndarray:
+    """A hash of the ten bytes from every position, given the eight from each."""
+    h = words[:-2] * np.uint64(0x9E3779B97F4A7C15)
+    h ^= words[2:] * np.uint64(0xD6E8FEB86659FD93)
     h ^= h >> np.uint64(32)
     h *= np.uint64(0xA24BAED4963EE407)
-    return h ^ (h >> np.uint64(29))
+    return h
 
 
 def _window_minima(values: np.ndarray, width: int) -> np.ndarray:
@@ -72,7 +81,7 @@ def stretches(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     """
     if len(data) < PASSAGE:
         return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),)
-    core = _window_minima(core_hashes(data), PASSAGE - CORE + 1)
+    core = _window_minima(core_hashes(eight_bytes(data)), PASSAGE - CORE + 1)
     # a run must end where its text does
     edge = np.zeros(len(data) + 1, np.int32)
     np.add.at(edge, np.maximum(at[1:] - PASSAGE + 1, at[:-1]), 1)
@@ -96,11 +105,16 @@ def _dealt(doc_ids: np.ndarray, texts: pa.LargeStringArray, buckets: int) -> Ite
     text; the others are sure to go and travel as places only.
     """
     data, at = utf8(texts)
-    row, start, end, core = stretches(data, at)
+    steps = []
+    for first, part in blocks(texts, STEP_BYTES):
+        own, own_at = utf8(part)
+        row, start, end, core = stretches(own, own_at)
+        steps.append((row + first, start + at[first], end + at[first], core, run_hashes(_BYTES[own], start, end)))
+    row, start, end, core, hashed = (np.concatenate(x) for x in zip(*steps, strict=True)) if steps else [np.zeros(0)] * 5
     if not len(row):
         return
     doc = doc_ids[row]
-    same = np.unique(run_hashes(_BYTES[data], start, end), return_inverse=True)[1]
+    same = np.unique(hashed, return_inverse=True)[1]
     smallest = np.full(same.max() + 1, np.iinfo(np.int64).max)
     np.minimum.at(smallest, same, doc)
     sure = doc > smallest[same]
@@ -128,25 +142,34 @@ def _shared_by_docs(key: np.ndarray, doc: np.ndarray) -> np.ndarray:
 def _candidates(data: np.ndarray, at: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which stretches may share a run with another document, and the hash of each one's core.
 
-    A shared run holds the core and at least 19 more bytes on one side of it.
+    Wherever a shared run lies around the core, it holds the 41 bytes from one of five places.
     """
-    hashes = core_hashes(data)
-    # positions whose 12 bytes reach into the next stretch do not count
-    for back in range(1, CORE):
-        hashes[(at[1:-1] - back)] = np.iinfo(np.uint64).max
-    core = np.minimum.reduceat(hashes, at[:-1])
-    stretch = np.repeat(np.arange(len(doc)), np.diff(at))[: len(hashes)]
-    where = np.flatnonzero(hashes == core[stretch])
-    owner = stretch[where]
-    sums_at = np.array([where - SIDE, where]).T
+    cores, keys, owners = [], [], []
+    cuts = np.unique(np.append(np.searchsorted(at, np.arange(0, at[-1], STEP_BYTES)), len(doc)))
+    for a, b in zip(cuts[:-1], cuts[1:], strict=True):
+        part, part_at = data[at[a] : at[b]], at[a : b + 1] - at[a]
+        words = eight_bytes(part)
+        hashes = core_hashes(words)
+        # positions whose core reaches into the next stretch do not count
+        for back in range(1, CORE):
+            hashes[part_at[1:-1] - back] = np.iinfo(np.uint64).max
+        core = np.minimum.reduceat(hashes, part_at[:-1])
+        where = np.flatnonzero(hashes == np.repeat(core, np.diff(part_at))[: len(hashes)])
+        owner = np.searchsorted(part_at, where, side="right") - 1
+        for ahead in range(0, PASSAGE - CORE + 1, CORE):
+            first = where - ahead
+            fits = (first >= part_at[owner]) & (first + SHARED <= part_at[owner + 1])
+            first = first[fits]
+            key = np.full(len(first), ahead, np.uint64)
+            for i in (0, 8, 16, 24, 32, SHARED - 8):
+                key = mixed(key ^ words[first + i])
+            keys.append(key)
+            owners.append(owner[fits] + a)
+        cores.append(core)
+    owner = np.concatenate(owners)
     may = np.zeros(len(doc), bool)
-    codes = _BYTES[data]
-    for first in sums_at.T:
-        fits = (first >= at[owner]) & (first + CORE + SIDE <= at[owner + 1])
-        key = run_hashes(codes, first[fits], first[fits] + CORE + SIDE)
-        if len(key):
-            may[owner[fits][_shared_by_docs(key, doc[owner[fits]])]] = True
-    return may, core
+    may[owner[_shared_by_docs(np.concatenate(keys), doc[owner])]] = True
+    return may, np.concatenate(cores)
 
 
 def _taken(data: np.ndarray, at: np.ndarray, doc: np.ndarray) -> np.ndarray:
@@ -205,7 +228,7 @@ def repeated_spans(doc: np.ndarray, start: np.ndarray, data: np.ndarray, at: np.
     cores = core[distinct]
     firsts = np.flatnonzero(np.concatenate([[True], cores[1:] != cores[:-1]]))
     several = np.repeat(np.diff(np.append(firsts, len(cores))) > 1, np.diff(np.append(firsts, len(cores))))
-    portion = np.repeat(offsets[firsts] // SORTED_BYTES, np.diff(np.append(firsts, len(cores))))
+    portion = np.repeat(offsets[firsts] // STEP_BYTES, np.diff(np.append(firsts, len(cores))))
     for p in np.unique(portion[several]):
         own = np.flatnonzero(several & (portion == p))
         part, part_at = _gathered(text, offsets, own)
@@ -234,7 +257,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
         kinds = pa.schema([("bucket", pa.int64()), *[(n, pa.binary()) for n in ("docs", "starts", "lengths", "text")], ("sure", pa.bool_())])
         for batch in batches:
             ids = batch.column("doc_id").to_numpy()
-            for first, part in blocks(plain(batch.column("text")), 2 * BUCKET_BYTES):
+            for first, part in blocks(plain(batch.column("text")), PACKED_BYTES):
                 rows = list(_dealt(ids[first : first + len(part)], part, buckets))
                 yield pa.RecordBatch.from_pylist(rows, schema=kinds)
 
