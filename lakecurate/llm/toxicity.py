@@ -57,7 +57,7 @@ def _grams(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarra
 def distinct_grams(texts: pa.Array) -> pa.Array:
     """The distinct hashed n-grams of each text, in ascending order."""
     found = []
-    for _, part in blocks(plain(texts)):
+    for _, part in blocks(plain(texts), 1 << 20):
         keys = []
         for grams, starts, ends in _grams(part.to_pylist()):
             at = np.arange(len(grams))
@@ -114,7 +114,7 @@ def toxicity_score(text: Column | str, model: ToxicityModel, spark: SparkSession
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
         weights, sums = shared.value.weights, []
-        for _, part in blocks(plain(texts)):
+        for _, part in blocks(plain(texts), 2 << 20):
             total = np.zeros(len(part))
             for grams, starts, ends in _grams(part.to_pylist()):
                 at = np.flatnonzero(weights[grams])
