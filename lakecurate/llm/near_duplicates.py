@@ -23,6 +23,8 @@ SHINGLE_WORDS, SIMILARITY = 5, 0.8
 #: Documents of just that similarity share a band with a chance of 99.95 %.
 BANDS, BAND_ROWS = 32, 7
 COORDINATES = BANDS * BAND_ROWS
+#: Members of a bucket that one task compares with each other or with as many others.
+BLOCK_MEMBERS = 1_000
 
 _BLANK = np.isin(np.arange(256), list(b" \t\n\x0b\x0c\r"))
 _BYTE_CODES = mixed(np.arange(1, 257, dtype=np.uint64))
@@ -141,22 +143,63 @@ def set_similarity(left: Column | str, right: Column | str) -> Column:
 def _links(pairs: DataFrame, signatures: DataFrame) -> DataFrame:
     """Those of the pairs (a, b) whose shingle sets are similar enough."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("content")).distinct()
-    sets = signatures.select("content", "shingles").join(wanted, "content").groupBy("content").agg(F.first("shingles").alias("s"))
+    sets = _sets(wanted, signatures)
     joined = pairs.join(sets.select(F.col("content").alias("a"), F.col("s").alias("x")), "a").join(
         sets.select(F.col("content").alias("b"), F.col("s").alias("y")), "b")
     fits = F.least(F.length("x"), F.length("y")) >= SIMILARITY * F.greatest(F.length("x"), F.length("y"))
     return joined.filter(fits).filter(set_similarity("x", "y") >= SIMILARITY).select("a", "b")
 
 
+def _sets(wanted: DataFrame, signatures: DataFrame) -> DataFrame:
+    """The shingle set of each wanted content, once."""
+    return signatures.select("content", "shingles").join(wanted, "content").groupBy("content").agg(F.first("shingles").alias("s"))
+
+
+def similar_members(sets: list[np.ndarray], classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Index pairs of similar sets from different classes, one pair for each two classes."""
+    sizes = np.array([len(x) for x in sets])
+    found, column = np.unique(np.concatenate(sets), return_inverse=True)
+    row = np.repeat(np.arange(len(sets)), sizes)
+    both = np.zeros((len(sets), len(sets)), np.float32)
+    order = np.argsort(column)
+    row, column = row[order], column[order]
+    for first in range(0, len(found), 4096):
+        a, b = np.searchsorted(column, [first, first + 4096])
+        held = np.zeros((len(sets), 4096), np.float32)
+        held[row[a:b], column[a:b] - first] = 1
+        both += held @ held.T
+    linked = (both >= SIMILARITY * (sizes[:, None] + sizes - both)) & (classes[:, None] < classes)
+    left, right = np.nonzero(linked)
+    once = np.unique(np.c_[classes[left], classes[right]], axis=0, return_index=True)[1]
+    return left[once], right[once]
+
+
+def _links_between_classes(members: DataFrame, signatures: DataFrame) -> DataFrame:
+    """Links between members of one bucket (band, content, class, n) that are in different classes so far."""
+    blocks_of = F.ceil(F.col("n") / BLOCK_MEMBERS)
+    own = F.pmod(F.xxhash64("content"), blocks_of)
+    dealt = members.withColumns({"own": own, "other": F.explode(F.sequence(F.lit(0).cast("long"), blocks_of - 1))}).select(
+        "band", "content", "class", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+
+    def link(table: pa.Table) -> pa.Table:
+        contents = table.column("content").to_numpy()
+        a, b = similar_members([np.frombuffer(x.as_py(), np.uint32) for x in table.column("s")], table.column("class").to_numpy())
+        return pa.table({"a": contents[a], "b": contents[b]})
+
+    sets = _sets(members.select("content").distinct(), signatures)
+    return dealt.join(sets, "content").groupBy("band", "low", "high").applyInArrow(link, "a long, b long").distinct()
+
+
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text): doc_id and ``class_id``, the smallest id of its class.
 
     Texts are linked at a similarity of 0.8 of their five-word shingles, and
     linked texts are of one class.  Texts without words are classes of their own.
 
-    Texts with the same words count as one.  Each member of a bucket is first
-    compared with one other; only members still in different classes after
-    that are compared with each other, so large groups never form all pairs.
+    Texts with the same words count as one.  The members of a bucket are first
+    compared with one of them.  Buckets that still hold several classes are then
+    compared in full, block against block inside the tasks, so no link is
+    missed and no table of pairs is formed.
     """
     spark = docs.sparkSession
     folder = work_folder(spark, "near-duplicates")
@@ -172,13 +215,12 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     links = spark.read.parquet(f"{folder}/links/step=1")
 
     labelled = shared.join(components(links), F.col("content") == F.col("node"), "left").select(
-        "band", "content", "centre", F.coalesce("component", "content").alias("class"))
-    split = labelled.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high")).filter("low < high").select("band")
-    labelled.join(split, "band").write.parquet(f"{folder}/split")
-    left, right = (spark.read.parquet(f"{folder}/split").select("band", "centre", F.col("content").alias(n), F.col("class").alias(f"class_{n}")) for n in "ab")
-    untried = left.join(right.drop("centre"), "band").filter("class_a < class_b and a != centre and b != centre").select("a", "b").distinct()
-    _links(untried, signatures).write.parquet(f"{folder}/links/step=2")
-    classes = components(spark.read.parquet(f"{folder}/links/step=1", f"{folder}/links/step=2"))
+        "band", "content", F.coalesce("component", "content").alias("class"))
+    split = labelled.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high"), F.count("*").alias("n")).filter("low < high")
+    labelled.join(split.select("band", "n"), "band").write.parquet(f"{folder}/split")
+    _links_between_classes(spark.read.parquet(f"{folder}/split"), signatures).write.parquet(f"{folder}/links/step=2")
+    links = spark.read.parquet(f"{folder}/links/step=1", f"{folder}/links/step=2")
+    classes = components(links)
 
     named = signatures.select("doc_id", "content").join(classes, F.col("content") == F.col("node"), "left").select(
         "doc_id", F.coalesce("component", "content").alias("class"))
