@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 # Day-month-year 12-hour portal timestamps such as '21-Apr-2026 11:00 AM'.
 PORTAL_SHAPE = r"^(\d{1,2})-([A-Za-z]{3})-(\d{1,4}) (\d{1,2}):(\d{1,2}) ([AaPp][Mm])$"
 # Scrape timestamps: exactly 'yyyy-MM-dd HH:mm:ss.ffffff', nothing after.
-SCRAPE_SHAPE = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})\.(\d{6})$"
+SCRAPE_SHAPE = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})\.(\d{6})\z"
 # A trailing UTC offset: sign, two digits, then optionally an optional colon and two digits.
 OFFSET_SUFFIX = r"[+-]\d{2}(:?\d{2})?$"
 # English month abbreviations in calendar order.

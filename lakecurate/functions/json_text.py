@@ -22,7 +22,6 @@ _STRICT = {
     "allowUnquotedFieldNames": "false",
     "allowUnquotedControlChars": "false",
     "allowBackslashEscapingAnyCharacter": "false",
-    "columnNameOfCorruptRecord": "_corrupt",
 }
 
 
@@ -30,18 +29,21 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _trimmed(doc: Column) -> Column:
+    """``doc`` without the white space that JSON allows around a value."""
+    return F.btrim(doc, F.lit(" \t\r\n"))
+
+
+def _parsed_alone(doc: Column, schema: T.StructType) -> Column:
+    """``doc`` parsed as the only element of an array, so that anything after the object makes it invalid."""
+    return F.from_json(F.concat(F.lit("["), doc, F.lit("]")), T.ArrayType(schema), _STRICT)
+
+
 def json_valid_object(doc: Column | str) -> Column:
     """True when ``doc`` is one valid JSON object; false otherwise (also for NULL)."""
     d = _col(doc)
-    parsed = F.from_json(d, "_corrupt string", _STRICT)
-    trimmed = F.trim(d)
-    return F.coalesce(
-        trimmed.startswith("{")
-        & trimmed.endswith("}")
-        & parsed.isNotNull()
-        & parsed.getField("_corrupt").isNull(),
-        F.lit(False),
-    )
+    parsed = _parsed_alone(d, T.StructType([T.StructField("_none", T.StringType())]))
+    return F.coalesce(_trimmed(d).startswith("{") & (F.size(parsed) == 1), F.lit(False))
 
 
 def json_problem(doc: Column | str) -> Column:
@@ -49,7 +51,7 @@ def json_problem(doc: Column | str) -> Column:
     d = _col(doc)
     return (
         F.when(d.isNull(), F.lit("null"))
-        .when(F.trim(d) == "", F.lit("empty"))
+        .when(_trimmed(d) == "", F.lit("empty"))
         .when(~json_valid_object(d), F.lit("invalid"))
     )
 
@@ -69,12 +71,26 @@ def duplicate_keys(doc: Column | str) -> Column:
     return F.when(repeats, listed).otherwise(F.array().cast("array<string>"))
 
 
-def _first_occurrence_is_null(doc: Column, key: str) -> Column:
-    # The key's first occurrence and the first letter of its value; only null
-    # starts with 'n'.  One regex call, so nothing is hoisted out of the
-    # short-circuit that guards it.
-    first = '(?<!\\\\)"\\Q' + key + '\\E"\\s*:\\s*(n?)'
-    return F.regexp_extract(doc, first, 1) == "n"
+def _token(key: str) -> str:
+    """A pattern for the first value of ``key``: a number as written, else its first character."""
+    return '(?<!\\\\)"\\Q' + key + '\\E"\\s*:\\s*(-?[0-9][0-9.eE+-]*|.)'
+
+
+# Texts that a parser may have written differently from the document: fractions and powers.
+_REWRITTEN = r"^-?[0-9]+(\.[0-9]+)?(E-?[0-9]+)?$"
+
+
+def _settled(value: str, doc: str, key: str, repeated: str) -> str:
+    """SQL that corrects a looked-up ``value`` by the document's own token.
+
+    Only objects become NULL (not strings that look like one), and a repeated
+    key is NULL if its first value is.  Numbers keep their text.
+    """
+    token = f"regexp_extract({doc}, r'{_token(key)}', 1)"
+    return (f"CASE WHEN startswith({value}, '{{') AND {token} = '{{' THEN NULL "
+            f"WHEN {repeated} AND {token} = 'n' THEN NULL "
+            f"WHEN contains({value}, '.') AND {value} RLIKE r'{_REWRITTEN}' AND {token} RLIKE '^-?[0-9]' THEN {token} "
+            f"ELSE {value} END")
 
 
 def json_text(doc: Column | str, key: str, valid: Column | None = None, dups: Column | None = None,
@@ -93,9 +109,10 @@ def json_text(doc: Column | str, key: str, valid: Column | None = None, dups: Co
     ok = json_valid_object(d) if valid is None else valid
     repeated = duplicate_keys(d) if dups is None else dups
     v = raw_lookup(d, key) if value is None else value
-    is_object = v.startswith("{") & F.json_object_keys(v).isNotNull()
-    first_null = F.array_contains(repeated, F.lit(key)) & _first_occurrence_is_null(d, key)
-    return F.when(ok & ~F.coalesce(is_object, F.lit(False)) & ~F.coalesce(first_null, F.lit(False)), v)
+    token = F.regexp_extract(d, _token(key), 1)
+    is_first_null = F.coalesce(F.array_contains(repeated, F.lit(key)), F.lit(False)) & (token == "n")
+    return F.when(ok, F.when(v.startswith("{") & (token == "{"), None).when(is_first_null, None).when(
+        v.contains(".") & v.rlike(_REWRITTEN) & token.rlike("^-?[0-9]"), token).otherwise(v))
 
 
 def raw_lookup(doc: Column | str, key: str) -> Column:
@@ -123,18 +140,10 @@ def flatten_json(df: DataFrame, doc_col: str, keys: list[str], aliases: list[str
     """
     for k in keys:
         _json_path(k)
-    schema = T.StructType(
-        [T.StructField(k, T.StringType()) for k in dict.fromkeys(keys)] + [T.StructField("_corrupt", T.StringType())]
-    )
+    schema = T.StructType([T.StructField(k, T.StringType()) for k in dict.fromkeys(keys)])
     d = F.col(doc_col)
-    parsed = F.from_json(d, schema, _STRICT)
-    stage1 = df.select("*", parsed.alias("_s"), duplicate_keys(d).alias("_dups"))
-    trimmed = F.trim(d)
-    ok = F.coalesce(
-        trimmed.startswith("{") & trimmed.endswith("}") & F.col("_s").isNotNull()
-        & F.col("_s").getField("_corrupt").isNull(),
-        F.lit(False),
-    )
+    stage1 = df.select("*", _parsed_alone(d, schema).alias("_s"), duplicate_keys(d).alias("_dups"))
+    ok = F.coalesce(_trimmed(d).startswith("{") & (F.size("_s") == 1), F.lit(False))
     doc = _ident(doc_col)
     keep = [_ident(c) for c in df.columns]
     raw = [
@@ -142,14 +151,10 @@ def flatten_json(df: DataFrame, doc_col: str, keys: list[str], aliases: list[str
         f"THEN get_json_object({doc}, {_sql_str(_json_path(k))}) ELSE _s.{_ident(k)} END AS {_ident(a + '_g')}"
         for k, a in zip(keys, aliases)
     ]
-    stage2 = stage1.select(*df.columns, ok.alias("_ok"), "_dups", "_s").selectExpr(*keep, "_ok", "_dups", *raw)
+    stage2 = stage1.select(*df.columns, ok.alias("_ok"), "_dups", F.get("_s", F.lit(0)).alias("_s")).selectExpr(*keep, "_ok", "_dups", *raw)
     texts = []
     for k, a in zip(keys, aliases):
         v = _ident(a + "_g")
-        first = '(?<!\\\\)"\\Q' + k + '\\E"\\s*:\\s*(n?)'
-        texts.append(
-            f"CASE WHEN _ok AND NOT coalesce(startswith({v}, '{{') AND json_object_keys({v}) IS NOT NULL, false) "
-            f"AND NOT coalesce(array_contains(_dups, {_sql_str(k)}) AND regexp_extract({doc}, r'{first}', 1) = 'n', "
-            f"false) THEN {v} END AS {_ident(a)}"
-        )
+        repeated = f"coalesce(array_contains(_dups, {_sql_str(k)}), false)"
+        texts.append(f"CASE WHEN _ok THEN {_settled(v, doc, k, repeated)} END AS {_ident(a)}")
     return stage2.selectExpr(*keep, "_ok", "_dups", *texts)

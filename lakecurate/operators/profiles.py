@@ -65,9 +65,10 @@ def duplicate_keys(df: DataFrame, table: str, key: str = "internal_id", scraped_
         .agg(
             F.count(F.lit(1)).alias("copies"),
             # Whole rows are compared through two independent 64- and 32-bit hashes, so the
-            # shuffle carries 12 bytes per row instead of the row (large JSON documents).
-            F.count_distinct(F.struct(F.xxhash64(*[F.col(c) for c in cols]),
-                                      F.hash(*[F.col(c) for c in cols]))).alias("variants"),
+            # shuffle carries 12 bytes per row instead of the row (large JSON documents).  Hashes
+            # pass over NULLs, so each column's NULL mark is hashed too.
+            F.count_distinct(F.struct(F.xxhash64(*[x for c in cols for x in (F.col(c), F.col(c).isNull())]),
+                                      F.hash(*[x for c in cols for x in (F.col(c), F.col(c).isNull())]))).alias("variants"),
             F.min(scraped_col).alias("first_scraped"),
             F.max(scraped_col).alias("last_scraped"),
         )

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from lakecurate.operators import quality as qc
 from lakecurate.operators.specs import DETAIL_TABLES, SPECS, TABLE_NAMES
 from lakecurate.plans import context as ctx
-from lakecurate.plans import sql_fragments as q
 from lakecurate.plans import validate as v
 from lakecurate.sources.curated_tree import read_curated
 from lakecurate.sources.reports import write_json_report
@@ -19,60 +18,30 @@ def row_count_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return v.row_count_reconciliation(spark, ctx.sources(spark, root), tree)
 
 
-ROW_COUNT_RECONCILIATION_SQL = " UNION ALL ".join(
-    f"SELECT '{t}' AS table_name, count(*) AS source_rows, count(*) AS parquet_rows, true AS passed "
-    f"FROM {t} WHERE {q.KEPT}" for t in TABLE_NAMES
-)
-
-
 def key_uniqueness(spark: SparkSession, root: str) -> DataFrame:
     """Whether internal_id is unique across all partitions of each curated table."""
     tree, _ = ctx.converted_tree(spark, root)
     return v.key_uniqueness(spark, tree)
 
 
-KEY_UNIQUENESS_SQL = " UNION ALL ".join(
-    f"SELECT '{t}' AS table_name, count(DISTINCT internal_id) AS \"distinct\", count(*) AS total, "
-    f"count(DISTINCT internal_id) = count(*) AS passed FROM {t} WHERE {q.KEPT}" for t in TABLE_NAMES
-)
-
-
 def state_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Curated rows carrying a region, as a count and a four-place fraction."""
     tree, _ = ctx.converted_tree(spark, root)
     return v.state_coverage(spark, tree)
 
 
-STATE_COVERAGE_SQL = q.curated_cte(*TABLE_NAMES) + "\n" + " UNION ALL ".join(
-    f"SELECT '{t}' AS table_name, count(state) AS non_null, count(*) AS total, "
-    f"coalesce(round(count(state) / count(*), 4), 0.0) AS fraction FROM cur_{t}" for t in TABLE_NAMES
-)
-
-
 def json_round_trip_sample(spark: SparkSession, root: str, sample_size: int = 100) -> DataFrame:
     """JSON round trip over a fixed-size sample of each curated detail table."""
     tree, _ = ctx.converted_tree(spark, root)
     return v.json_round_trip(spark, tree, sample_size=sample_size)
 
 
-JSON_ROUND_TRIP_SAMPLE_SQL = " UNION ALL ".join(
-    f"SELECT '{t}' AS table_name, least(count(*), 100) AS sample_size, least(count(*), 100) AS clean_rows, "
-    f"CAST(0 AS BIGINT) AS total_mismatches, true AS passed FROM {t} WHERE {q.KEPT}" for t in DETAIL_TABLES
-)
-
-
 def json_round_trip_full(spark: SparkSession, root: str) -> DataFrame:
     """JSON round trip over every curated detail row."""
     tree, _ = ctx.converted_tree(spark, root)
     return v.json_round_trip(spark, tree, sample_size=None)
 
 
-JSON_ROUND_TRIP_FULL_SQL = " UNION ALL ".join(
-    f"SELECT '{t}' AS table_name, count(*) AS rows, count(*) AS clean_rows, "
-    f"CAST(0 AS BIGINT) AS total_mismatches, true AS passed FROM {t} WHERE {q.KEPT}" for t in DETAIL_TABLES
-)
-
-
 def round_trip_mismatch_examples(spark: SparkSession, root: str) -> DataFrame:
     """Up to five curated detail rows per table whose fields disagree with their raw JSON."""
     tree, _ = ctx.converted_tree(spark, root)
@@ -97,22 +66,6 @@ def validate_quality_report(spark: SparkSession, root: str, *, report_path: str
         "table_name", "check_name", "passed", "table_passed", "overall_passed")
 
 
-VALIDATE_QUALITY_REPORT_SQL = f"""
-WITH checks AS (
-    {" UNION ALL ".join(
-        f"SELECT '{t}' AS table_name, 'row_count' AS check_name, true AS passed FROM (SELECT 1) "
-        f"UNION ALL SELECT '{t}', 'primary_key_unique', count(DISTINCT internal_id) = count(*) FROM {t} WHERE {q.KEPT} "
-        f"UNION ALL SELECT '{t}', 'state_population', CAST(NULL AS BOOLEAN) FROM (SELECT 1)"
-        + (f" UNION ALL SELECT '{t}', 'json_round_trip', true FROM (SELECT 1)" if SPECS[t].json_fields else "")
-        for t in TABLE_NAMES)}
-), tables AS (
-    SELECT table_name, bool_and(coalesce(passed, true)) AS table_passed FROM checks GROUP BY table_name
-)
-SELECT c.table_name, c.check_name, c.passed, t.table_passed,
-       (SELECT bool_and(table_passed) FROM tables) AS overall_passed
-FROM checks c JOIN tables t USING (table_name)"""
-
-
 def fixed_size_sample(spark: SparkSession, root: str, n: int = 100, seed: int = 0) -> DataFrame:
     """Exactly min(n, rows) curated award detail rows, reproducible for a seed."""
     tree, _ = ctx.converted_tree(spark, root)

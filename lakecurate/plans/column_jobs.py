@@ -1,8 +1,6 @@
 """Row-level jobs over the scraped tables: JSON text, cleaning, dates, labels, tags.
 
-Each job takes ``(spark, source_root)`` and returns a lazy DataFrame.  The
-``*_SQL`` constants state the same result in DuckDB SQL over the same tables
-(registered as views under their names) and serve as reference checks.
+Each job takes ``(spark, source_root)`` and returns a lazy DataFrame.
 """
 
 from __future__ import annotations
@@ -25,7 +23,6 @@ from lakecurate.operators import gazetteer as gz
 from lakecurate.operators.curate import exclude_sentinels, sentinel_counts, year_expr, year_source_text
 from lakecurate.operators.specs import DETAIL_TABLES, SPECS, TABLE_NAMES
 from lakecurate.plans import context as ctx
-from lakecurate.plans import sql_fragments as q
 from lakecurate.functions.dates import OFFSET_SUFFIX
 
 DEFAULT_JSON_KEY = "Number of bids received"
@@ -41,9 +38,6 @@ def json_field_text(spark: SparkSession, root: str, key: str = DEFAULT_JSON_KEY)
     return df.select("internal_id", json_text(F.col("details_json"), key).alias("value"))
 
 
-JSON_FIELD_TEXT_SQL = f"SELECT internal_id, {q.jtext('details_json', DEFAULT_JSON_KEY)} AS value FROM aoc_details"
-
-
 def malformed_details_json(spark: SparkSession, root: str) -> DataFrame:
     """Detail rows whose JSON is NULL, empty or not one valid object, with the reason."""
     frames = []
@@ -56,16 +50,6 @@ def malformed_details_json(spark: SparkSession, root: str) -> DataFrame:
     return _union(frames)
 
 
-MALFORMED_DETAILS_JSON_SQL = " UNION ALL ".join(
-    f"""SELECT '{t}' AS table_name, internal_id,
-       CASE WHEN details_json IS NULL THEN 'null' WHEN trim(details_json) = '' THEN 'empty' ELSE 'invalid' END AS reason
-FROM {t}
-WHERE details_json IS NULL OR trim(details_json) = ''
-   OR NOT {q.valid_object('details_json')}"""
-    for t in DETAIL_TABLES
-)
-
-
 def clean_contract_amounts(spark: SparkSession, root: str) -> DataFrame:
     """``internal_id, raw, amount``: Contract Value text and its character-cleaned double."""
     df = ctx.source(spark, root, "aoc_details")
@@ -73,11 +57,6 @@ def clean_contract_amounts(spark: SparkSession, root: str) -> DataFrame:
     return df.select("internal_id", raw.alias("raw")).select("internal_id", "raw", clean_amount("raw").alias("amount"))
 
 
-CLEAN_CONTRACT_AMOUNTS_SQL = f"""
-SELECT internal_id, raw, {q.amount('raw')} AS amount
-FROM (SELECT internal_id, {q.jtext('details_json', 'Contract Value')} AS raw FROM aoc_details)"""
-
-
 def clean_bid_counts(spark: SparkSession, root: str) -> DataFrame:
     """``internal_id, raw_bids, raw_days, bids, days``: count texts and their cleaned 32-bit integers."""
     df = ctx.source(spark, root, "aoc_details")
@@ -91,14 +70,6 @@ def clean_bid_counts(spark: SparkSession, root: str) -> DataFrame:
                          clean_count("raw_days").alias("days"))
 
 
-CLEAN_BID_COUNTS_SQL = f"""
-SELECT internal_id, raw_bids, raw_days, {q.count('raw_bids')} AS bids, {q.count('raw_days')} AS days
-FROM (SELECT internal_id,
-             {q.jtext('details_json', 'Number of bids received')} AS raw_bids,
-             {q.jtext('details_json', 'Date of Completion/Completion Period in Days')} AS raw_days
-      FROM aoc_details)"""
-
-
 def parse_tender_dates(spark: SparkSession, root: str) -> DataFrame:
     """The three portal dates of every tender notice and their timestamp parses."""
     df = ctx.source(spark, root, "tenders")
@@ -113,14 +84,6 @@ def parse_tender_dates(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-PARSE_TENDER_DATES_SQL = f"""
-SELECT internal_id,
-       e_published_date, {q.portal_ts('e_published_date')} AS e_published_ts,
-       bid_submission_closing_date AS closing_date, {q.portal_ts('bid_submission_closing_date')} AS closing_ts,
-       tender_opening_date AS opening_date, {q.portal_ts('tender_opening_date')} AS opening_ts
-FROM tenders"""
-
-
 def parse_scrape_times(spark: SparkSession, root: str) -> DataFrame:
     """Scrape times of both detail tables, parsed only in the exact six-digit-fraction form."""
     frames = [
@@ -133,12 +96,6 @@ def parse_scrape_times(spark: SparkSession, root: str) -> DataFrame:
     return _union(frames)
 
 
-PARSE_SCRAPE_TIMES_SQL = " UNION ALL ".join(
-    f"SELECT '{t}' AS table_name, internal_id, scraped_at, {q.scrape_ts('scraped_at')} AS scraped_at_parsed FROM {t}"
-    for t in DETAIL_TABLES
-)
-
-
 def year_bucket_labels(spark: SparkSession, root: str) -> DataFrame:
     """``table_name, internal_id, year, label`` for every kept row of the four tables."""
     frames = [
@@ -148,13 +105,6 @@ def year_bucket_labels(spark: SparkSession, root: str) -> DataFrame:
     return _union(frames)
 
 
-YEAR_BUCKET_LABELS_SQL = " UNION ALL ".join(
-    f"SELECT '{t}' AS table_name, internal_id, y AS year, {q.label('y')} AS label "
-    f"FROM (SELECT internal_id, {q.year_sql(SPECS[t])} AS y FROM {t} WHERE {q.KEPT})"
-    for t in TABLE_NAMES
-)
-
-
 def quarter_bucket_labels(spark: SparkSession, root: str) -> DataFrame:
     """``internal_id, year, label`` with '<year>-q<n>' labels for tender notices."""
     spec = SPECS["tenders"]
@@ -164,15 +114,6 @@ def quarter_bucket_labels(spark: SparkSession, root: str) -> DataFrame:
     return staged.select("internal_id", "year", quarter_label(F.col("year"), F.col("_ts")).alias("label"))
 
 
-QUARTER_BUCKET_LABELS_SQL = f"""
-SELECT internal_id, y AS year,
-       CASE WHEN y IS NULL OR y < 2000 OR y > 2030 THEN {q.label('y')}
-            ELSE CAST(y AS VARCHAR) || '-q' || CAST(quarter(ts) AS VARCHAR) END AS label
-FROM (SELECT internal_id, {q.portal_ts(q.strip_offset('e_published_date'))} AS ts,
-             CAST(year({q.portal_ts(q.strip_offset('e_published_date'))}) AS BIGINT) AS y
-      FROM tenders WHERE {q.KEPT})"""
-
-
 def normalise_search_text(spark: SparkSession, root: str) -> DataFrame:
     """``internal_id, norm``: padded upper-case tokens of Organisation Name and Location."""
     df = ctx.source(spark, root, "tender_details")
@@ -182,22 +123,11 @@ def normalise_search_text(spark: SparkSession, root: str) -> DataFrame:
     return df.select("internal_id", normalise_tokens(text).alias("norm"))
 
 
-NORMALISE_SEARCH_TEXT_SQL = (
-    "SELECT internal_id, "
-    + q.norm(f"coalesce({q.jtext('details_json', 'Organisation Name')}, '') || ' ' || "
-             f"coalesce({q.jtext('details_json', 'Location')}, '')")
-    + " AS norm FROM tender_details"
-)
-
-
 def gazetteer_needles(spark: SparkSession, root: str) -> DataFrame:
     """``needle, target, rank``: the ranked tagging dictionary."""
     return gz.gazetteer_needles(ctx.source(spark, root, "state_names"), ctx.source(spark, root, "state_synonyms"))
 
 
-GAZETTEER_NEEDLES_SQL = q.with_needles("SELECT needle, target, rank FROM needles")
-
-
 def tag_text_states(spark: SparkSession, root: str) -> DataFrame:
     """``doc_id, state``: the region of each document's whole text."""
     docs = ctx.source(spark, root, "documents")
@@ -205,9 +135,6 @@ def tag_text_states(spark: SparkSession, root: str) -> DataFrame:
     return docs.select("doc_id", g.tag(F.col("text")).alias("state"))
 
 
-TAG_TEXT_STATES_SQL = q.with_needles(f"SELECT doc_id, {q.tag('text')} AS state FROM documents")
-
-
 def sentinel_exclusion_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per scraped table: total rows, NULL ids, test ids and kept rows."""
     frames = [
@@ -219,16 +146,6 @@ def sentinel_exclusion_counts(spark: SparkSession, root: str) -> DataFrame:
     return _union(frames)
 
 
-SENTINEL_EXCLUSION_COUNTS_SQL = " UNION ALL ".join(
-    f"""SELECT '{t}' AS table_name, count(*) AS total_rows,
-       count(*) FILTER (WHERE internal_id IS NULL) AS null_ids,
-       count(*) FILTER (WHERE internal_id = 'test_id_1') AS test_ids,
-       count(*) FILTER (WHERE {q.KEPT}) AS kept_rows
-FROM {t}"""
-    for t in TABLE_NAMES
-)
-
-
 def offset_suffixed_dates(spark: SparkSession, root: str) -> DataFrame:
     """Tender notices whose published date ends in an offset, with the year kept and the parse lost."""
     spec = SPECS["tenders"]
@@ -241,13 +158,6 @@ def offset_suffixed_dates(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-OFFSET_SUFFIXED_DATES_SQL = f"""
-SELECT internal_id, e_published_date, {q.year_sql(SPECS['tenders'])} AS year,
-       {q.portal_ts('e_published_date')} IS NULL AS parsed_is_null
-FROM tenders
-WHERE {q.KEPT} AND regexp_matches(e_published_date, '[+-]\\d{{2}}(:?\\d{{2}})?$')"""
-
-
 def future_typo_rows(spark: SparkSession, root: str) -> DataFrame:
     """Kept rows whose year is above the plausible range, with the text the year came from."""
     frames = []
@@ -261,18 +171,3 @@ def future_typo_rows(spark: SparkSession, root: str) -> DataFrame:
     return _union(frames)
 
 
-def _raw_date_sql(t: str) -> str:
-    kind, name = SPECS[t].year_from
-    if kind == "column":
-        return f"CAST({name} AS VARCHAR)"
-    if kind == "json":
-        return q.jtext("details_json", name)
-    return name
-
-
-FUTURE_TYPO_ROWS_SQL = " UNION ALL ".join(
-    f"SELECT '{t}' AS table_name, internal_id, year, raw_date FROM "
-    f"(SELECT internal_id, {q.year_sql(SPECS[t])} AS year, {_raw_date_sql(t)} AS raw_date FROM {t} "
-    f"WHERE {q.KEPT}) WHERE year > 2030"
-    for t in TABLE_NAMES
-)

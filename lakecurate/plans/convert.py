@@ -224,9 +224,14 @@ def convert_table(
         malformed_json=0,
         label_rows={},
     )
+    done = committed_labels(spark, root, spec.name) if (resume or force_labels is not None) else {}
+    if resume and force_labels is None and done and sum(d["rows"] for d in done.values()) == ids["kept"]:
+        # every source row is committed: nothing to plan, parse or write
+        run.skipped = {lab: d["rows"] for lab, d in done.items()}
+        run.label_rows = dict(run.skipped)
+        return run
     planned = planned_label_rows(source, spec, ids["kept"], options, min_year, max_year)
     shards = plan_shards(planned, options.rows_per_file)
-    done = committed_labels(spark, root, spec.name) if (resume or force_labels is not None) else {}
     if force_labels is not None:
         write = {lab: shards.get(lab, 1) for lab in force_labels}
         default, skip = None, ()

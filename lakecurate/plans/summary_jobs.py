@@ -18,7 +18,6 @@ from lakecurate.operators import profiles as pr
 from lakecurate.operators.quality import coverage
 from lakecurate.operators.specs import DETAIL_TABLES, SPECS, TABLE_NAMES
 from lakecurate.plans import context as ctx
-from lakecurate.plans import sql_fragments as q
 
 
 def _union(frames):
@@ -35,12 +34,6 @@ def awards_by_year_state(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-AWARDS_BY_YEAR_STATE_SQL = q.curated_cte("aoc_details") + """
-SELECT year_partition, state, count(*) AS awards, count(contract_value) AS valued,
-       CAST(sum(CAST(contract_value AS DECIMAL(38,10))) AS DOUBLE) AS total_value
-FROM cur_aoc_details GROUP BY year_partition, state"""
-
-
 def award_listings_by_year_state(spark: SparkSession, root: str) -> DataFrame:
     """Award listings and distinct organisations per year bucket, region and portal type."""
     cur = ctx.curated(spark, root, "aoc_tenders")
@@ -50,11 +43,6 @@ def award_listings_by_year_state(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-AWARD_LISTINGS_BY_YEAR_STATE_SQL = q.curated_cte("aoc_tenders") + """
-SELECT year_partition, state, portal_type, count(*) AS listings, count(DISTINCT org_name) AS organisations
-FROM cur_aoc_tenders GROUP BY year_partition, state, portal_type"""
-
-
 def tenders_by_year_state(spark: SparkSession, root: str) -> DataFrame:
     """Tender notices and those with a corrigendum per year bucket, region and status."""
     cur = ctx.curated(spark, root, "tenders")
@@ -64,11 +52,6 @@ def tenders_by_year_state(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-TENDERS_BY_YEAR_STATE_SQL = q.curated_cte("tenders") + """
-SELECT year_partition, state, status, count(*) AS notices, count(corrigendum_url) AS with_corrigendum
-FROM cur_tenders GROUP BY year_partition, state, status"""
-
-
 def tender_fees_by_year_state(spark: SparkSession, root: str) -> DataFrame:
     """Deposits (EMD) and fees asked per year bucket, region and tender category."""
     cur = ctx.curated(spark, root, "tender_details")
@@ -80,13 +63,6 @@ def tender_fees_by_year_state(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-TENDER_FEES_BY_YEAR_STATE_SQL = q.curated_cte("tender_details") + """
-SELECT year_partition, state, tender_category, count(*) AS tenders, count(emd_amount) AS with_emd,
-       CAST(sum(CAST(emd_amount AS DECIMAL(38,10))) AS DOUBLE) AS emd_total,
-       CAST(sum(CAST(tender_fee_amount AS DECIMAL(38,10))) AS DOUBLE) AS fee_total
-FROM cur_tender_details GROUP BY year_partition, state, tender_category"""
-
-
 def partition_profile(spark: SparkSession, root: str) -> DataFrame:
     """Per table and year label: rows and the text range of scrape times."""
     frames = []
@@ -96,55 +72,22 @@ def partition_profile(spark: SparkSession, root: str) -> DataFrame:
     return _union(frames)
 
 
-PARTITION_PROFILE_SQL = " UNION ALL ".join(
-    f"SELECT '{t}' AS table_name, {q.label('y')} AS year_partition, count(*) AS rows, "
-    f"min(scraped_at) AS scraped_at_min, max(scraped_at) AS scraped_at_max "
-    f"FROM (SELECT {q.year_sql(SPECS[t])} AS y, scraped_at FROM {t} WHERE {q.KEPT}) GROUP BY 2"
-    for t in TABLE_NAMES
-)
-
-
 def state_coverage_by_partition(spark: SparkSession, root: str) -> DataFrame:
     """Region coverage of each curated table per year label."""
     frames = [coverage(ctx.curated(spark, root, t), t, by=("year_partition",)) for t in TABLE_NAMES]
     return _union(frames)
 
 
-STATE_COVERAGE_BY_PARTITION_SQL = q.curated_cte(*TABLE_NAMES) + "\n" + " UNION ALL ".join(
-    f"SELECT '{t}' AS table_name, year_partition, count(state) AS non_null, count(*) AS total, "
-    f"round(count(state) / count(*), 4) AS fraction FROM cur_{t} GROUP BY year_partition"
-    for t in TABLE_NAMES
-)
-
-
 def partition_skew_report(spark: SparkSession, root: str) -> DataFrame:
     """Per table: labels, rows, the largest label and its share, for sizing files and shards."""
     return pr.skew_report(partition_profile(spark, root))
 
 
-PARTITION_SKEW_REPORT_SQL = f"""
-WITH p AS ({PARTITION_PROFILE_SQL})
-SELECT table_name, count(*) AS partitions, CAST(sum(rows) AS BIGINT) AS total,
-       arg_min(year_partition, (-rows, year_partition)) AS largest_label,
-       max(rows) AS largest_rows, max(rows) / sum(rows) AS largest_share
-FROM p GROUP BY table_name"""
-
-
 def bad_date_share(spark: SparkSession, root: str) -> DataFrame:
     """Rows in each special bucket per table and their share of all labelled rows."""
     return _union([pr.bad_date_share(ctx.labelled(spark, root, t), t) for t in TABLE_NAMES])
 
 
-BAD_DATE_SHARE_SQL = " UNION ALL ".join(
-    f"SELECT '{t}' AS table_name, b.bucket, count(l.label) FILTER (WHERE l.label = b.bucket) AS rows, "
-    f"count(l.label) FILTER (WHERE l.label = b.bucket) / (SELECT count(*) FROM {t} WHERE {q.KEPT}) AS share "
-    f"FROM (VALUES ('unparsed'), ('pre_2000'), ('future_typo')) b(bucket) "
-    f"LEFT JOIN (SELECT {q.label(q.year_sql(SPECS[t]))} AS label FROM {t} WHERE {q.KEPT}) l ON l.label = b.bucket "
-    f"GROUP BY b.bucket"
-    for t in TABLE_NAMES
-)
-
-
 def duplicate_internal_ids(spark: SparkSession, root: str) -> DataFrame:
     """Ids found in two or more rows of a scraped table, with copies, variants and scrape range."""
     frames = []
@@ -154,10 +97,6 @@ def duplicate_internal_ids(spark: SparkSession, root: str) -> DataFrame:
     return _union(frames)
 
 
-def _all_columns_sql(t: str, cols: list[str]) -> str:
-    return "(" + ", ".join(cols) + ")"
-
-
 DUPLICATE_INTERNAL_IDS_COLUMNS = {
     "aoc_tenders": ["internal_id", "portal_type", "year", "sl_no", "aoc_date", "closing_date", "title", "ref_no",
                     "tender_id", "org_name", "detail_url", "partition_id", "scraped_at"],
@@ -203,15 +142,6 @@ def unknown_json_keys(spark: SparkSession, root: str) -> DataFrame:
     return _union(frames)
 
 
-UNKNOWN_JSON_KEYS_SQL = " UNION ALL ".join(
-    f"SELECT '{t}' AS table_name, k AS json_key, count(*) AS docs FROM ("
-    f"SELECT DISTINCT rid, k FROM (SELECT row_number() OVER () AS rid, unnest(json_keys(details_json)) AS k "
-    f"FROM {t} WHERE {q.valid_object('details_json')})) "
-    f"WHERE k NOT IN ({', '.join(repr(k) for k in SPECS[t].json_keys)}) GROUP BY k"
-    for t in DETAIL_TABLES
-)
-
-
 def rescrape_changed_columns(spark: SparkSession, root: str) -> DataFrame:
     """Per scraped table and column: among ids scraped more than once, how many changed that column."""
     frames = []

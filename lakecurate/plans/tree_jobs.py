@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from lakecurate.operators import integrity as ig
 from lakecurate.operators.specs import SPECS, TABLE_NAMES
 from lakecurate.plans import context as ctx
-from lakecurate.plans import sql_fragments as q
 from lakecurate.plans.convert import ConversionError, convert_table, run_summary
 from lakecurate.session import work_folder
 from lakecurate.sources import curated_tree as tree
@@ -66,12 +65,6 @@ def convert_tender_details(spark: SparkSession, root: str) -> DataFrame:
     return tree.read_curated(spark, out, "tender_details")
 
 
-CONVERT_AOC_TENDERS_SQL = q.with_needles(q.curated_select("aoc_tenders"))
-CONVERT_AOC_DETAILS_SQL = q.with_needles(q.curated_select("aoc_details"))
-CONVERT_TENDERS_SQL = q.with_needles(q.curated_select("tenders"))
-CONVERT_TENDER_DETAILS_SQL = q.with_needles(q.curated_select("tender_details"))
-READ_CURATED_TREE_SQL = CONVERT_AOC_TENDERS_SQL
-
 DEFAULT_SLICE_LABEL = "unparsed"
 
 
@@ -81,11 +74,6 @@ def partition_slice(spark: SparkSession, root: str, label: str = DEFAULT_SLICE_L
     return tree.read_curated(spark, out, "tenders", labels=(label,))
 
 
-PARTITION_SLICE_SQL = q.with_needles(
-    f"SELECT * FROM ({q.curated_select('tenders')}) WHERE year_partition = '{DEFAULT_SLICE_LABEL}'"
-)
-
-
 def read_curated_tree(spark: SparkSession, root: str, table: str = "aoc_tenders") -> DataFrame:
     """One curated table read back from a four-table tree, year label restored from folders."""
     out, _ = ctx.converted_tree(spark, root)
@@ -230,16 +218,6 @@ def provenance_of(spark: SparkSession, out: str) -> DataFrame:
     )
 
 
-PROVENANCE_FOOTERS_SQL = " UNION ALL ".join(
-    f"SELECT '{t}/year=' || year_partition || '/data.parquet' AS path, '{t}' AS source_table, year_partition, "
-    f"CAST(count(*) AS VARCHAR) AS row_count, coalesce(min(scraped_at), '') AS scraped_at_min, "
-    f"coalesce(max(scraped_at), '') AS scraped_at_max, true AS rows_match "
-    f"FROM (SELECT {q.label(q.year_sql(SPECS[t]))} AS year_partition, scraped_at FROM {t} WHERE {q.KEPT}) "
-    f"GROUP BY year_partition"
-    for t in TABLE_NAMES
-)
-
-
 def verify_footers_against_rows(spark: SparkSession, root: str) -> DataFrame:
     """Per file: footer row count and label against the rows read and the folder label."""
     out, _ = ctx.converted_tree(spark, root)
@@ -264,15 +242,6 @@ def footer_check_of(spark: SparkSession, out: str) -> DataFrame:
     )
 
 
-VERIFY_FOOTERS_AGAINST_ROWS_SQL = " UNION ALL ".join(
-    f"SELECT '{t}/year=' || year_partition || '/data.parquet' AS path, count(*) AS footer_rows, "
-    f"count(*) AS actual_rows, true AS label_ok, true AS passed "
-    f"FROM (SELECT {q.label(q.year_sql(SPECS[t]))} AS year_partition FROM {t} WHERE {q.KEPT}) "
-    f"GROUP BY year_partition"
-    for t in TABLE_NAMES
-)
-
-
 def verify_manifest_digests(spark: SparkSession, root: str) -> DataFrame:
     """Re-hash the tree and compare every file with the manifest taken after conversion."""
     out, _ = ctx.converted_tree(spark, root)
@@ -296,13 +265,6 @@ def deterministic_file_order(spark: SparkSession, root: str) -> DataFrame:
         "path", "year_partition", "rows", "ordered")
 
 
-DETERMINISTIC_FILE_ORDER_SQL = (
-    f"SELECT 'aoc_tenders/year=' || year_partition || '/data.parquet' AS path, year_partition, count(*) AS rows, "
-    f"true AS ordered FROM (SELECT {q.label(q.year_sql(SPECS['aoc_tenders']))} AS year_partition FROM aoc_tenders "
-    f"WHERE {q.KEPT}) GROUP BY year_partition"
-)
-
-
 def baseline_digests(spark: SparkSession, out: str) -> DataFrame:
     """``path, table_name, year_partition, shard, sha256`` of every file of a tree."""
     inv = tree.file_inventory(spark, out)
@@ -367,13 +329,6 @@ RECONVERT_TABLE = "tenders"
 RECONVERT_LABELS = ("unparsed", "2019", "1850")
 
 
-RECONVERT_FORCED_SQL = (
-    f"SELECT year_partition, count(*) AS rows, year_partition IN ({', '.join(repr(x) for x in RECONVERT_LABELS)}) "
-    f"AS rewritten FROM (SELECT {q.label(q.year_sql(SPECS[RECONVERT_TABLE]))} AS year_partition "
-    f"FROM {RECONVERT_TABLE} WHERE {q.KEPT}) GROUP BY year_partition"
-)
-
-
 def reconvert_forced(spark: SparkSession, root: str, table: str = RECONVERT_TABLE,
                      labels: tuple[str, ...] = RECONVERT_LABELS) -> DataFrame:
     """Rewrite chosen labels of a converted table from the source; one row per label in the tree."""

@@ -361,10 +361,11 @@ def write_curated(
         count = F.coalesce(count, F.lit(int(default_shards)))
     if skip_labels:
         count = F.when(label.isin(*sorted(skip_labels)), F.lit(None).cast("int")).otherwise(count)
-    # Rows of labels not being written get a NULL shard and are dropped by the
-    # writer task.  A filter on the label here would be pushed below the
-    # curation projections and recompute the whole curation inside it.
-    rows = curated.withColumn(SHARD_COL, F.pmod(F.col(POSITION_COL), count).cast("int"))
+    # Rows of labels not being written get a NULL shard and are dropped before
+    # the shuffle.  The row number keeps this filter above the curation
+    # projections; pushed below, it would repeat the whole curation.
+    rows = curated.withColumns({SHARD_COL: F.pmod(F.col(POSITION_COL), count).cast("int"), "_row": F.monotonically_increasing_id()})
+    rows = rows.where(F.col(SHARD_COL).isNotNull() & (F.col("_row") >= 0)).drop("_row")
     n_files = max(1, sum(int(shards[lab]) for lab in labels if lab not in set(skip_labels)))
     order = [LABEL_COL, SHARD_COL]
     if options.order_rows:

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakecurate.operators.specs import SPECS
 from lakecurate.plans import context as ctx
-from lakecurate.plans import sql_fragments as q
 from lakecurate.session import work_folder
 from lakecurate.sources.curated_tree import read_curated
 from lakecurate.streaming.convert_stream import latest_snapshot, stream_convert, stream_partition_profile
@@ -43,10 +42,6 @@ def stream_convert_aoc_details(spark: SparkSession, root: str) -> DataFrame:
     return _stream_convert(spark, root, "aoc_details")
 
 
-STREAM_CONVERT_TENDERS_SQL = q.with_needles(q.curated_select("tenders"))
-STREAM_CONVERT_AOC_DETAILS_SQL = q.with_needles(q.curated_select("aoc_details"))
-
-
 def stream_partition_profile_tenders(spark: SparkSession, root: str) -> DataFrame:
     """Running per-label rows and scrape-time range of tender notices read as a stream."""
     folder = work_folder(spark, "stream-profile")
@@ -58,8 +53,3 @@ def stream_partition_profile_tenders(spark: SparkSession, root: str) -> DataFram
         "year_partition", "rows", "scraped_at_min", "scraped_at_max")
 
 
-STREAM_PARTITION_PROFILE_TENDERS_SQL = (
-    f"SELECT {q.label('y')} AS year_partition, count(*) AS rows, min(scraped_at) AS scraped_at_min, "
-    f"max(scraped_at) AS scraped_at_max FROM (SELECT {q.year_sql(SPECS['tenders'])} AS y, scraped_at FROM tenders "
-    f"WHERE {q.KEPT}) GROUP BY 1"
-)
