@@ -108,14 +108,13 @@ def curate(
     """
     src = exclude_sentinels(df, spec) if exclude else df
     keep_cols = [F.col(k) for k in keep if k not in spec.columns and k != MALFORMED_FLAG]
-    if spec.json_fields:
-        return _curate_details(src, spec, gazetteer, keep_cols, min_year, max_year, keep)
-    return _curate_flat(src, spec, gazetteer, keep_cols, min_year, max_year, keep)
+    curated = (_curate_details if spec.json_fields else _curate_flat)(src, spec, gazetteer, keep_cols, min_year, max_year, keep)
+    return curated if gazetteer.table is None else gazetteer.tagged(curated)
 
 
 def _curate_flat(src, spec, gazetteer, keep_cols, min_year, max_year, keep=()) -> DataFrame:
     kind, name = spec.state_from
-    state_text = search_text(*([name] if kind == "column" else list(name)))
+    state_text = search_text(*[F.col(c) for c in ([name] if kind == "column" else list(name))])
     # Stage 1: the text the year comes from, once; stage 2: everything else.
     # Each stage is its own projection so that an expensive value used several
     # times later (a parsed timestamp, a year) is computed once per row.
@@ -123,7 +122,7 @@ def _curate_flat(src, spec, gazetteer, keep_cols, min_year, max_year, keep=()) -
     exprs = []
     for c in spec.columns:
         if c == "state":
-            exprs.append(gazetteer.tag(state_text).alias("state"))
+            exprs.append(state_text.alias("state") if gazetteer.table is not None else gazetteer.tag(state_text).alias("state"))
         elif c == "year":
             year = F.col("year").cast("long") if kind_of(spec) == "column" else year_of(F.col("_label_ts"))
             exprs.append(year.alias("year"))
@@ -165,7 +164,7 @@ def _curate_details(src, spec, gazetteer, keep_cols, min_year, max_year, keep=()
     exprs = []
     for c in spec.columns:
         if c == "state":
-            exprs.append(gazetteer.tag(state_text).alias("state"))
+            exprs.append(state_text.alias("state") if gazetteer.table is not None else gazetteer.tag(state_text).alias("state"))
         elif c == "year":
             exprs.append(year.alias("year"))
         elif c == "scraped_at_parsed":

@@ -13,10 +13,9 @@ Two strategies produce the same tags:
   character trie, greedy so that the longest needle at each position wins) and
   keeps everything in one projection: no shuffle, no key, no join.  It suits
   gazetteers of up to some thousands of needles.
-* ``tag_by_join`` explodes the token n-grams of each row and joins them with
-  the needles, then keeps the best rank per row.  It suits dictionaries too
-  large for one expression; the needle side is broadcast only below a checked
-  size and shuffled otherwise.
+* ``tag_by_join`` explodes the token n-grams of each text and joins them with
+  the needles, then keeps the best rank per text.  It suits dictionaries too
+  large for one expression.
 """
 
 from __future__ import annotations
@@ -39,38 +38,35 @@ DEFAULT_MAX_PATTERN_NEEDLES = 20_000
 
 def gazetteer_needles(
     names: DataFrame,
-    synonyms: DataFrame,
-    *,
+    *aliases: DataFrame,
     name_col: str = "name",
     name_pos_col: str = "pos",
     alias_col: str = "alias",
     target_col: str = "target",
     alias_pos_col: str = "pos",
 ) -> DataFrame:
-    """Ranked ``(needle, target, rank)`` from region names and aliases.
+    """Ranked ``(needle, target, rank)`` from region names and tables of aliases.
 
-    Candidates are every name (its own target) in position order, then every
-    alias whose target is a known name, in position order.  A repeated
-    ``(needle, target)`` pair keeps its first place; rank is by character
-    length, longest first, and ties keep candidate order.
+    Candidates are every name (its own target) in position order, then table by
+    table every alias whose target is a known name, in position order.  A
+    repeated ``(needle, target)`` pair keeps its first place; rank is by
+    character length, longest first, and ties keep candidate order.
     """
-    canon = names.select(F.col(name_col).alias("target")).where(F.col("target").isNotNull())
-    from_names = names.select(
+    canon = names.select(F.col(name_col).alias("target")).where(F.col("target").isNotNull()).distinct()
+    candidates = names.select(
         F.upper(F.col(name_col)).alias("needle"),
         F.col(name_col).alias("target"),
         F.lit(0).alias("src"),
         F.col(name_pos_col).cast("long").alias("pos"),
     )
-    from_aliases = (
-        synonyms.select(
+    for number, table in enumerate(aliases, 1):
+        candidates = candidates.unionByName(table.select(
             F.upper(F.col(alias_col)).alias("needle"),
             F.col(target_col).alias("target"),
-            F.lit(1).alias("src"),
+            F.lit(number).alias("src"),
             F.col(alias_pos_col).cast("long").alias("pos"),
-        )
-        .join(canon.distinct(), "target", "left_semi")
-    )
-    candidates = from_names.unionByName(from_aliases).where(F.col("needle").isNotNull())
+        ).join(canon, "target", "left_semi"))
+    candidates = candidates.where(F.col("needle").isNotNull())
     first = candidates.groupBy("needle", "target").agg(F.min(F.struct("src", "pos")).alias("first")).withColumn(
         "len", F.length("needle"))
     # Rank = needles in longer length groups + place inside the own length group.
@@ -112,23 +108,22 @@ def _trie_pattern(needles: list[str]) -> str:
 
 @dataclass(frozen=True)
 class Gazetteer:
-    """Needles collected from :func:`gazetteer_needles`, in rank order."""
+    """Needles from :func:`gazetteer_needles`: collected in rank order, or kept as a ``table`` if there are too many."""
 
     entries: tuple[tuple[str, str, int], ...]
+    table: DataFrame | None = None
 
     @classmethod
     def from_needles(cls, needles: DataFrame, max_needles: int = DEFAULT_MAX_PATTERN_NEEDLES) -> "Gazetteer":
-        """Collect a ranked needle frame; refuses one larger than ``max_needles``."""
+        """Collect a ranked needle frame of up to ``max_needles`` rows; a larger one is joined with the texts instead."""
         rows = needles.orderBy("rank").limit(max_needles + 1).collect()
         if len(rows) > max_needles:
-            raise ValueError(
-                f"gazetteer has more than {max_needles} needles; use tag_by_join for large dictionaries"
-            )
+            return cls((), needles)
         return cls(tuple((r["needle"], r["target"], int(r["rank"])) for r in rows))
 
     @classmethod
-    def from_tables(cls, names: DataFrame, synonyms: DataFrame, **kw) -> "Gazetteer":
-        return cls.from_needles(gazetteer_needles(names, synonyms), **kw)
+    def from_tables(cls, names: DataFrame, *aliases: DataFrame, **kw) -> "Gazetteer":
+        return cls.from_needles(gazetteer_needles(names, *aliases), **kw)
 
     def live(self) -> list[tuple[str, str, int]]:
         """Entries that can match normalised text, the best rank per needle text."""
@@ -172,56 +167,33 @@ class Gazetteer:
         """Region of raw text: normalise, then find the best-ranked whole-token needle."""
         return self.tag_normalised(normalise_tokens(text))
 
+    def tagged(self, df: DataFrame, column: str = "state") -> DataFrame:
+        """``df`` with the text in ``column`` replaced by its region, whatever the size of the gazetteer."""
+        if self.table is None:
+            return df.withColumn(column, self.tag(F.col(column)))
+        found = tag_by_join(df.withColumnRenamed(column, "_tagged_text"), "_tagged_text", self.table, out_col=column)
+        return found.select(df.columns)
 
-def tag_by_join(
-    df: DataFrame,
-    text_col: str,
-    needles: DataFrame,
-    key_col: str,
-    *,
-    out_col: str = "state",
-    broadcast_max_needles: int = 1_000_000,
-) -> DataFrame:
-    """Tag ``df`` by joining its token n-grams with ``needles``; ``key_col`` must be unique.
 
-    Each row's normalised text is split into tokens; every n-gram of up to the
-    longest needle's token count is looked up.  The best rank per key is joined
-    back, so untagged rows keep a NULL state.  Texts that normalise to an
-    all-blank string (empty input) are matched against the empty needle.
+def tag_by_join(df: DataFrame, text_col: str, needles: DataFrame, *, out_col: str = "state", needle_col: str = "_needle") -> DataFrame:
+    """Add each text's region and the needle that gave it, by joining its token n-grams with ``needles``.
+
+    Every n-gram of up to the longest needle's token count is looked up, and
+    the best rank of each text is joined back by the text's digest, so rows
+    need no key and repeated texts are no matter.  Texts without a needle, and
+    NULL ones, have NULL in both columns.  The empty needle occurs where the
+    normalised text has two blanks in a row.
     """
-    live = needles.where(F.col("needle").rlike(r"^([A-Z0-9]+( [A-Z0-9]+)*)?$"))
-    best_live = live.groupBy("needle").agg(F.min(F.struct("rank", "target")).alias("b")).select(
-        "needle", F.col("b.rank").alias("rank"), F.col("b.target").alias("target")
-    )
-    max_tokens_row = best_live.agg(F.max(F.size(F.split(F.col("needle"), " "))).alias("m")).collect()[0]
-    max_tokens = int(max_tokens_row["m"] or 1)
-    n_needles = best_live.count()
+    live = needles.where(F.col("needle").rlike(_LIVE_NEEDLE.pattern))
+    best_live = live.groupBy("needle").agg(F.min(F.struct("rank", "target")).alias("b")).select("needle", "b.rank", "b.target")
+    max_tokens = int(best_live.agg(F.max(F.size(F.split("needle", " ")))).first()[0] or 1)
     norm = normalise_tokens(F.col(text_col))
-    tokens = df.select(
-        F.col(key_col).alias("_k"),
-        F.filter(F.split(F.trim(norm), " "), lambda t: t != "").alias("_tok"),
-        (norm.contains("  ")).alias("_blank"),
-    )
-    grams = tokens.select(
-        "_k",
-        F.explode(
-            F.flatten(
-                F.transform(
-                    F.sequence(F.lit(1), F.lit(max_tokens)),
-                    lambda n: F.transform(
-                        F.when(
-                            F.size("_tok") >= n, F.sequence(F.lit(1), F.size("_tok") - n + 1)
-                        ).otherwise(F.array().cast("array<int>")),
-                        lambda i: F.array_join(F.slice("_tok", i, n), " "),
-                    ),
-                )
-            )
-        ).alias("needle"),
-    )
+    tokens = df.where(F.col(text_col).isNotNull()).select(
+        F.md5(text_col).alias("_k"), F.filter(F.split(norm, " "), lambda t: t != "").alias("_tok"), norm.contains("  ").alias("_blank"))
+    runs = F.transform(F.col("_tok"), lambda _, i: F.transform(
+        F.sequence(F.lit(1), F.least(F.lit(max_tokens), F.size("_tok") - i)), lambda n: F.array_join(F.slice("_tok", i + 1, n), " ")))
+    grams = tokens.select("_k", F.explode(F.array_distinct(F.flatten(runs))).alias("needle"))
     blanks = tokens.where("_blank").select("_k", F.lit("").alias("needle"))
-    side = F.broadcast(best_live) if n_needles <= broadcast_max_needles else best_live
-    hits = grams.unionByName(blanks).join(side, "needle")
-    best = hits.groupBy("_k").agg(F.min(F.struct("rank", "target")).alias("_b")).select(
-        F.col("_k"), F.col("_b.target").alias(out_col)
-    )
-    return df.join(best, df[key_col] == best["_k"], "left").drop("_k")
+    best = grams.unionByName(blanks).join(best_live, "needle").groupBy("_k").agg(F.min(F.struct("rank", "target", "needle")).alias("_b"))
+    found = best.select(F.col("_k").alias("_digest"), F.col("_b.target").alias(out_col), F.col("_b.needle").alias(needle_col))
+    return df.join(found, F.md5(F.col(text_col)) == F.col("_digest"), "left").drop("_digest")

@@ -40,7 +40,8 @@ def convert(spark: SparkSession, args) -> int:
     tree_jobs.checked_sources(spark, args.source, force=args.force, skip=args.skip_checksums)
     options = WriteOptions(level=args.level, rows_per_file=args.rows_per_file or None, order_rows=args.ordered)
     runs = ctx.convert_into(spark, args.source, args.tree, options=options, tables=_tables(args.tables),
-                            run_timestamp=args.run_timestamp or utc_seconds(), resume=not args.no_resume)
+                            run_timestamp=args.run_timestamp or utc_seconds(), resume=not args.no_resume,
+                            raise_on_failure=False)
     write_json_report(args.report or f"{args.tree.rstrip('/')}/_reports/run_summary.json",
                       ctx.run_summary_document(runs))
     return 0 if all(r.passed for r in runs) else 1

@@ -17,13 +17,14 @@ from lakecurate.functions.dates import (
     quarter_label,
     strip_offset,
 )
-from lakecurate.functions.json_text import json_problem, json_text, json_valid_object
+from lakecurate.functions.json_text import flatten_json, json_problem, json_text
 from lakecurate.functions.text import normalise_tokens, search_text
 from lakecurate.operators import gazetteer as gz
-from lakecurate.operators.curate import exclude_sentinels, sentinel_counts, year_expr, year_source_text
+from lakecurate.operators.curate import exclude_sentinels, sentinel_counts, year_expr
 from lakecurate.operators.specs import DETAIL_TABLES, SPECS, TABLE_NAMES
 from lakecurate.plans import context as ctx
 from lakecurate.functions.dates import OFFSET_SUFFIX
+from lakecurate.session import stored
 
 DEFAULT_JSON_KEY = "Number of bids received"
 
@@ -60,12 +61,8 @@ def clean_contract_amounts(spark: SparkSession, root: str) -> DataFrame:
 def clean_bid_counts(spark: SparkSession, root: str) -> DataFrame:
     """``internal_id, raw_bids, raw_days, bids, days``: count texts and their cleaned 32-bit integers."""
     df = ctx.source(spark, root, "aoc_details")
-    valid = json_valid_object(F.col("details_json"))
-    staged = df.select(
-        "internal_id",
-        json_text(F.col("details_json"), "Number of bids received", valid).alias("raw_bids"),
-        json_text(F.col("details_json"), "Date of Completion/Completion Period in Days", valid).alias("raw_days"),
-    )
+    staged = flatten_json(df.select("internal_id", "details_json"), "details_json",
+                          ["Number of bids received", "Date of Completion/Completion Period in Days"], ["raw_bids", "raw_days"])
     return staged.select("internal_id", "raw_bids", "raw_days", clean_count("raw_bids").alias("bids"),
                          clean_count("raw_days").alias("days"))
 
@@ -117,10 +114,8 @@ def quarter_bucket_labels(spark: SparkSession, root: str) -> DataFrame:
 def normalise_search_text(spark: SparkSession, root: str) -> DataFrame:
     """``internal_id, norm``: padded upper-case tokens of Organisation Name and Location."""
     df = ctx.source(spark, root, "tender_details")
-    valid = json_valid_object(F.col("details_json"))
-    text = search_text(json_text(F.col("details_json"), "Organisation Name", valid),
-                       json_text(F.col("details_json"), "Location", valid))
-    return df.select("internal_id", normalise_tokens(text).alias("norm"))
+    parts = flatten_json(df.select("internal_id", "details_json"), "details_json", ["Organisation Name", "Location"], ["organisation", "location"])
+    return parts.select("internal_id", normalise_tokens(search_text("organisation", "location")).alias("norm"))
 
 
 def gazetteer_needles(spark: SparkSession, root: str) -> DataFrame:
@@ -135,6 +130,13 @@ def tag_text_states(spark: SparkSession, root: str) -> DataFrame:
     return docs.select("doc_id", g.tag(F.col("text")).alias("state"))
 
 
+def tag_text_states_large_gazetteer(spark: SparkSession, root: str) -> DataFrame:
+    """``doc_id, state, needle``: each document's region by a gazetteer that also holds every known place name."""
+    needles = gz.gazetteer_needles(*[ctx.source(spark, root, t) for t in ("state_names", "state_synonyms", "place_aliases")])
+    docs = ctx.source(spark, root, "documents").select("doc_id", "text")
+    return gz.tag_by_join(docs, "text", stored(needles, "needles"), needle_col="needle").select("doc_id", "state", "needle")
+
+
 def sentinel_exclusion_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per scraped table: total rows, NULL ids, test ids and kept rows."""
     frames = [
@@ -163,11 +165,11 @@ def future_typo_rows(spark: SparkSession, root: str) -> DataFrame:
     frames = []
     for t in TABLE_NAMES:
         spec = SPECS[t]
-        df = exclude_sentinels(ctx.source(spark, root, t), spec)
-        staged = df.select("internal_id", year_expr(spec).alias("year"),
-                           year_source_text(spec).alias("raw_date"))
-        frames.append(staged.where(F.col("year") > 2030).select(F.lit(t).alias("table_name"), "internal_id",
-                                                                "year", "raw_date"))
+        kind, name = spec.year_from
+        source = spec.json_col if kind == "json" else name
+        keep = () if source == "year" else (source,)
+        rows = ctx.labelled(spark, root, t, keep=keep).withColumn("_row", F.monotonically_increasing_id())
+        late = rows.where((F.col("year") > 2030) & (F.col("_row") >= 0))  # the row number keeps the filter from repeating the parsing
+        raw = json_text(F.col(source), name) if kind == "json" else F.col(source).cast("string")
+        frames.append(late.select(F.lit(t).alias("table_name"), "internal_id", "year", raw.alias("raw_date")))
     return _union(frames)
-
-

@@ -21,12 +21,14 @@ from lakecurate.operators.specs import SPECS, TABLE_NAMES
 from lakecurate.plans.convert import TableRun, convert_tables, source_db_for
 from lakecurate.session import work_folder
 from lakecurate.sources.curated_writer import Provenance, WriteOptions
-from lakecurate.sources.scraped import read_table
+from lakecurate.sources.scraped import read_table, table_path
 
 SOURCE_URL = "https://procurement-portal.example.invalid/"
 RUN_TIMESTAMP = "2026-07-15T00:00:00Z"
 SCRIPT_PATH = "lakecurate/plans/convert.py"
 
+GAZETTEER_TABLES = ("state_names", "state_synonyms")
+
 _lock = threading.Lock()
 _trees: dict[tuple, tuple[str, list[TableRun]]] = {}
 _gazetteers: dict[tuple, Gazetteer] = {}
@@ -47,8 +49,14 @@ def provenance(run_timestamp: str = RUN_TIMESTAMP) -> Provenance:
                       run_timestamp=run_timestamp)
 
 
+def source_state(spark: SparkSession, root: str, *tables: str) -> tuple:
+    """Path, size and time of every file of the tables; changes when a source does.  No content is read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load([table_path(root, t) for t in tables])
+    return tuple(sorted(map(tuple, files.select("path", "length", "modificationTime").collect())))
+
+
 def gazetteer(spark: SparkSession, root: str) -> Gazetteer:
-    key = (spark.sparkContext.applicationId, root)
+    key = (spark.sparkContext.applicationId, source_state(spark, root, *GAZETTEER_TABLES))
     with _lock:
         if key not in _gazetteers:
             _gazetteers[key] = Gazetteer.from_tables(read_table(spark, root, "state_names"),
@@ -114,22 +122,22 @@ def run_summary_document(runs: list[TableRun]) -> dict:
 
 def convert_into(spark: SparkSession, root: str, out: str, *, options: WriteOptions = WriteOptions(),
                  tables: tuple[str, ...] = TABLE_NAMES, run_timestamp: str = RUN_TIMESTAMP,
-                 resume: bool = True) -> list[TableRun]:
+                 resume: bool = True, raise_on_failure: bool = True) -> list[TableRun]:
     return convert_tables(sources(spark, root), gazetteer(spark, root), out, tables=tables,
                           provenance=provenance(run_timestamp), options=options,
-                          digests=snapshot_digests(spark, root), resume=resume)
+                          digests=snapshot_digests(spark, root), resume=resume, raise_on_failure=raise_on_failure)
 
 
 def converted_tree(spark: SparkSession, root: str, *, options: WriteOptions = WriteOptions(),
-                   fresh: bool = False) -> tuple[str, list[TableRun]]:
-    """A tree converted from ``root`` with ``options``; reused unless ``fresh``."""
-    key = (spark.sparkContext.applicationId, root, options)
+                   fresh: bool = False, raise_on_failure: bool = True) -> tuple[str, list[TableRun]]:
+    """A tree converted from ``root`` with ``options``; reused unless ``fresh`` or a source file has changed."""
+    key = (spark.sparkContext.applicationId, source_state(spark, root, *TABLE_NAMES, *GAZETTEER_TABLES), options)
     with _lock:
         if not fresh and key in _trees:
             return _trees[key]
     out = work_folder(spark, "tree")
-    runs = convert_into(spark, root, out, options=options)
+    runs = convert_into(spark, root, out, options=options, raise_on_failure=raise_on_failure)
     with _lock:
-        if not fresh:
+        if not fresh and all(r.passed for r in runs):
             _trees[key] = (out, runs)
     return out, runs

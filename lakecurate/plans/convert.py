@@ -36,6 +36,7 @@ from lakecurate.sources.curated_writer import (
     plan_shards,
     write_curated,
 )
+from lakecurate.sources.paths import filesystem
 from lakecurate.sources.scraped import POSITION_COL
 
 log = logging.getLogger(__name__)
@@ -189,6 +190,20 @@ def planned_label_rows(df: DataFrame, spec: TableSpec, kept: int, options: Write
     return {lab: max(1, int(round(n / fraction))) for lab, n in rows.items()}
 
 
+def rows_to_write(source: DataFrame, spec: TableSpec, skip: tuple[str, ...], only: tuple[str, ...] | None,
+                  min_year: int = DEFAULT_MIN_YEAR, max_year: int = DEFAULT_MAX_YEAR) -> DataFrame:
+    """Source rows of the labels ``only`` (all if None) but not of ``skip``, so that the others are never curated.
+
+    The row number keeps the filter above the label's own projections, which
+    would otherwise be repeated inside it.
+    """
+    columns = source.columns
+    rows = labelled_rows(source, spec, min_year=min_year, max_year=max_year,
+                         keep=tuple(c for c in columns if c not in (spec.primary_key, "year")))
+    wanted = ~F.col("label").isin(*skip) if only is None else F.col("label").isin(*only)
+    return rows.withColumn("_row", F.monotonically_increasing_id()).where(wanted & (F.col("_row") >= 0)).select(columns)
+
+
 def convert_table(
     source: DataFrame,
     spec: TableSpec,
@@ -253,6 +268,8 @@ def convert_table(
                 "remove them or keep the earlier rows_per_file"
             )
     keep = tuple(c for c in (spec.scraped_at, POSITION_COL) if c not in spec.columns) + (MALFORMED_FLAG,)
+    if skip or force_labels is not None:
+        source = rows_to_write(source, spec, skip, force_labels, min_year, max_year)
     curated = curate(source, spec, gazetteer, keep=keep, min_year=min_year, max_year=max_year)
     if POSITION_COL not in curated.columns:
         raise ValueError("source needs a _pos column; read it with read_table(with_position=True)")
@@ -268,6 +285,8 @@ def convert_table(
     for f in run.files:
         if f["error"]:
             log.error("write failed: %s: %s", f["path"], f["error"])
+    if force_labels is None:
+        withdraw_partial_labels(root, run.files)
     written: dict[str, int] = {}
     for f in run.files:
         if not f["error"]:
@@ -280,11 +299,23 @@ def convert_table(
             stray = stray_files(root, spec.name, f["year_partition"], int(f["shards"]), after)
             if stray:
                 run.error = f"{spec.name}/{label_dir(f['year_partition'])} also holds {stray}"
+    if run.error is None and run.files_failed:
+        run.error = f"{run.files_failed} files failed"
     if run.error is None and not run.passed:
         run.error = f"rows written {run.rows_written} differ from source rows {run.source_rows}"
     return run
 
 
+def withdraw_partial_labels(root: str, files: list[dict]) -> None:
+    """Remove the files just written for labels of which another file failed, so no label is left half written."""
+    failed = {f["year_partition"]: f["path"] for f in files if f["error"]}
+    fs, base = filesystem(root)
+    for f in files:
+        if not f["error"] and f["year_partition"] in failed:
+            fs.delete_file(f"{base.rstrip('/')}/{f['path']}")
+            f["error"] = f"withdrawn, because {failed[f['year_partition']]} failed"
+
+
 SUMMARY_SCHEMA = T.StructType(
     [
         T.StructField("table_name", T.StringType()),
@@ -372,8 +403,6 @@ def convert_tables(
         try:
             return convert_table(sources[t], SPECS[t], gazetteer, root, provenance=provenance,
                                  options=options, source_db=db, source_db_sha256=sha, resume=resume)
-        except ConversionError:
-            raise
         except Exception as exc:  # recorded; the run goes on with the other tables
             log.exception("table %s failed", t)
             return TableRun(t, 0, 0, 0, 0, 0, {}, error=f"{type(exc).__name__}: {exc}")

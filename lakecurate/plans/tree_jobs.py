@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from lakecurate.operators import integrity as ig
 from lakecurate.operators.specs import SPECS, TABLE_NAMES
 from lakecurate.plans import context as ctx
-from lakecurate.plans.convert import ConversionError, convert_table, run_summary
-from lakecurate.session import work_folder
+from lakecurate.plans.convert import ConversionError, TableRun, convert_table, run_summary
+from lakecurate.session import stored, work_folder
 from lakecurate.sources import curated_tree as tree
 from lakecurate.sources.curated_writer import WriteOptions
+from lakecurate.sources.reports import read_json_report, write_json_report
 from lakecurate.sources.recompress import file_order_check, recompress_tree as recompress_files
 
 log = logging.getLogger(__name__)
@@ -30,6 +31,10 @@ class ChecksumError(RuntimeError):
     """A snapshot file does not match its listed SHA-256 digest."""
 
 
+class RebuildError(RuntimeError):
+    """A rebuilt tree differs from its baseline."""
+
+
 def _convert_one(spark: SparkSession, root: str, table: str, options: WriteOptions = WriteOptions()) -> tuple[str, object]:
     out = work_folder(spark, f"convert-{table}")
     spec = SPECS[table]
@@ -129,18 +134,23 @@ def checked_sources(spark: SparkSession, root: str, *, force: bool = False, skip
             log.warning("listed snapshot %s is missing", r["file_name"])
     if bad and not force:
         raise ChecksumError("checksum mismatch: " + ", ".join(r["file_name"] for r in bad))
+    for r in bad:
+        log.warning("snapshot %s differs from its listed digest", r["file_name"])
     return spark.createDataFrame(status)
 
 
-def convert_run_summary(spark: SparkSession, root: str, *, force: bool = False, skip_checksums: bool = False,
+def convert_run_summary(spark: SparkSession, root: str, *, force: bool = True, skip_checksums: bool = False,
                         summary_path: str | None = None) -> DataFrame:
-    """Convert all four tables after the checksum check; one row per table label and per table."""
+    """Convert all four tables after the checksum check; one row per table label and per table.
+
+    A forced run reports snapshots that differ from their listed digest and goes
+    on; any other stops before it writes.  Labels that could not be written are
+    counted in ``files_failed`` and make their table's total row fail.
+    """
     checked_sources(spark, root, force=force, skip=skip_checksums)
-    out, runs = ctx.converted_tree(spark, root)
-    summary = run_summary(spark, runs)
-    from lakecurate.sources.reports import write_json_report
+    out, runs = ctx.converted_tree(spark, root, raise_on_failure=False)
     write_json_report(summary_path or f"{out}/_reports/run_summary.json", ctx.run_summary_document(runs))
-    return summary
+    return run_summary(spark, runs)
 
 
 def file_inventory(spark: SparkSession, root: str) -> DataFrame:
@@ -156,9 +166,11 @@ def footer_metadata_scan(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_manifest(spark: SparkSession, root: str) -> DataFrame:
-    """Every curated file with table, label, rows, size, SHA-256 and footer entries."""
+    """Every curated file with table, label, rows, size, SHA-256 and footer entries; also written as JSON with totals."""
     out, _ = ctx.converted_tree(spark, root)
-    return manifest_of(spark, out)
+    manifest = stored(manifest_of(spark, out), "manifest")
+    write_json_report(f"{out}/_reports/manifest.json", manifest_document(manifest.collect()))
+    return manifest
 
 
 def manifest_of(spark: SparkSession, out: str) -> DataFrame:
@@ -187,13 +199,13 @@ def provenance_footers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def actual_rows_per_file(spark: SparkSession, out: str) -> DataFrame:
-    """Rows read from each curated file (``path`` relative to ``out``)."""
+    """Rows read from each curated file (``path`` relative to ``out``); damaged files give those that can be read, or no row."""
     frames = []
     base = out.rstrip("/")
     for t in TABLE_NAMES:
         if not tree.list_tree(out, (t,)):
             continue
-        df = tree.read_curated(spark, out, t, with_path=True)
+        df = tree.read_curated(spark, out, t, with_path=True, skip_damaged=True)
         frames.append(df.groupBy("_file_path").agg(F.count(F.lit(1)).alias("actual_rows")))
     if not frames:
         return spark.createDataFrame([], "path string, actual_rows long")
@@ -245,18 +257,11 @@ def footer_check_of(spark: SparkSession, out: str) -> DataFrame:
 def verify_manifest_digests(spark: SparkSession, root: str) -> DataFrame:
     """Re-hash the tree and compare every file with the manifest taken after conversion."""
     out, _ = ctx.converted_tree(spark, root)
-    manifest = _materialise(spark, manifest_of(spark, out).select("path", "size_bytes", "sha256"), "manifest")
+    manifest = stored(manifest_of(spark, out).select("path", "size_bytes", "sha256"), "manifest")
     current = tree.file_digests(spark, out)
     return ig.verify_against_manifest(manifest, current)
 
 
-def _materialise(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
-    """Write a small result as Parquet in the shared folder and read it back, cutting lineage."""
-    path = work_folder(spark, purpose)
-    df.write.parquet(path)
-    return spark.read.parquet(path)
-
-
 def deterministic_file_order(spark: SparkSession, root: str) -> DataFrame:
     """Award listings written with rows ordered by key; per file, whether the order holds."""
     out, _ = _convert_one(spark, root, "aoc_tenders", ORDERED)
@@ -279,26 +284,36 @@ def capture_baseline_digests(spark: SparkSession, root: str) -> DataFrame:
     """Convert with ordered rows and a fixed run timestamp; record every file's digest as a baseline."""
     out, _ = ctx.converted_tree(spark, root, options=ORDERED)
     base = baseline_digests(spark, out)
-    return _materialise(spark, base, "baseline")
+    return stored(base, "baseline")
 
 
 def reproduce_and_diff(spark: SparkSession, root: str) -> DataFrame:
-    """Rebuild from scratch in a fresh folder and compare digests with the captured baseline."""
+    """Rebuild from scratch in a fresh folder and compare digests with the captured baseline; any difference raises."""
     baseline = capture_baseline_digests(spark, root)
     rebuilt, _ = ctx.converted_tree(spark, root, options=ORDERED, fresh=True)
-    return ig.digest_diff(baseline, baseline_digests(spark, rebuilt))
+    return require_same(ig.digest_diff(baseline, baseline_digests(spark, rebuilt)))
+
+
+def require_same(diff: DataFrame) -> DataFrame:
+    """The diff of two trees, or ``RebuildError`` if a file was changed, added or removed."""
+    diff = stored(diff, "diff")
+    other = diff.filter("status != 'same'")
+    if not other.isEmpty():
+        shown = ", ".join(f"{r.table_name}/{r.year_partition} {r.status}" for r in other.limit(5).collect())
+        raise RebuildError(f"{other.count()} files differ from the baseline, such as {shown}")
+    return diff
 
 
 def recompress_tree(spark: SparkSession, root: str, codec: str = "zstd", level: int = 3) -> DataFrame:
     """Convert a tree of its own, then rewrite every file under ``codec``/``level`` in place."""
     out, _ = ctx.converted_tree(spark, root, fresh=True)
-    return _materialise(spark, recompress_files(spark, out, codec, level), "recompress")
+    return stored(recompress_files(spark, out, codec, level), "recompress")
 
 
 def compression_report(spark: SparkSession, root: str) -> DataFrame:
     """Sizes of a tree's files before and after rewriting them uncompressed, per file and in total."""
     out, _ = ctx.converted_tree(spark, root, fresh=True)
-    before = _materialise(spark, tree.file_inventory(spark, out), "inventory-before")
+    before = stored(tree.file_inventory(spark, out), "inventory-before")
     recompress_files(spark, out, "none").collect()
     after = tree.file_inventory(spark, out)
     return ig.compression_report(before, after)
@@ -313,16 +328,36 @@ def resume_report(spark: SparkSession, root: str, tree_root: str,
     'skipped'.
     """
     runs = ctx.convert_into(spark, root, tree_root, tables=tables, resume=True)
-    rows = []
+    return spark.createDataFrame(label_actions(runs), "table_name string, year_partition string, action string, rows long")
+
+
+def label_actions(runs: list[TableRun]) -> list[tuple[str, str, str, int]]:
+    """Table, label, what a run did with it ('skipped', 'written' or 'failed'), and the rows it holds now."""
+    actions = []
     for run in runs:
-        written: dict[str, int] = {}
-        for f in run.files:
-            written[f["year_partition"]] = written.get(f["year_partition"], 0) + int(f["rows"])
-        for lab, n in run.skipped.items():
-            rows.append((run.table, lab, "skipped", int(n)))
-        for lab, n in written.items():
-            rows.append((run.table, lab, "written", int(n)))
-    return spark.createDataFrame(rows, "table_name string, year_partition string, action string, rows long")
+        actions += [(run.table, label, "skipped", int(n)) for label, n in run.skipped.items()]
+        for label in sorted({f["year_partition"] for f in run.files}):
+            files = [f for f in run.files if f["year_partition"] == label]
+            failed = any(f["error"] for f in files)
+            actions.append((run.table, label, "failed" if failed else "written", 0 if failed else sum(int(f["rows"]) for f in files)))
+    return actions
+
+
+def conversion_attempt(spark: SparkSession, root: str, tree_root: str, number: int) -> DataFrame:
+    """Convert what ``tree_root`` lacks, going on past labels that cannot be written.
+
+    One row per table label with what this run did; ``run_passed`` is false on
+    all of them if any label failed.  The run's summary is written as JSON
+    either way.  A table that failed as a whole raises.
+    """
+    runs = ctx.convert_into(spark, root, tree_root, raise_on_failure=False)
+    write_json_report(f"{tree_root}/_reports/run_summary_{number}.json", ctx.run_summary_document(runs))
+    lost = [r for r in runs if r.error and not r.files_failed]
+    if lost:
+        raise ConversionError("; ".join(f"{r.table}: {r.error}" for r in lost))
+    passed = all(r.passed for r in runs)
+    return spark.createDataFrame([(number, *action, passed) for action in label_actions(runs)],
+                                 "run int, table_name string, year_partition string, action string, rows long, run_passed boolean")
 
 
 RECONVERT_TABLE = "tenders"
@@ -388,7 +423,6 @@ def sharded_skewed_partition_write(spark: SparkSession, root: str, table: str =
 def json_report_documents(spark: SparkSession, root: str) -> DataFrame:
     """Write the run summary, quality report and manifest as nested JSON documents; list them."""
     from lakecurate.plans import validate as v
-    from lakecurate.sources.reports import read_json_report, write_json_report
 
     out = work_folder(spark, "reports")
     tree_root = f"{out}/tree"

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the curation jobs are written for.  AQE coalesces small shuffle
 # partitions and re-plans joins at run time; timestamps stay zone-free.
@@ -39,3 +39,10 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder under the shared checkpoint folder for one job's output."""
     return f"{checkpoint_root(spark).rstrip('/')}/lakecurate/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written as Parquet to the shared folder and read back, which cuts its lineage."""
+    path = work_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

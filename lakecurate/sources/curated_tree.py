@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakecurate.operators.specs import SPECS, TableSpec
+from lakecurate.sources.paths import filesystem
 
 INVENTORY_SCHEMA = T.StructType(
     [
@@ -69,9 +70,7 @@ def curated_schema(spec: TableSpec, with_label: bool = False) -> T.StructType:
 
 
 def _fs(root: str):
-    import pyarrow.fs as pafs
-
-    fs, base = pafs.FileSystem.from_uri(root)
+    fs, base = filesystem(root)
     return fs, base.rstrip("/")
 
 
@@ -195,12 +194,13 @@ def file_digests(spark: SparkSession, root: str, inventory: DataFrame | None = N
 
 
 def read_curated(spark: SparkSession, root: str, table: str, spec: TableSpec | None = None,
-                 with_path: bool = False, labels: tuple[str, ...] | None = None) -> DataFrame:
+                 with_path: bool = False, labels: tuple[str, ...] | None = None, skip_damaged: bool = False) -> DataFrame:
     """Rows of one curated table, files aligned by column name, ``year_partition`` from the folder.
 
     A column missing from a file reads as NULL; ``year_partition`` stays text
     even when every label is a year.  ``labels`` reads only those label
-    folders, so the other files are never listed or opened.
+    folders, so the other files are never listed or opened.  A damaged file stops
+    the read unless ``skip_damaged``, which is for checks that report such files.
     """
     spec = spec or SPECS[table]
     folder = f"{root.rstrip('/')}/{table}"
@@ -221,6 +221,7 @@ def read_curated(spark: SparkSession, root: str, table: str, spec: TableSpec | N
         spark.read.schema(schema)
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.parquet")
+        .option("ignoreCorruptFiles", str(skip_damaged).lower())
         .parquet(*paths)
     )
     path = F.col("_metadata.file_path")
@@ -229,10 +230,3 @@ def read_curated(spark: SparkSession, root: str, table: str, spec: TableSpec | N
     if with_path:
         cols.append(path.alias("_file_path"))
     return df.select(*cols)
-
-
-def tree_exists(root: str, table: str) -> bool:
-    import pyarrow.fs as pafs
-
-    fs, base = _fs(root)
-    return fs.get_file_info(f"{base}/{table}").type == pafs.FileType.Directory

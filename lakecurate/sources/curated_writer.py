@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakecurate.sources.paths import filesystem
 from lakecurate.sources.scraped import POSITION_COL
 
 LABEL_COL = "year_partition"
@@ -180,7 +181,7 @@ def _make_task(root: str, table: str, columns: list[str], stats_col: str | None,
         import pyarrow.fs as pafs
         import pyarrow.parquet as pq
 
-        fs, base = pafs.FileSystem.from_uri(root)
+        fs, base = filesystem(root)
         base = base.rstrip("/")
 
         class Open:
@@ -188,7 +189,6 @@ def _make_task(root: str, table: str, columns: list[str], stats_col: str | None,
                 self.label, self.shard = label, shard
                 self.n = shards.get(label, default_shards or 1)
                 folder = f"{base}/{table}/{label_dir(label)}"
-                fs.create_dir(folder, recursive=True)
                 name = file_name(shard, self.n, prefix)
                 self.rel = f"{table}/{label_dir(label)}/{name}"
                 self.final = f"{folder}/{name}"
@@ -202,6 +202,10 @@ def _make_task(root: str, table: str, columns: list[str], stats_col: str | None,
                 self.buffered_bytes = 0
                 self.flagged = 0
                 self.error = None
+                try:
+                    fs.create_dir(folder, recursive=True)
+                except Exception as exc:  # recorded in the status row; the run goes on
+                    self.error = f"{type(exc).__name__}: {exc}"
 
             def add(self, rb):
                 if self.error:

@@ -64,7 +64,7 @@ def test_join_strategy_agrees_on_cases(spark):
     names, syn = frames(spark)
     needles = gazetteer_needles(names, syn)
     df = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(CASES)], "k int, text string")
-    got = {r.k: r.state for r in tag_by_join(df, "text", needles, "k").collect()}
+    got = {r.k: r.state for r in tag_by_join(df, "text", needles).collect()}
     assert [got[i] for i in range(len(CASES))] == [w for _, w in CASES]
 
 
@@ -80,7 +80,7 @@ def test_strategies_agree(spark, texts):
     g = Gazetteer.from_tables(names, syn)
     df = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "k int, text string")
     by_regex = {r.k: r.s for r in df.select("k", g.tag(F.col("text")).alias("s")).collect()}
-    by_join = {r.k: r.state for r in tag_by_join(df, "text", needles, "k").collect()}
+    by_join = {r.k: r.state for r in tag_by_join(df, "text", needles).collect()}
     assert by_regex == by_join
 
 

@@ -63,9 +63,9 @@ def test_footer_check_fails_on_truncated_file(spark, tree, tmp_path):
         fh.truncate(100)
     footers = {r.path: r for r in footer_scan(spark, tree).collect()}
     assert footers[victim].rows is None and "_read_error" in dict(footers[victim].kv_metadata)
-    healthy = [p for p in footers if p != victim]
-    check = {r.path: r.passed for r in footer_check_of(spark, tree).where(F.col("path").isin(healthy)).collect()}
-    assert all(check.values())
+    check = {r.path: r for r in footer_check_of(spark, tree).collect()}
+    assert set(check) == set(footers) and [p for p, r in check.items() if not r.passed] == [victim]
+    assert check[victim].footer_rows is None and check[victim].actual_rows == 0
 
 
 def test_recompression_keeps_rows_order_and_footers(spark, tree):
