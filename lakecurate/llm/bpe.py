@@ -28,7 +28,7 @@ from lakecurate.llm.texts import blocks, plain, read_table
 SPLIT_PATTERN = r" ?[{L}]+|'(?:[stmd]|re|ve|ll)| ?[{N}]+| ?[^{W}{L}{N}]+|[{W}]+(?![^{W}])|[{W}]+"
 WHITE_SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 #: Parts whose ids a worker remembers, at most.
-REMEMBERED_PARTS = 400_000
+REMEMBERED_PARTS = 100_000
 
 # One printable character per byte: Latin letters and marks stand for themselves, the rest for characters from 256 on.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]

@@ -29,7 +29,7 @@ PASSAGE, CORE = 50, 10
 #: Bytes of documents per bucket; a task holds about four times that in stretches.
 BUCKET_BYTES = 2 << 20
 #: Bytes of documents whose stretches are packed together.
-PACKED_BYTES = 32 << 20
+PACKED_BYTES = 12 << 20
 #: Bytes that one step hashes or suffix-sorts at once; only stretches with one core must stay together.
 STEP_BYTES = 1 << 20
 SHARED = PASSAGE - CORE + 1
