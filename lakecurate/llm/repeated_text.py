@@ -7,6 +7,10 @@ that cannot share a run with another document are set aside; equal stretches
 count once.  What is left is suffix-sorted by difference cover, and suffixes
 that agree with their neighbour in 50 bytes belong to one passage, which stays
 in the document with the smallest id and goes from all others.
+
+Around a passage that many documents hold, the stretches differ in each of them,
+so those of one 10-byte string can outgrow a task.  Such frequent strings are
+found beforehand; the runs they lead are dealt out one by one, by their own hash.
 """
 
 from __future__ import annotations
@@ -32,9 +36,11 @@ BUCKET_BYTES = 2 << 20
 PACKED_BYTES = 12 << 20
 #: Bytes that one step hashes or suffix-sorts at once; only stretches with one core must stay together.
 STEP_BYTES = 1 << 20
+#: Frequent cores are looked for in this many bytes of documents, or in every 64th document if those are more.
+SAMPLE_BYTES, SAMPLE_EVERY = 8 << 20, 64
 SHARED = PASSAGE - CORE + 1
 
-STRETCHES = "bucket long, docs binary, starts binary, lengths binary, text binary, sure boolean"
+STRETCHES = "bucket long, docs binary, starts binary, lengths binary, text binary, kind string"
 SPANS = "doc_id long, first long, last long"
 
 
@@ -98,35 +104,75 @@ def stretches(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray,
 _BYTES = mixed(np.arange(1, 257, dtype=np.uint64))
 
 
-def _dealt(doc_ids: np.ndarray, texts: pa.LargeStringArray, buckets: int) -> Iterator[dict]:
-    """The stretches of a block of texts, packed by bucket.
+def _smallest(key: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    """For each row, the smallest document among those with its key."""
+    same = np.unique(key, return_inverse=True)[1]
+    smallest = np.full(same.max(initial=-1) + 1, np.iinfo(np.int64).max)
+    np.minimum.at(smallest, same, doc)
+    return smallest[same]
+
+
+def _joined(doc: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The spans in order, those that touch the one before joined to it."""
+    if not len(doc):
+        return doc, first, last
+    order = np.lexsort((first, doc))
+    doc, first, last = doc[order], first[order], last[order]
+    opens = np.flatnonzero(np.concatenate([[True], (doc[1:] != doc[:-1]) | (first[1:] > last[:-1])]))
+    return doc[opens], first[opens], np.maximum.reduceat(last, opens)
+
 
-    Of equal stretches only those of the smallest document are sent with their
-    text; the others are sure to go and travel as places only.
+def _by_bucket(bucket: np.ndarray, doc: np.ndarray, start: np.ndarray) -> list[np.ndarray]:
+    """The rows of each bucket, by document and place."""
+    order = np.lexsort((start, doc, bucket))
+    return np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1) if len(order) else []
+
+
+def _dealt(doc_ids: np.ndarray, texts: pa.LargeStringArray, buckets: int, frequent: np.ndarray) -> Iterator[dict]:
+    """The stretches of a block of texts, packed by bucket; those of ``frequent`` cores as hashes of their runs.
+
+    Of equal stretches or runs only those of the smallest document are sent; the
+    others are sure to go and travel as places only, in any bucket.
     """
     data, at = utf8(texts)
-    steps = []
+    none = np.zeros(0, np.int64)
+    steps, runs = [(none, none, none, none.view(np.uint64), none.view(np.uint64))], [(none, none, none.view(np.uint64))]
     for first, part in blocks(texts, STEP_BYTES):
         own, own_at = utf8(part)
         row, start, end, core = stretches(own, own_at)
-        steps.append((row + first, start + at[first], end + at[first], core, run_hashes(_BYTES[own], start, end)))
-    row, start, end, core, hashed = (np.concatenate(x) for x in zip(*steps, strict=True)) if steps else [np.zeros(0)] * 5
-    if not len(row):
-        return
-    doc = doc_ids[row]
-    same = np.unique(hashed, return_inverse=True)[1]
-    smallest = np.full(same.max() + 1, np.iinfo(np.int64).max)
-    np.minimum.at(smallest, same, doc)
-    sure = doc > smallest[same]
-    bucket = (core % np.uint64(buckets)).astype(np.int64)
-    order = np.lexsort((start, doc, sure, bucket))
-    group = bucket[order] * 2 + sure[order]
+        codes = _BYTES[own]
+        split = np.isin(core, frequent)
+        if split.any():
+            count = (end - start - PASSAGE + 1)[split]
+            place = np.repeat(start[split] - np.cumsum(count) + count, count) + np.arange(count.sum())
+            text = np.repeat(row[split], count)
+            runs.append((doc_ids[text + first], place - own_at[text], run_hashes(codes, place, place + PASSAGE)))
+            row, start, end, core = row[~split], start[~split], end[~split], core[~split]
+        steps.append((row + first, start + at[first], end + at[first], core, run_hashes(codes, start, end)))
+    row, start, end, core, hashed = (np.concatenate(x) for x in zip(*steps, strict=True))
+    run_doc, run_start, run_hash = (np.concatenate(x) for x in zip(*runs, strict=True))
+    doc, place, length = doc_ids[row], start - at[row], end - start
+    sure, run_sure = doc > _smallest(hashed, doc), run_doc > _smallest(run_hash, run_doc)
+
+    gone, first, last = _joined(np.concatenate([doc[sure], run_doc[run_sure]]), np.concatenate([place[sure], run_start[run_sure]]),
+                                np.concatenate([(place + length)[sure], run_start[run_sure] + PASSAGE]))
+    if len(gone):
+        yield {"bucket": int(mixed(gone[:1].view(np.uint64))[0] % np.uint64(buckets)), "docs": _packed(gone), "starts": _packed(first),
+               "lengths": _packed(last - first), "text": b"", "kind": "gone"}
+
+    run_doc, run_start, run_hash = run_doc[~run_sure], run_start[~run_sure], run_hash[~run_sure]
+    bucket = (run_hash % np.uint64(buckets)).astype(np.int64)
+    for part in _by_bucket(bucket, run_doc, run_start):
+        yield {"bucket": int(bucket[part[0]]), "docs": _packed(run_doc[part]), "starts": _packed(run_start[part]),
+               "lengths": _packed(np.full(len(part), PASSAGE)), "text": run_hash[part].tobytes(), "kind": "runs"}
+
     raw = data.tobytes()
-    for part in np.split(order, np.flatnonzero(np.diff(group)) + 1):
-        gone = bool(sure[part[0]])
-        text = b"" if gone else b"".join([raw[a:b] for a, b in zip(start[part].tolist(), end[part].tolist(), strict=True)])
-        yield {"bucket": int(bucket[part[0]]), "docs": _packed(doc[part]), "starts": _packed(start[part] - at[row[part]]),
-               "lengths": _packed(end[part] - start[part]), "text": zstandard.compress(text, 3), "sure": gone}
+    doc, place, length, start, end, core = (x[~sure] for x in (doc, place, length, start, end, core))
+    bucket = (core % np.uint64(buckets)).astype(np.int64)
+    for part in _by_bucket(bucket, doc, start):
+        text = b"".join([raw[a:b] for a, b in zip(start[part].tolist(), end[part].tolist(), strict=True)])
+        yield {"bucket": int(bucket[part[0]]), "docs": _packed(doc[part]), "starts": _packed(place[part]),
+               "lengths": _packed(length[part]), "text": zstandard.compress(text, 3), "kind": "text"}
 
 
 def _shared_by_docs(key: np.ndarray, doc: np.ndarray) -> np.ndarray:
@@ -247,28 +293,57 @@ def repeated_spans(doc: np.ndarray, start: np.ndarray, data: np.ndarray, at: np.
     return doc[stretch], opens + offset, closes + offset + PASSAGE - 1
 
 
+def frequent_cores(docs: DataFrame, size: int) -> np.ndarray:
+    """Hashes of the cores whose differing stretches are, by a sample, more than one step can sort.
+
+    ``size`` is the number of bytes in all texts.  Any choice of cores gives the same passages.
+    """
+    every = min(SAMPLE_EVERY, max(1, size // SAMPLE_BYTES))
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, part in blocks(plain(batch.column("text")), STEP_BYTES):
+                data, at = utf8(part)
+                _, start, end, core = stretches(data, at)
+                distinct = np.unique(run_hashes(_BYTES[data], start, end), return_index=True)[1]
+                found, which = np.unique(core[distinct], return_inverse=True)
+                sizes = np.bincount(which, (end - start)[distinct], len(found)).astype(np.int64)
+                yield pa.record_batch({"core": found.view(np.int64), "size": sizes})
+
+    sample = docs.filter(F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0).select("text")
+    sizes = sample.mapInArrow(measure, "core long, size long").groupBy("core").agg(F.sum("size").alias("size"))
+    return sizes.filter(F.col("size") * every > STEP_BYTES).toPandas().core.to_numpy(np.int64).view(np.uint64)
+
+
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """Spans of bytes (doc_id, first, last; the end is exclusive) that a document with a smaller id also holds.  Spans may overlap."""
     given = docs.filter("doc_id is not null and text is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     size = given.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     buckets = max(1, -(-size // BUCKET_BYTES))
+    frequent = frequent_cores(given, size)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kinds = pa.schema([("bucket", pa.int64()), *[(n, pa.binary()) for n in ("docs", "starts", "lengths", "text")], ("sure", pa.bool_())])
+        kinds = pa.schema([("bucket", pa.int64()), *[(n, pa.binary()) for n in ("docs", "starts", "lengths", "text")], ("kind", pa.string())])
         for batch in batches:
             ids = batch.column("doc_id").to_numpy()
             for first, part in blocks(plain(batch.column("text")), PACKED_BYTES):
-                rows = list(_dealt(ids[first : first + len(part)], part, buckets))
+                rows = list(_dealt(ids[first : first + len(part)], part, buckets, frequent))
                 yield pa.RecordBatch.from_pylist(rows, schema=kinds)
 
     def sort(key: tuple, table: pa.Table) -> pa.Table:
-        found, kept = [], []
+        found, runs, kept = [], [], []
         for row in table.to_pylist():
             doc, start, length = (_unpacked(row[n]) for n in ("docs", "starts", "lengths"))
-            if row["sure"]:
+            if row["kind"] == "gone":
                 found.append((doc, start, start + length))
+            elif row["kind"] == "runs":
+                runs.append((doc, start, np.frombuffer(row["text"], np.uint64)))
             else:
                 kept.append((doc, start, length, np.frombuffer(zstandard.decompress(row["text"]), np.uint8)))
+        if runs:
+            doc, start, hashed = (np.concatenate(x) for x in zip(*runs, strict=True))
+            goes = doc > _smallest(hashed, doc)
+            found.append(_joined(doc[goes], start[goes], start[goes] + PASSAGE))
         if kept:
             doc, start, length, data = (np.concatenate(x) for x in zip(*kept, strict=True))
             found.append(repeated_spans(doc, start, data, np.concatenate([[0], np.cumsum(length)])))

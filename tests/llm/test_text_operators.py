@@ -84,6 +84,30 @@ def test_repeated_passages_match_brute_force(docs, step, monkeypatch):
     assert found[None].n_removed == 0
 
 
+def test_a_passage_in_every_document_is_no_single_task(spark, monkeypatch):
+    # made-up documents: one passage between letters that differ in each
+    passage = prose(40)[:150]
+    texts = ["".join(RANDOM.choices("abcdefghijklmnopqrstuvwxyz", k=60)) + passage + "".join(RANDOM.choices("abcdefghijklmnopqrstuvwxyz", k=60)) for _ in range(3000)]
+    spans = repeated_text.repeated_spans
+
+    def bounded(doc, start, data, at):
+        assert len(data) < 120_000, f"{len(data)} bytes of stretches in one group"
+        return spans(doc, start, data, at)
+
+    monkeypatch.setattr(repeated_text, "repeated_spans", bounded)
+    monkeypatch.setattr(repeated_text, "BUCKET_BYTES", 20_000)
+    monkeypatch.setattr(repeated_text, "STEP_BYTES", 20_000)
+    first = {}
+    for i, text in enumerate(texts):
+        for p in range(len(text) - 49):
+            first.setdefault(text[p : p + 50], i)
+    found = by_id(repeated_text.remove_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    for i, text in enumerate(texts):
+        gone = {q for p in range(len(text) - 49) if first[text[p : p + 50]] < i for q in range(p, p + 50)}
+        kept = "".join(c for q, c in enumerate(text) if q not in gone)
+        assert (found[i].n_removed, found[i].kept_sha256) == (len(gone), hashlib.sha256(kept.encode()).hexdigest()), i
+
+
 def test_near_duplicates_match_brute_force(docs):
     found = by_id(near_duplicates.near_duplicate_classes(docs))
     assert len(found) == len(TEXTS) + 1
