@@ -12,11 +12,13 @@ leaf are verified on the original vectors.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -45,18 +47,21 @@ def chi_square_quantile(chance: float, freedom: int) -> float:
 
 @dataclass(frozen=True)
 class Projection:
-    """Maps vectors to Gaussian coordinates of their distance form; queries are scaled to the largest norm."""
+    """Maps vectors to Gaussian coordinates of their distance form; queries are scaled to the largest norm.
+
+    The last row of the matrix is for the added coordinate; shorter vectors use fewer of the others.
+    """
 
     matrix: np.ndarray
     largest: float
 
     def rows(self, vectors: np.ndarray) -> np.ndarray:
         rest = np.sqrt(np.maximum(self.largest**2 - (vectors**2).sum(axis=1), 0))
-        return np.c_[vectors, rest] @ self.matrix
+        return vectors @ self.matrix[: vectors.shape[1]] + np.outer(rest, self.matrix[-1])
 
     def queries(self, vectors: np.ndarray) -> np.ndarray:
         scaled = vectors * (self.largest / np.sqrt((vectors**2).sum(axis=1)))[:, None]
-        return scaled @ self.matrix[:-1]
+        return scaled @ self.matrix[: vectors.shape[1]]
 
 
 @dataclass(frozen=True)
@@ -98,6 +103,15 @@ def _matrix(column: pd.Series | pa.Array) -> np.ndarray:
     return np.stack(column.to_numpy(zero_copy_only=False) if isinstance(column, pa.Array) else column.to_numpy()).astype(float)
 
 
+def _by_length(column: pa.Array, work: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """What ``work`` makes of each vector, given those of one length at a time."""
+    lengths = pc.list_value_length(column).to_numpy(zero_copy_only=False)
+    order = np.argsort(lengths, kind="stable")
+    parts = np.split(order, np.flatnonzero(np.diff(lengths[order])) + 1)
+    done = np.concatenate([work(_matrix(column.take(pa.array(at)))) for at in parts])
+    return done[np.argsort(order)]
+
+
 def _nearest(k: int):
     """A task's work: verify every row of a block for the queries that came to it."""
     def search(rows: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
@@ -125,8 +139,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20) -> Dat
     """The ``k`` rows with the largest inner product for each query row: query_id, rank, vec_id, score.
 
     ``vectors`` has vec_id and embedding.  Ties go to the smaller id; a query is
-    no neighbour of itself.  Unusable vectors, and those shorter than the
-    longest, take no part.
+    no neighbour of itself.  Unusable vectors take no part, and a query is
+    compared with the vectors of its own length only.
     """
     spark = vectors.sparkSession
     given = vectors.filter(usable("embedding") & F.col("vec_id").isNotNull()).select(
@@ -135,12 +149,11 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20) -> Dat
     rows, asked, size, largest = given.agg(F.count("*"), F.count_if("is_query"), F.max(F.size("vector")), F.max(norm)).first()
     if not asked:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    given = given.filter(F.size("vector") == size)
     projection = Projection(np.random.default_rng(7).standard_normal((size + 1, PROJECTED)), largest)
 
     @F.arrow_udf("array<double>")
     def projected(column: pa.Array) -> pa.Array:
-        return pa.array(list(projection.rows(_matrix(column))), pa.list_(pa.float64()))
+        return pa.array(list(_by_length(column, projection.rows)), pa.list_(pa.float64()))
 
     sample = given.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_ROWS).select(projected("vector").alias("p")).toPandas()
     tree = KdTree.fit(_matrix(sample.p), min(MAX_DEPTH, max(0, math.ceil(math.log2(rows / LEAF_ROWS)))))
@@ -162,9 +175,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20) -> Dat
     # a query's places to search: (leaf, block) pairs, nearest leaf first, or all others that pass the test
     @F.arrow_udf("array<struct<leaf: int, block: int>>")
     def places(column: pa.Array, worst: pa.Array) -> pa.Array:
-        asked_vectors, found = _matrix(column), []
-        points = projection.queries(asked_vectors)
-        norms = np.sqrt((asked_vectors**2).sum(axis=1))
+        points, found = _by_length(column, projection.queries), []
+        norms = _by_length(column, lambda vectors: np.sqrt((vectors**2).sum(axis=1)))
         for point, norm, product in zip(points, norms, worst.to_pylist(), strict=True):
             away = (np.maximum(np.maximum(low - point, point - high), 0) ** 2).sum(axis=1)
             home = int(np.argmin(away))
@@ -186,7 +198,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20) -> Dat
         """Search the places of each query for rows no worse than its ``floor``."""
         sent = askers.withColumn("at", F.explode(places("vector", "worst"))).select(
             "query_id", "vector", F.coalesce("worst", F.lit(float("-inf"))).alias("floor"), "part", "at.leaf", "at.block")
-        key = ["leaf", "block", "part"]
+        key = ["leaf", "block", "part", F.size("vector")]
         return dealt.groupBy(*key).cogroup(sent.groupBy(*key)).applyInPandas(_nearest(k), "query_id long, vec_id long, score double")
 
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

@@ -58,6 +58,17 @@ def test_neighbours_reach_high_recall(spark, monkeypatch):
     assert neighbours.nearest_neighbours(df.filter("false"), F.lit(True)).count() == 0
 
 
+def test_neighbours_are_found_among_vectors_of_the_same_length(spark):
+    rng = np.random.default_rng(6)
+    rows = [(i, rng.standard_normal(4 if i % 3 else 6).tolist()) for i in range(60)] + [(60, [1.0] * 9)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(df, F.col("vec_id") % 20 == 0, k=5).collect()
+    for q in (0, 20, 40):
+        scores = {i: float(np.dot(v, rows[q][1])) for i, v in rows if len(v) == len(rows[q][1]) and i != q}
+        assert [r.vec_id for r in sorted(found, key=lambda r: r.rank) if r.query_id == q] == sorted(scores, key=scores.get, reverse=True)[:5]
+    assert len(found) == 15
+
+
 def test_mix_meets_targets_and_repeats(spark, monkeypatch):
     monkeypatch.setattr(mixing, "BLOCK_DOCS", 300)
     rng = np.random.default_rng(4)
