@@ -118,17 +118,22 @@ def _nearest(k: int):
         found = []
         if len(rows) and len(queries):
             vectors, ids = _matrix(rows.vector), rows.vec_id.to_numpy()
+            copies = int(rows.vec_id.value_counts().iloc[0])
+            most = k * copies  # so many rows hold k different ids
             for first in range(0, len(queries), 256):
                 part = queries.iloc[first : first + 256]
                 asked = _matrix(part.vector)
                 products = asked @ vectors.T
                 for q, query, floor, near in zip(part.query_id, asked, part.floor, products, strict=True):
                     near[ids == q] = -np.inf
-                    least = np.partition(near, -k)[-k] if len(near) > k else -np.inf
+                    least = np.partition(near, -most)[-most] if len(near) > most else -np.inf
                     slack = 1e-9 * (1 + abs(floor) if np.isfinite(floor) else 1)
                     at = np.flatnonzero((near >= max(least, floor) - slack) & (near > -np.inf))
                     scores = (vectors[at] * query).sum(axis=1)  # the same order of summing for every row
-                    best = np.lexsort((ids[at], -scores))[:k]
+                    best = np.lexsort((ids[at], -scores))
+                    if copies > 1:
+                        best = best[np.sort(np.unique(ids[at][best], return_index=True)[1])]
+                    best = best[:k]
                     found.append(pd.DataFrame({"query_id": q, "vec_id": ids[at][best], "score": scores[best]}))
         return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
 
@@ -140,7 +145,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20) -> Dat
 
     ``vectors`` has vec_id and embedding.  Ties go to the smaller id; a query is
     no neighbour of itself.  Unusable vectors take no part, and a query is
-    compared with the vectors of its own length only.
+    compared with the vectors of its own length only.  Rows that share an id are
+    one neighbour, with its best score, and one query, with the smallest vector.
     """
     spark = vectors.sparkSession
     given = vectors.filter(usable("embedding") & F.col("vec_id").isNotNull()).select(
@@ -191,8 +197,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20) -> Dat
     salt = F.create_map(*[F.lit(x) for pair in blocks.items() for x in pair])[F.col("leaf")] if max(blocks.values()) > 1 else F.lit(1)
     dealt = placed.select("vec_id", "vector", "leaf", F.pmod(F.xxhash64("vec_id"), salt).cast("int").alias("block"),
                           F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))).alias("part"))
-    queries = spark.read.parquet(f"{folder}/rows").filter("is_query").select(F.col("vec_id").alias("query_id"), "vector",
-                                               F.pmod(F.xxhash64("vec_id"), F.lit(query_blocks)).cast("int").alias("part"))
+    queries = spark.read.parquet(f"{folder}/rows").filter("is_query").groupBy(F.col("vec_id").alias("query_id")).agg(
+        F.min("vector").alias("vector")).withColumn("part", F.pmod(F.xxhash64("query_id"), F.lit(query_blocks)).cast("int"))
 
     def searched(askers: DataFrame) -> DataFrame:
         """Search the places of each query for rows no worse than its ``floor``."""
@@ -201,15 +207,18 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20) -> Dat
         key = ["leaf", "block", "part", F.size("vector")]
         return dealt.groupBy(*key).cogroup(sent.groupBy(*key)).applyInPandas(_nearest(k), "query_id long, vec_id long, score double")
 
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    def ranked(found: DataFrame) -> DataFrame:
+        """The ``k`` best ids of each query."""
+        once = found.repartition("query_id").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+        best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        return once.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
+
     searched(queries.withColumn("worst", F.lit(None).cast("double"))).write.parquet(f"{folder}/home")
     home = spark.read.parquet(f"{folder}/home")
-    ranked = home.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
     # a query with fewer than k neighbours so far searches everything
-    worst = ranked.groupBy("query_id").agg(F.when(F.count("*") == k, F.min("score")).otherwise(-largest * 1e6).alias("worst"))
+    worst = ranked(home).groupBy("query_id").agg(F.when(F.count("*") == k, F.min("score")).otherwise(-largest * 1e6).alias("worst"))
     rest = searched(queries.join(worst, "query_id", "left").withColumn("worst", F.coalesce("worst", F.lit(-largest * 1e6))))
-    merged = home.unionByName(rest).withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
-    return merged.select("query_id", F.col("rank").cast("int").alias("rank"), "vec_id", "score")
+    return ranked(home.unionByName(rest)).select("query_id", F.col("rank").cast("int").alias("rank"), "vec_id", "score")
 
 
 def search_embeddings(spark: SparkSession, root: str) -> DataFrame:

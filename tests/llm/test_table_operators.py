@@ -69,6 +69,20 @@ def test_neighbours_are_found_among_vectors_of_the_same_length(spark):
     assert len(found) == 15
 
 
+def test_repeated_rows_are_one_query_and_one_neighbour(spark):
+    rng = np.random.default_rng(8)
+    rows = [(i, rng.standard_normal(4).tolist()) for i in range(50)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    is_query = F.col("vec_id") % 20 == 0
+    once = neighbours.nearest_neighbours(df, is_query, k=10).collect()
+    assert len(once) == 30
+    assert sorted(neighbours.nearest_neighbours(df.union(df).union(df.filter("vec_id < 9")), is_query, k=10).collect()) == sorted(once)
+    # an id with two vectors counts with the better one
+    other = spark.createDataFrame([(7, [100 * x for x in rows[20][1]])], df.schema)
+    found = [r for r in neighbours.nearest_neighbours(df.union(other), is_query, k=10).collect() if r.query_id == 20]
+    assert len({r.vec_id for r in found}) == 10 and [r.vec_id for r in found if r.rank == 1] == [7]
+
+
 def test_mix_meets_targets_and_repeats(spark, monkeypatch):
     monkeypatch.setattr(mixing, "BLOCK_DOCS", 300)
     rng = np.random.default_rng(4)
