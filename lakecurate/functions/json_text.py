@@ -1,160 +1,105 @@
-"""Text of one key of a JSON document, and validity of the document.
+"""Text of the top-level keys of JSON documents, and whether a document is valid.
 
 Scraped detail pages arrive as one JSON object per row, often damaged:
 truncated, single-quoted, empty or NULL, with keys repeated, values given as
-numbers, or ``\\u`` escapes.  ``json_text`` gives the text of one top-level
-key with the first occurrence winning, and NULL for a missing key, a JSON
-``null``, an object value or a document that is not a valid JSON object.
+numbers, or ``\\u`` escapes.  Every document is read once, whatever the number of
+keys.  A string value is given unchanged and a number as it was written, which
+Spark's own JSON functions don't keep (``1.50`` becomes ``1.5``).  Of a key given
+twice the first value counts, also if it is null.  A missing key, a JSON null, an
+object value or a document that is not one valid JSON object gives NULL.
 """
 
 from __future__ import annotations
 
+import json
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-# Strict parser settings for the validity test: the lenient defaults accept
-# single quotes and NaN, which are not JSON.
-_STRICT = {
-    "mode": "PERMISSIVE",
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "allowUnquotedFieldNames": "false",
-    "allowUnquotedControlChars": "false",
-    "allowBackslashEscapingAnyCharacter": "false",
-}
 
 
-def _col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
-
+class Written(str):
+    """A number as the document writes it."""
 
-def _trimmed(doc: Column) -> Column:
-    """``doc`` without the white space that JSON allows around a value."""
-    return F.btrim(doc, F.lit(" \t\r\n"))
 
+def _refuse(constant: str) -> None:
+    raise ValueError(f"{constant} is not JSON")
 
-def _parsed_alone(doc: Column, schema: T.StructType) -> Column:
-    """``doc`` parsed as the only element of an array, so that anything after the object makes it invalid."""
-    return F.from_json(F.concat(F.lit("["), doc, F.lit("]")), T.ArrayType(schema), _STRICT)
 
+def _first_wins(pairs: list[tuple[str, object]]) -> dict[str, object]:
+    return dict(reversed(pairs))
 
-def json_valid_object(doc: Column | str) -> Column:
-    """True when ``doc`` is one valid JSON object; false otherwise (also for NULL)."""
-    d = _col(doc)
-    parsed = _parsed_alone(d, T.StructType([T.StructField("_none", T.StringType())]))
-    return F.coalesce(_trimmed(d).startswith("{") & (F.size(parsed) == 1), F.lit(False))
 
-
-def json_problem(doc: Column | str) -> Column:
-    """Why ``doc`` is not a usable JSON object: 'null', 'empty', 'invalid', or NULL if it is fine."""
-    d = _col(doc)
-    return (
-        F.when(d.isNull(), F.lit("null"))
-        .when(_trimmed(d) == "", F.lit("empty"))
-        .when(~json_valid_object(d), F.lit("invalid"))
-    )
+def _json(value: object) -> str:
+    """JSON text of a parsed value."""
+    if isinstance(value, Written):
+        return str(value)
+    if isinstance(value, list):
+        return "[" + ",".join(map(_json, value)) + "]"
+    if isinstance(value, dict):
+        return "{" + ",".join(f"{_json(k)}:{_json(v)}" for k, v in reversed(value.items())) + "}"
+    return json.dumps(value, ensure_ascii=False)
 
 
-def _json_path(key: str) -> str:
-    if "'" in key or "]" in key:
-        raise ValueError(f"JSON key cannot be addressed by a path: {key!r}")
-    return f"$['{key}']"
+def _text(value: object) -> str | None:
+    if value is None or isinstance(value, dict):
+        return None
+    return value if isinstance(value, str) else _json(value)
 
 
-def duplicate_keys(doc: Column | str) -> Column:
-    """Top-level keys that occur more than once in ``doc`` (empty for most documents)."""
-    keys = F.json_object_keys(_col(doc))
-    # The list is built (with interpreted lambdas) only for the rare document that repeats a key.
-    repeats = F.size(keys) > F.size(F.array_distinct(keys))
-    listed = F.filter(F.array_distinct(keys), lambda k: F.size(F.filter(keys, lambda x: x == k)) > 1)
-    return F.when(repeats, listed).otherwise(F.array().cast("array<string>"))
+def _strings(values: list[str | None]) -> pa.Array:
+    """A text column; half of a surrogate pair, which has no UTF-8 form, becomes a replacement character."""
+    try:
+        return pa.array(values, pa.string())
+    except UnicodeEncodeError:
+        return pa.array([v and v.encode("utf-16", "surrogatepass").decode("utf-16", "replace") for v in values], pa.string())
 
 
-def _token(key: str) -> str:
-    """A pattern for the first value of ``key``: a number as written, else its first character."""
-    return '(?<!\\\\)"\\Q' + key + '\\E"\\s*:\\s*(-?[0-9][0-9.eE+-]*|.)'
+def _col(c: Column | str) -> Column:
+    return F.col(c) if isinstance(c, str) else c
 
 
-# Texts that a parser may have written differently from the document: fractions and powers.
-_REWRITTEN = r"^-?[0-9]+(\.[0-9]+)?(E-?[0-9]+)?$"
+def json_fields(doc: Column | str, keys: list[str]) -> Column:
+    """A struct of ``ok`` (one valid JSON object; false for NULL) and the keys' texts ``f0``, ``f1``, ..."""
+    decoder = {"object_pairs_hook": _first_wins, "parse_float": Written, "parse_int": Written, "parse_constant": _refuse}
 
+    @F.arrow_udf(", ".join(["ok boolean", *(f"f{i} string" for i in range(len(keys)))]))
+    def fields(docs: pa.Array) -> pa.Array:
+        valid, found = [], []
+        for text in docs.to_pylist():
+            try:
+                parsed = json.loads(text, **decoder) if text else None
+            except (ValueError, RecursionError):
+                parsed = None
+            valid.append(isinstance(parsed, dict))
+            found.append([_text(parsed.get(k)) for k in keys] if valid[-1] else [None] * len(keys))
+        columns = [_strings(list(column)) for column in zip(*found)] if found else [pa.array([], pa.string())] * len(keys)
+        return pa.StructArray.from_arrays([pa.array(valid, pa.bool_()), *columns], ["ok", *(f"f{i}" for i in range(len(keys)))])
 
-def _settled(value: str, doc: str, key: str, repeated: str) -> str:
-    """SQL that corrects a looked-up ``value`` by the document's own token.
+    return fields(_col(doc))
 
-    Only objects become NULL (not strings that look like one), and a repeated
-    key is NULL if its first value is.  Numbers keep their text.
-    """
-    token = f"regexp_extract({doc}, r'{_token(key)}', 1)"
-    return (f"CASE WHEN startswith({value}, '{{') AND {token} = '{{' THEN NULL "
-            f"WHEN {repeated} AND {token} = 'n' THEN NULL "
-            f"WHEN contains({value}, '.') AND {value} RLIKE r'{_REWRITTEN}' AND {token} RLIKE '^-?[0-9]' THEN {token} "
-            f"ELSE {value} END")
 
+def json_valid_object(doc: Column | str) -> Column:
+    """True when ``doc`` is one valid JSON object; false otherwise (also for NULL)."""
+    return json_fields(doc, [])["ok"]
 
-def json_text(doc: Column | str, key: str, valid: Column | None = None, dups: Column | None = None,
-              value: Column | None = None) -> Column:
-    """Text of top-level ``key`` of ``doc``.
 
-    A string value is returned unchanged, a number or boolean as its JSON text;
-    a missing key, JSON null, an object value or an invalid document gives NULL.
-    When the key occurs twice the first occurrence wins, also when it is null.
-    Pass ``valid`` (:func:`json_valid_object`), ``dups``
-    (:func:`duplicate_keys`) and ``value`` (the raw path lookup), each
-    projected once in an earlier ``select``, to parse the document only once
-    per key when flattening many keys.
-    """
+def json_problem(doc: Column | str) -> Column:
+    """Why ``doc`` is not a usable JSON object: 'null', 'empty', 'invalid', or NULL if it is fine."""
     d = _col(doc)
-    ok = json_valid_object(d) if valid is None else valid
-    repeated = duplicate_keys(d) if dups is None else dups
-    v = raw_lookup(d, key) if value is None else value
-    token = F.regexp_extract(d, _token(key), 1)
-    is_first_null = F.coalesce(F.array_contains(repeated, F.lit(key)), F.lit(False)) & (token == "n")
-    return F.when(ok, F.when(v.startswith("{") & (token == "{"), None).when(is_first_null, None).when(
-        v.contains(".") & v.rlike(_REWRITTEN) & token.rlike("^-?[0-9]"), token).otherwise(v))
-
-
-def raw_lookup(doc: Column | str, key: str) -> Column:
-    """The path lookup behind :func:`json_text` (first non-null occurrence, no validity test)."""
-    return F.get_json_object(_col(doc), _json_path(key))
-
-
-def _sql_str(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return (
+        F.when(d.isNull(), F.lit("null"))
+        .when(F.btrim(d, F.lit(" \t\r\n")) == "", F.lit("empty"))
+        .when(~json_valid_object(d), F.lit("invalid"))
+    )
 
 
-def _ident(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
+def json_text(doc: Column | str, key: str) -> Column:
+    """Text of one top-level ``key`` of ``doc``; for several keys, :func:`flatten_json` reads the document only once."""
+    return json_fields(doc, [key])["f0"]
 
 
 def flatten_json(df: DataFrame, doc_col: str, keys: list[str], aliases: list[str]) -> DataFrame:
-    """Add one text column per key (``aliases``), as :func:`json_text` gives it, plus ``_ok`` and ``_dups``.
-
-    The document is parsed once into a struct of all keys (strict settings,
-    which also tell whether it is valid) and once for its key list.  Only
-    documents that repeat a key fall back to a path lookup per repeated key,
-    so that the first occurrence wins.  Each step is its own projection so
-    nothing is parsed twice; the per-key expressions are passed as SQL text,
-    one call per projection however many keys there are.
-    """
-    for k in keys:
-        _json_path(k)
-    schema = T.StructType([T.StructField(k, T.StringType()) for k in dict.fromkeys(keys)])
-    d = F.col(doc_col)
-    stage1 = df.select("*", _parsed_alone(d, schema).alias("_s"), duplicate_keys(d).alias("_dups"))
-    ok = F.coalesce(_trimmed(d).startswith("{") & (F.size("_s") == 1), F.lit(False))
-    doc = _ident(doc_col)
-    keep = [_ident(c) for c in df.columns]
-    raw = [
-        f"CASE WHEN coalesce(array_contains(_dups, {_sql_str(k)}), false) "
-        f"THEN get_json_object({doc}, {_sql_str(_json_path(k))}) ELSE _s.{_ident(k)} END AS {_ident(a + '_g')}"
-        for k, a in zip(keys, aliases)
-    ]
-    stage2 = stage1.select(*df.columns, ok.alias("_ok"), "_dups", F.get("_s", F.lit(0)).alias("_s")).selectExpr(*keep, "_ok", "_dups", *raw)
-    texts = []
-    for k, a in zip(keys, aliases):
-        v = _ident(a + "_g")
-        repeated = f"coalesce(array_contains(_dups, {_sql_str(k)}), false)"
-        texts.append(f"CASE WHEN _ok THEN {_settled(v, doc, k, repeated)} END AS {_ident(a)}")
-    return stage2.selectExpr(*keep, "_ok", "_dups", *texts)
+    """Add one text column per key (``aliases``), as :func:`json_text` gives it, and ``_ok``, whether the document is valid."""
+    read = df.select("*", json_fields(doc_col, keys).alias("_fields"))
+    return read.select(*df.columns, F.col("_fields.ok").alias("_ok"), *[F.col(f"_fields.f{i}").alias(a) for i, a in enumerate(aliases)])

@@ -45,33 +45,33 @@ def sentinel_counts(df: DataFrame, spec: TableSpec) -> DataFrame:
     )
 
 
-def year_source_text(spec: TableSpec, doc: Column | None = None, valid: Column | None = None) -> Column:
+def year_source_text(spec: TableSpec) -> Column:
     """The raw text a table's year comes from (the year column as text for year-column tables)."""
     kind, name = spec.year_from
     if kind == "column":
         return F.col(name).cast("string")
     if kind == "json":
-        return json_text(doc if doc is not None else F.col(spec.json_col), name, valid)
+        return json_text(spec.json_col, name)
     return F.col(name)
 
 
-def year_timestamp(spec: TableSpec, doc: Column | None = None, valid: Column | None = None) -> Column:
+def year_timestamp(spec: TableSpec) -> Column:
     """The timestamp the year is taken from (NULL for year-column tables)."""
     kind, name = spec.year_from
     if kind == "column":
         return F.lit(None).cast("timestamp_ntz")
-    text = year_source_text(spec, doc, valid)
+    text = year_source_text(spec)
     if kind == "date" and spec.strip_year_offset:
         text = strip_offset(text)
     return parse_portal_timestamp(text)
 
 
-def year_expr(spec: TableSpec, doc: Column | None = None, valid: Column | None = None) -> Column:
+def year_expr(spec: TableSpec) -> Column:
     """The curated ``year``: the year column, or the year of the parsed JSON or date text."""
     kind, name = spec.year_from
     if kind == "column":
         return F.col(name).cast("long")
-    return year_of(year_timestamp(spec, doc, valid))
+    return year_of(year_timestamp(spec))
 
 
 def label_expr(

@@ -20,7 +20,7 @@ def blob_digests(blobs: DataFrame, path_col: str = "path", content_col: str = "c
 
 
 def parse_checksum_lines(lines: DataFrame) -> DataFrame:
-    """``list_name, file_name, expected`` from ``SHA256SUMS``-style lines.
+    """``list_name, line_no, file_name, expected`` from ``SHA256SUMS``-style lines.
 
     A line counts if, after dropping a trailing carriage return and trimming,
     it has at least two blank-separated fields and is not a '#' comment.  The
@@ -28,11 +28,12 @@ def parse_checksum_lines(lines: DataFrame) -> DataFrame:
     """
     text = F.trim(F.regexp_replace(F.col("line"), "\r$", ""))
     fields = F.split(text, r"\s+")
-    parsed = lines.select(F.col("list_name"), text.alias("_t"), fields.alias("_f"))
+    parsed = lines.select("list_name", "line_no", text.alias("_t"), fields.alias("_f"))
     return (
         parsed.where((F.col("_t") != "") & ~F.col("_t").startswith("#") & (F.size("_f") >= 2))
         .select(
             "list_name",
+            "line_no",
             F.regexp_replace(F.col("_f")[1], r"^\*", "").alias("file_name"),
             F.lower(F.col("_f")[0]).alias("expected"),
         )
@@ -43,10 +44,10 @@ def verify_checksums(lines: DataFrame, digests: DataFrame) -> DataFrame:
     """One row per distinct listed ``(list_name, file_name)``: expected, actual and status.
 
     Files are matched on the last segment of their path.  Status is 'ok',
-    'mismatch' or 'missing'.  A name listed twice with different digests gives
-    one row per digest.
+    'mismatch' or 'missing'.  Of a name listed with different digests the first
+    line counts.
     """
-    listed = parse_checksum_lines(lines).distinct()
+    listed = parse_checksum_lines(lines).groupBy("list_name", "file_name").agg(F.min_by("expected", "line_no").alias("expected"))
     files = digests.select(
         F.regexp_extract(F.col("path"), r"([^/]+)$", 1).alias("file_name"),
         F.col("sha256").alias("actual"),

@@ -8,7 +8,6 @@ from lakecurate.operators import quality as qc
 from lakecurate.operators.specs import DETAIL_TABLES, SPECS, TABLE_NAMES
 from lakecurate.plans import context as ctx
 from lakecurate.plans import validate as v
-from lakecurate.sources.curated_tree import read_curated
 from lakecurate.sources.reports import write_json_report
 
 
@@ -68,5 +67,4 @@ def validate_quality_report(spark: SparkSession, root: str, *, report_path: str
 
 def fixed_size_sample(spark: SparkSession, root: str, n: int = 100, seed: int = 0) -> DataFrame:
     """Exactly min(n, rows) curated award detail rows, reproducible for a seed."""
-    tree, _ = ctx.converted_tree(spark, root)
-    return qc.fixed_size_sample(read_curated(spark, tree, "aoc_details"), n, seed)
+    return qc.fixed_size_sample(ctx.curated(spark, root, "aoc_details"), n, seed)

@@ -2,16 +2,17 @@
 
 Per table the job makes two passes over the source:
 
-1. a profile aggregate (key, year source and scrape time only, thanks to
-   column pruning) that counts excluded rows, malformed JSON and the rows of
-   every year label; it sizes the shards and decides what to write;
-2. the write: one projection (curation), one shuffle on (label, shard), and
-   executor-side Parquet writers that stamp each footer.
-
-A partition counts as done when every one of its shard files is present with
-a readable footer naming its label.  A rerun writes only labels that are not
-done, so a stopped run resumes and a finished run is a no-op; ``force_labels``
-rewrites chosen labels anyway.  Rows in must equal rows out, or the table fails.
+1. a profile aggregate that counts excluded rows, malformed JSON, and the rows
+   and bytes of every year label; it sizes the files and decides what to write;
+2. the write: one projection (curation), one shuffle that sends each file's rows to
+   a task of their own, and executor-side Parquet writers that stamp each footer.
+
+A label counts once all its files are written and hold the rows that the profile
+found: then a record beside them names them.  Until then its earlier files
+count, so a failed rewrite leaves the label as it was.  A rerun writes only labels
+that are not done, so a stopped run resumes and a finished run is a no-op;
+``force_labels`` rewrites chosen labels anyway, with any number of files.  Rows in
+must equal rows out, or the table fails.
 """
 
 from __future__ import annotations
@@ -27,15 +28,10 @@ from lakecurate.operators.curate import MALFORMED_FLAG, curate, labelled_rows
 from lakecurate.operators.gazetteer import Gazetteer
 from lakecurate.operators.specs import SPECS, TABLE_NAMES, TableSpec
 from lakecurate.functions.dates import DEFAULT_MAX_YEAR, DEFAULT_MIN_YEAR
-from lakecurate.sources.curated_tree import footer_scan, list_tree
-from lakecurate.sources.curated_writer import (
-    Provenance,
-    WriteOptions,
-    file_name,
-    label_dir,
-    plan_shards,
-    write_curated,
-)
+from lakecurate.operators.digests import digest_text
+from lakecurate.sources.curated_tree import footer_scan, label_records, list_tree
+from lakecurate.sources.curated_writer import Provenance, WriteOptions, plan_shards, write_curated
+from lakecurate.sources.label_files import commit_label
 from lakecurate.sources.paths import filesystem
 from lakecurate.sources.scraped import POSITION_COL
 
@@ -79,89 +75,45 @@ class TableRun:
 
 def profile_source(df: DataFrame, spec: TableSpec, min_year: int = DEFAULT_MIN_YEAR,
                    max_year: int = DEFAULT_MAX_YEAR) -> dict:
-    """One aggregate pass: excluded counts, malformed JSON and rows per year label."""
+    """One aggregate pass: excluded counts, malformed JSON, and rows and bytes of text per year label."""
     pk = F.col(spec.primary_key)
-    keep = (spec.json_col,) if spec.json_fields else ()
-    rows = labelled_rows(df, spec, min_year=min_year, max_year=max_year, keep=keep, exclude=False)
+    texts = [f.name for f in df.schema if isinstance(f.dataType, T.StringType)]
+    rows = labelled_rows(df, spec, min_year=min_year, max_year=max_year, keep=tuple(texts), exclude=False)
     key = F.when(pk.isNull(), F.lit(_NULL_KEY)).when(pk.isin(*spec.sentinels), F.lit(_TEST_KEY)).otherwise(
         F.col("label"))
-    aggs = [F.count(F.lit(1)).alias("rows")]
-    if spec.json_fields:
-        aggs.append(F.count_if(~F.col("_json_ok")).alias("bad"))
-    else:
-        aggs.append(F.lit(0).cast("long").alias("bad"))
-    out = rows.groupBy(key.alias("k")).agg(*aggs).collect()
-    counts = {r["k"]: int(r["rows"]) for r in out}
-    bad = sum(int(r["bad"]) for r in out if r["k"] not in (_NULL_KEY, _TEST_KEY))
-    null_ids = counts.pop(_NULL_KEY, 0)
-    test_ids = counts.pop(_TEST_KEY, 0)
+    size = sum((F.coalesce(F.octet_length(c), F.lit(0)).cast("long") for c in texts), F.lit(0).cast("long"))
+    bad = F.count_if(~F.col("_json_ok")) if spec.json_fields else F.lit(0).cast("long")
+    out = rows.groupBy(key.alias("k")).agg(F.count(F.lit(1)).alias("rows"), F.sum(size).alias("bytes"), bad.alias("bad")).collect()
+    labels = {r["k"]: r for r in out if r["k"] not in (_NULL_KEY, _TEST_KEY)}
+    excluded = {r["k"]: int(r["rows"]) for r in out if r["k"] not in labels}
     return {
-        "label_rows": counts,
-        "null_ids": null_ids,
-        "test_ids": test_ids,
-        "source_rows": sum(counts.values()),
-        "malformed_json": bad,
+        "label_rows": {label: int(r["rows"]) for label, r in labels.items()},
+        "label_bytes": {label: int(r["bytes"]) for label, r in labels.items()},
+        "null_ids": excluded.get(_NULL_KEY, 0),
+        "test_ids": excluded.get(_TEST_KEY, 0),
+        "source_rows": sum(int(r["rows"]) for r in labels.values()),
+        "malformed_json": sum(int(r["bad"]) for r in labels.values()),
     }
 
 
-def expected_files(shards: int) -> set[str]:
-    return {file_name(i, shards) for i in range(shards)}
-
-
 def committed_labels(spark: SparkSession, root: str, table: str) -> dict[str, dict]:
-    """Labels of ``table`` whose files are all committed with readable footers.
+    """Labels of ``table`` whose recorded files are all there with readable footers.
 
-    Returns ``{label: {"rows": n, "files": [...]}}`` for done labels only.  A
-    label is done when its file names form a complete shard set and every
-    footer is readable and names that label.
+    Returns ``{label: {"rows": n, "files": [...], "digest": ...}}`` for done labels only.
     """
-    listed = [x for x in list_tree(root, (table,)) if x[1] == table and x[2] is not None]
+    records = {label: record for label, record in label_records(root, table).items() if record.files}
+    listed = [x for x in list_tree(root, (table,)) if x[2] in records]
     if not listed:
         return {}
     inv = spark.createDataFrame(listed, "path string, table_name string, year_partition string, size_bytes long")
     footers = {r["path"]: r for r in footer_scan(spark, root, inv).collect()}
-    by_label: dict[str, list] = {}
-    for rel, _, label, _size in listed:
-        by_label.setdefault(label, []).append(rel)
-    done = {}
-    for label, paths in by_label.items():
-        names = {p.rsplit("/", 1)[-1] for p in paths}
-        shards = None
-        if names == {"data.parquet"}:
-            shards = 1
-        else:
-            try:
-                ns = {int(n.split("-of-")[1].split(".")[0]) for n in names}
-                shards = ns.pop() if len(ns) == 1 else None
-            except (IndexError, ValueError):
-                shards = None
-        if shards is None or names != expected_files(shards):
-            continue
-        ok = True
-        rows = 0
-        for p in paths:
-            ft = footers.get(p)
-            kv = dict(ft["kv_metadata"] or {}) if ft is not None else {}
-            if ft is None or ft["rows"] is None or kv.get("year_partition") != label:
-                ok = False
-                break
-            rows += int(ft["rows"])
-        if ok:
-            done[label] = {"rows": rows, "files": sorted(paths)}
-    return done
-
-
-def stray_files(root: str, table: str, label: str, shards: int, listing: list | None = None) -> list[str]:
-    """Visible files in a label folder that a write with ``shards`` would not replace.
-
-    Pass ``listing`` (from ``list_tree``) to check many labels with one listing.
-    """
-    want = expected_files(shards)
-    listed = listing if listing is not None else list_tree(root, (table,))
-    return [
-        rel for rel, t, lab, _ in listed
-        if t == table and lab == label and rel.rsplit("/", 1)[-1] not in want
-    ]
+    sound: dict[str, list[str]] = {}
+    for path, _, label, _ in listed:
+        found = footers[path]
+        if found["rows"] == records[label].files[path.rpartition("/")[2]] and (found["kv_metadata"] or {}).get("year_partition") == label:
+            sound.setdefault(label, []).append(path)
+    return {label: {"rows": records[label].rows, "files": paths, "digest": records[label].digest}
+            for label, paths in sound.items() if len(paths) == len(records[label].files)}
 
 
 def id_counts(df: DataFrame, spec: TableSpec) -> dict:
@@ -175,21 +127,6 @@ def id_counts(df: DataFrame, spec: TableSpec) -> dict:
     return {"null_ids": int(r["null_ids"]), "test_ids": int(r["test_ids"]), "kept": int(r["kept"])}
 
 
-def planned_label_rows(df: DataFrame, spec: TableSpec, kept: int, options: WriteOptions,
-                       min_year: int = DEFAULT_MIN_YEAR, max_year: int = DEFAULT_MAX_YEAR) -> dict[str, int]:
-    """Rows per label for shard planning: exact for small tables, else from a seeded row sample.
-
-    The sample holds about ``options.profile_rows`` rows, so planning parses
-    a bounded number of documents however large the table is.  Estimates only
-    size the shards; counts in the run come from the rows actually written.
-    """
-    fraction = min(1.0, options.profile_rows / max(1, kept))
-    sample = df if fraction >= 1.0 else df.sample(withReplacement=False, fraction=fraction,
-                                                  seed=options.profile_seed)
-    rows = profile_source(sample, spec, min_year, max_year)["label_rows"]
-    return {lab: max(1, int(round(n / fraction))) for lab, n in rows.items()}
-
-
 def rows_to_write(source: DataFrame, spec: TableSpec, skip: tuple[str, ...], only: tuple[str, ...] | None,
                   min_year: int = DEFAULT_MIN_YEAR, max_year: int = DEFAULT_MAX_YEAR) -> DataFrame:
     """Source rows of the labels ``only`` (all if None) but not of ``skip``, so that the others are never curated.
@@ -223,97 +160,84 @@ def convert_table(
 
     ``source`` should carry ``_pos`` (see ``read_table(with_position=True)``).
     With ``resume`` labels already committed are left byte for byte as they
-    are; ``force_labels`` restricts the write to those labels and rewrites them.
-    Rows in (an id-only count of kept rows) must equal rows out (written plus
+    are; ``force_labels`` restricts the write to those labels and rewrites them, and
+    empties those without source rows.  Rows in must equal rows out (written plus
     kept labels), or the run is marked failed.
     """
+    if POSITION_COL not in source.columns:
+        raise ValueError("source needs a _pos column; read it with read_table(with_position=True)")
     spark = source.sparkSession
-    provenance = provenance or Provenance()
-    ids = id_counts(source, spec)
-    run = TableRun(
-        table=spec.name,
-        source_rows=ids["kept"],
-        excluded_rows=ids["null_ids"] + ids["test_ids"],
-        null_ids=ids["null_ids"],
-        test_ids=ids["test_ids"],
-        malformed_json=0,
-        label_rows={},
-    )
     done = committed_labels(spark, root, spec.name) if (resume or force_labels is not None) else {}
-    if resume and force_labels is None and done and sum(d["rows"] for d in done.values()) == ids["kept"]:
-        # every source row is committed: nothing to plan, parse or write
-        run.skipped = {lab: d["rows"] for lab, d in done.items()}
-        run.label_rows = dict(run.skipped)
-        return run
-    planned = planned_label_rows(source, spec, ids["kept"], options, min_year, max_year)
-    shards = plan_shards(planned, options.rows_per_file)
-    if force_labels is not None:
-        write = {lab: shards.get(lab, 1) for lab in force_labels}
-        default, skip = None, ()
-        run.skipped = {lab: d["rows"] for lab, d in done.items() if lab not in write}
-    elif resume:
-        write, default = shards, 1
-        skip = tuple(sorted(done))
-        run.skipped = {lab: d["rows"] for lab, d in done.items()}
-    else:
-        write, default, skip = shards, 1, ()
-    listing = list_tree(root, (spec.name,))
-    for lab, n in write.items():
-        if lab in skip:
-            continue
-        stray = stray_files(root, spec.name, lab, n, listing)
-        if stray:
-            raise ConversionError(
-                f"{spec.name}/{label_dir(lab)} holds files this run would not replace: {stray}; "
-                "remove them or keep the earlier rows_per_file"
-            )
+    if resume and force_labels is None and done:
+        ids = id_counts(source, spec)
+        if sum(d["rows"] for d in done.values()) == ids["kept"]:
+            # every source row is committed: nothing to plan, parse or write
+            rows = {label: d["rows"] for label, d in done.items()}
+            return TableRun(spec.name, ids["kept"], ids["null_ids"] + ids["test_ids"], ids["null_ids"], ids["test_ids"], 0, rows, skipped=dict(rows))
+    profile = profile_source(source, spec, min_year, max_year)
+    run = TableRun(spec.name, profile["source_rows"], profile["null_ids"] + profile["test_ids"], profile["null_ids"], profile["test_ids"],
+                   profile["malformed_json"], {})
+    planned = plan_shards(profile["label_rows"], options.rows_per_file, profile["label_bytes"], options.bytes_per_file)
+    write = {label: n for label, n in planned.items() if (label not in done if force_labels is None else label in force_labels)}
+    run.skipped = {label: d["rows"] for label, d in done.items() if label not in write and label not in (force_labels or ())}
+    if len(write) < len(planned):
+        source = rows_to_write(source, spec, tuple(sorted(done)), force_labels, min_year, max_year)
     keep = tuple(c for c in (spec.scraped_at, POSITION_COL) if c not in spec.columns) + (MALFORMED_FLAG,)
-    if skip or force_labels is not None:
-        source = rows_to_write(source, spec, skip, force_labels, min_year, max_year)
     curated = curate(source, spec, gazetteer, keep=keep, min_year=min_year, max_year=max_year)
-    if POSITION_COL not in curated.columns:
-        raise ValueError("source needs a _pos column; read it with read_table(with_position=True)")
-    stats_col = spec.scraped_at if spec.scraped_at in source.columns else None
-    if write or default is not None:
-        status = write_curated(
-            curated, root, spec.name, list(spec.columns), write,
-            provenance=provenance, source_db=source_db, source_db_sha256=source_db_sha256,
-            options=options, stats_col=stats_col, key_col=spec.primary_key,
-            default_shards=default, skip_labels=skip, flag_col=MALFORMED_FLAG,
-        )
-        run.files = [r.asDict() for r in status.collect()]
+    status = write_curated(
+        curated, root, spec.name, list(spec.columns), write,
+        provenance=provenance or Provenance(), source_db=source_db, source_db_sha256=source_db_sha256, options=options,
+        stats_col=spec.scraped_at if spec.scraped_at in source.columns else None, key_col=spec.primary_key,
+        prefixes=rewrite_prefixes(done, write), flag_col=MALFORMED_FLAG,
+    )
+    run.files = [r.asDict() for r in status.collect()]
     for f in run.files:
         if f["error"]:
             log.error("write failed: %s: %s", f["path"], f["error"])
-    if force_labels is None:
-        withdraw_partial_labels(root, run.files)
+    commit_files(root, run.files, {label: profile["label_rows"][label] for label in write})
+    for label in set(force_labels or ()) - set(planned):
+        if any(x[2] == label for x in list_tree(root, (spec.name,))):
+            commit_label(root, spec.name, label, {})
     written: dict[str, int] = {}
     for f in run.files:
         if not f["error"]:
             written[f["year_partition"]] = written.get(f["year_partition"], 0) + int(f["rows"])
-            run.malformed_json += int(f["flagged"] or 0)
     run.label_rows = {**run.skipped, **written}
-    after = list_tree(root, (spec.name,)) if any(f["year_partition"] not in write for f in run.files) else []
-    for f in run.files:
-        if f["year_partition"] not in write and not f["error"]:
-            stray = stray_files(root, spec.name, f["year_partition"], int(f["shards"]), after)
-            if stray:
-                run.error = f"{spec.name}/{label_dir(f['year_partition'])} also holds {stray}"
-    if run.error is None and run.files_failed:
+    if run.files_failed:
         run.error = f"{run.files_failed} files failed"
-    if run.error is None and not run.passed:
+    elif not run.passed:
         run.error = f"rows written {run.rows_written} differ from source rows {run.source_rows}"
     return run
 
 
-def withdraw_partial_labels(root: str, files: list[dict]) -> None:
-    """Remove the files just written for labels of which another file failed, so no label is left half written."""
-    failed = {f["year_partition"]: f["path"] for f in files if f["error"]}
-    fs, base = filesystem(root)
-    for f in files:
-        if not f["error"] and f["year_partition"] in failed:
-            fs.delete_file(f"{base.rstrip('/')}/{f['path']}")
-            f["error"] = f"withdrawn, because {failed[f['year_partition']]} failed"
+def rewrite_prefixes(done: dict[str, dict], write: dict[str, int]) -> dict[str, str]:
+    """For finished labels that are written again, a start of file names that their present files don't have."""
+    prefixes = {}
+    for label in done.keys() & write.keys():
+        first = done[label]["files"][0].rpartition("/")[2].partition("-data")[0]
+        prefixes[label] = f"r{int(first[1:]) + 1 if first[1:].isdigit() else 1}"
+    return prefixes
+
+
+def commit_files(root: str, files: list[dict], planned: dict[str, int], batch: str = "") -> None:
+    """Make the files just written count, label by label, if they hold the ``planned`` rows.
+
+    Of a label that lacks a file or rows, the files just written are removed, so
+    what counted before still does.
+    """
+    for label, rows in planned.items():
+        own = [f for f in files if f["year_partition"] == label]
+        problem = next((f"{f['path']} failed" for f in own if f["error"]), None)
+        found = sum(int(f["rows"]) for f in own)
+        if not problem and found == rows:
+            sums = [sum(column) for column in zip(*[f["hashes"] for f in own])]
+            commit_label(root, own[0]["table_name"], label, {f["path"].rpartition("/")[2]: int(f["rows"]) for f in own}, digest_text(sums), batch)
+            continue
+        fs, base = filesystem(root)
+        for f in own:
+            if not f["error"]:
+                fs.delete_file(f"{base.rstrip('/')}/{f['path']}")
+                f["error"] = f"withdrawn, because {problem or f'{found} rows were written of {rows}'}"
 
 
 SUMMARY_SCHEMA = T.StructType(

@@ -75,7 +75,7 @@ DEFAULT_SLICE_LABEL = "unparsed"
 
 def partition_slice(spark: SparkSession, root: str, label: str = DEFAULT_SLICE_LABEL) -> DataFrame:
     """Curated tender notices of one year label, read from that label's folder only."""
-    out, _ = ctx.converted_tree(spark, root)
+    out, _ = _convert_one(spark, root, "tenders")
     return tree.read_curated(spark, out, "tenders", labels=(label,))
 
 
@@ -93,13 +93,13 @@ def verify_source_checksums(spark: SparkSession, root: str) -> DataFrame:
 
 VERIFY_SOURCE_CHECKSUMS_SQL = """
 WITH l AS (
-    SELECT list_name, trim(regexp_replace(line, '\\r$', '')) AS t FROM checksum_lines
+    SELECT list_name, line_no, trim(regexp_replace(line, '\\r$', '')) AS t FROM checksum_lines
 ), f AS (
-    SELECT list_name, string_split_regex(t, '\\s+') AS p FROM l
+    SELECT list_name, line_no, string_split_regex(t, '\\s+') AS p FROM l
     WHERE t <> '' AND NOT starts_with(t, '#')
 ), listed AS (
-    SELECT DISTINCT list_name, regexp_replace(p[2], '^\\*', '') AS file_name, lower(p[1]) AS expected
-    FROM f WHERE len(p) >= 2
+    SELECT list_name, regexp_replace(p[2], '^\\*', '') AS file_name, arg_min(lower(p[1]), line_no) AS expected
+    FROM f WHERE len(p) >= 2 GROUP BY ALL
 ), files AS (
     SELECT regexp_extract(path, '([^/]+)$', 1) AS file_name, sha256(content) AS actual FROM source_blobs
 )
@@ -174,7 +174,7 @@ def build_manifest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def manifest_of(spark: SparkSession, out: str) -> DataFrame:
-    inv = tree.file_inventory(spark, out).cache()
+    inv = tree.file_inventory(spark, out)
     footers = tree.footer_scan(spark, out, inv)
     digests = tree.file_digests(spark, out, inv).select("path", "sha256")
     return inv.join(footers, "path").join(digests, "path").select(
@@ -274,8 +274,8 @@ def baseline_digests(spark: SparkSession, out: str) -> DataFrame:
     """``path, table_name, year_partition, shard, sha256`` of every file of a tree."""
     inv = tree.file_inventory(spark, out)
     name = F.regexp_extract(F.col("path"), r"([^/]+)$", 1)
-    shard = F.when(name == "data.parquet", F.lit(0)).otherwise(
-        F.regexp_extract(name, r"^data-(\d+)-of-", 1).try_cast("int"))
+    shard = F.when(name.endswith("data.parquet"), F.lit(0)).otherwise(
+        F.regexp_extract(name, r"data-(\d+)-of-", 1).try_cast("int"))
     return tree.file_digests(spark, out, inv).join(inv, "path").select(
         "path", "table_name", "year_partition", shard.alias("shard"), "sha256")
 
@@ -380,9 +380,6 @@ def reconvert_labels(spark: SparkSession, root: str, tree_root: str, table: str,
                         force_labels=tuple(labels))
     if run.files_failed:
         raise ConversionError(f"{table}: {run.files_failed} files failed")
-    for lab in labels:
-        if lab not in run.label_rows and any(x[2] == lab for x in tree.list_tree(tree_root, (table,))):
-            log.warning("%s/year=%s has no source rows but holds files; they are left in place", table, lab)
     rewritten = {f["year_partition"] for f in run.files if not f["error"]}
     footers = tree.footer_scan(spark, tree_root, tree.file_inventory(spark, tree_root, (table,)))
     inv = tree.file_inventory(spark, tree_root, (table,))

@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 from lakecurate.operators import quality as qc
 from lakecurate.operators.curate import exclude_sentinels
 from lakecurate.operators.specs import SPECS, TABLE_NAMES
+from lakecurate.session import stored
 from lakecurate.sources.curated_tree import list_tree, read_curated
 
+
 def _union(frames):
     return reduce(lambda a, b: a.unionByName(b), frames)
 
@@ -121,6 +123,7 @@ def quality_report(spark: SparkSession, sources: dict[str, DataFrame], tree: str
             _details("sample_size", "clean_rows", "total_mismatches").alias("details")))
     no_files = F.when(F.col("table_name").isin(*present), F.lit(False)).otherwise(F.lit(True)) if present \
         else F.lit(True)
+    report = stored(report, "quality")  # a few rows, used several times below
     verdicts = qc.overall(report.withColumn("_no_files", no_files))
     if not with_details:
         return verdicts

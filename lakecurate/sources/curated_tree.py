@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakecurate.operators.specs import SPECS, TableSpec
+from lakecurate.sources.label_files import LabelRecord, is_record, read_records
 from lakecurate.sources.paths import filesystem
 
 INVENTORY_SCHEMA = T.StructType(
@@ -78,44 +79,66 @@ def _hidden(name: str) -> bool:
     return name.startswith("_") or name.startswith(".")
 
 
-def list_tree(root: str, tables: tuple[str, ...] | None = None) -> list[tuple[str, str, str | None, int]]:
-    """``(path, table_name, year_partition, size_bytes)`` for every Parquet file under ``root``.
+def _label(folder: str) -> str | None:
+    """The year label that a folder is named for."""
+    for part in folder.split("/"):
+        if part.startswith(("year=", "year_partition=")):
+            return part.partition("=")[2]
+    return None
 
-    Zero-length files are listed; names starting with '_' or '.' (files or
-    folders) are not.  Missing tables give nothing.
-    """
+
+def _folders(root: str, tables: tuple[str, ...] | None) -> dict[str, tuple[dict[str, int], dict[str, LabelRecord]]]:
+    """Visible Parquet files with their sizes, and the records that count, for every folder below the tables."""
     import pyarrow.fs as pafs
 
     fs, base = _fs(root)
-    info = fs.get_file_info(base)
-    if info.type != pafs.FileType.Directory:
-        return []
-    out = []
-    for tdir in sorted(fs.get_file_info(pafs.FileSelector(base)), key=lambda i: i.path):
-        if tdir.type != pafs.FileType.Directory or _hidden(tdir.base_name):
-            continue
-        if tables is not None and tdir.base_name not in tables:
+    if fs.get_file_info(base).type != pafs.FileType.Directory:
+        return {}
+    folders: dict[str, list] = {}
+    for tdir in fs.get_file_info(pafs.FileSelector(base)):
+        if tdir.type != pafs.FileType.Directory or _hidden(tdir.base_name) or tables is not None and tdir.base_name not in tables:
             continue
         for f in fs.get_file_info(pafs.FileSelector(tdir.path, recursive=True)):
-            if f.type != pafs.FileType.File or not f.base_name.endswith(".parquet"):
-                continue
-            rel = f.path[len(base) + 1 :]
-            parts = rel.split("/")
-            if any(_hidden(p) for p in parts):
-                continue
-            label = None
-            for p in parts[1:-1]:
-                for prefix in ("year=", "year_partition="):
-                    if p.startswith(prefix):
-                        label = p[len(prefix) :]
-            out.append((rel, parts[0], label, int(f.size or 0)))
-    out.sort()
-    return out
+            folder = f.path[len(base) + 1 :].rpartition("/")[0]
+            if f.type == pafs.FileType.File and not any(map(_hidden, folder.split("/"))):
+                folders.setdefault(folder, []).append(f)
+    found = {}
+    for folder, files in sorted(folders.items()):
+        names = [f.base_name for f in files]
+        records = read_records(fs, f"{base}/{folder}", names) if any(map(is_record, names)) else {}
+        found[folder] = {f.base_name: int(f.size or 0) for f in files if f.base_name.endswith(".parquet") and not _hidden(f.base_name)}, records
+    return found
+
+
+def list_tree(root: str, tables: tuple[str, ...] | None = None, strays: bool = False) -> list[tuple[str, str, str | None, int]]:
+    """``(path, table_name, year_partition, size_bytes)`` for every Parquet file under ``root`` that counts.
+
+    Where a label has records of finished writes, these say which files count; the
+    others are listed only with ``strays``.  Zero-length files are listed; names starting with '_' or '.' (files or
+    folders) are not.  Missing tables give nothing.
+    """
+    out = []
+    for folder, (files, records) in _folders(root, tables).items():
+        live = {name for record in records.values() for name in record.files} if records and not strays else files
+        out += [(f"{folder}/{name}", folder.split("/")[0], _label(folder), size) for name, size in files.items() if name in live]
+    return sorted(out)
+
+
+def label_records(root: str, table: str) -> dict[str, LabelRecord]:
+    """The record of each label of ``table`` that was written whole (not by stream batches)."""
+    return {_label(folder): next(iter(records.values())) for folder, (_, records) in _folders(root, (table,)).items()
+            if list(records) == ["_files.json"] and _label(folder) is not None}
+
+
+def _leftovers(root: str, table: str) -> list[str]:
+    """Visible files (``<folder>/<name>``) that no record names, in labels that have one."""
+    return [f"{folder.split('/')[-1]}/{name}" for folder, (files, records) in _folders(root, (table,)).items() if records
+            for name in files if not any(name in record.files for record in records.values())]
 
 
 def file_inventory(spark: SparkSession, root: str, tables: tuple[str, ...] | None = None) -> DataFrame:
-    """Curated Parquet files with table, year label and size."""
-    return spark.createDataFrame(list_tree(root, tables), INVENTORY_SCHEMA)
+    """Parquet files with table, year label and size, also those that no finished write names."""
+    return spark.createDataFrame(list_tree(root, tables, strays=True), INVENTORY_SCHEMA)
 
 
 def _spread(df: DataFrame, per_task: int = 1, max_tasks: int = 4096) -> DataFrame:
@@ -225,6 +248,8 @@ def read_curated(spark: SparkSession, root: str, table: str, spec: TableSpec | N
         .parquet(*paths)
     )
     path = F.col("_metadata.file_path")
+    if leftovers := _leftovers(root, table):  # of a write that was stopped before its end
+        df = df.where(~F.regexp_extract(path, r"([^/]+/[^/]+)$", 1).isin(leftovers))
     cols = [F.col(c) for c in spec.columns]
     cols.append(F.regexp_extract(path, r"/year(?:_partition)?=([^/]+)/[^/]+$", 1).alias("year_partition"))
     if with_path:

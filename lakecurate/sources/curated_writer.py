@@ -3,20 +3,21 @@
 Spark's own Parquet writer cannot put per-file key/value entries into a
 footer, so files are written by PyArrow inside ``mapInArrow`` tasks:
 
-1. each row gets a deterministic shard inside its year label,
-   ``pmod(_pos, shards[label])``, so a label holding most of a table is
-   split into several files instead of one huge task;
-2. one shuffle, ``repartition(files, year_partition, _shard)``, brings each
-   (label, shard) group into one task; ``sortWithinPartitions`` groups it and,
-   when asked, orders its rows by the key so that rebuilds are byte-identical;
-3. the task streams each group into ``year=<label>/.tmp-...`` under the
+1. the files of all labels are numbered, and each row gets the number of a file
+   of its label from its position, so a label holding most of a table is
+   split into several files;
+2. one shuffle sends each file's rows to a task of their own
+   (``repartitionById``); ``sortWithinPartitions`` orders them by the key when
+   asked, so that rebuilds are byte-identical;
+3. the task streams its rows into ``year=<label>/.tmp-...`` under the
    table folder, adds the footer entries (row count and scrape-time range
    known only at the end), closes, and renames the file into place.  A file
    therefore appears only when complete; a stopped task leaves a hidden
    temporary file that readers ignore.
 
-Each task returns one status row per file, so the caller sees rows, sizes and
-failures per file without reading the data again.
+Each task returns one status row per file, so the caller sees rows, sizes,
+content digests and failures per file without reading the data again.  The files
+count once ``label_files.commit_label`` records them.
 """
 
 from __future__ import annotations
@@ -29,11 +30,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakecurate.operators.digests import row_hashes
 from lakecurate.sources.paths import filesystem
 from lakecurate.sources.scraped import POSITION_COL
 
 LABEL_COL = "year_partition"
-SHARD_COL = "_shard"
+FILE_COL = "_file"
+HASH_COLS = ("_hash_0", "_hash_1")
 
 # Footer entries stamped into every curated file, in this order.
 FOOTER_KEYS = (
@@ -64,6 +67,7 @@ STATUS_SCHEMA = T.StructType(
         T.StructField("scraped_at_min", T.StringType()),
         T.StructField("scraped_at_max", T.StringType()),
         T.StructField("flagged", T.LongType()),
+        T.StructField("hashes", T.ArrayType(T.LongType())),
         T.StructField("error", T.StringType()),
     ]
 )
@@ -111,21 +115,19 @@ class Provenance:
 class WriteOptions:
     """Codec, level, file sizing and ordering of a curated write.
 
-    ``rows_per_file`` bounds the rows of one file: a label with more rows is
-    split into ``ceil(rows / rows_per_file)`` shards (None keeps one file per
-    label).  ``order_rows`` sorts each file by the key for reproducible bytes.
-    Shard counts are planned from a seeded row sample of at most
-    ``profile_rows`` rows (the whole table when it is smaller).
+    ``rows_per_file`` and ``bytes_per_file`` (of text, before compression) bound
+    what a file is planned to hold: a label with more is split into as many files
+    as that takes (None: no bound).  ``order_rows`` sorts each file by the key for
+    reproducible bytes.
     """
 
     codec: str = "zstd"
     level: int = 3
     rows_per_file: int | None = 4_000_000
+    bytes_per_file: int | None = 4 << 30
     order_rows: bool = False
     row_group_rows: int = 262_144
     row_group_bytes: int = 128 << 20
-    profile_rows: int = 2_000_000
-    profile_seed: int = 17
 
     @property
     def level_entry(self) -> str:
@@ -144,15 +146,11 @@ def label_dir(label: str) -> str:
     return f"year={label}"
 
 
-def plan_shards(label_rows: dict[str, int], rows_per_file: int | None) -> dict[str, int]:
-    """Shards per label from its row count (at least one)."""
-    out = {}
-    for label, rows in label_rows.items():
-        if rows_per_file is None or rows_per_file <= 0:
-            out[label] = 1
-        else:
-            out[label] = max(1, -(-int(rows) // int(rows_per_file)))
-    return out
+def plan_shards(label_rows: dict[str, int], rows_per_file: int | None, label_bytes: dict[str, int] | None = None,
+                bytes_per_file: int | None = None) -> dict[str, int]:
+    """Files per label from its rows and bytes (at least one)."""
+    sizes = [(label_rows, rows_per_file), (label_bytes or {}, bytes_per_file)]
+    return {label: max([1, *(-(-size[label] // most) for size, most in sizes if most and label in size)]) for label in label_rows}
 
 
 def _arrow_compression(options: WriteOptions) -> tuple[str, int | None]:
@@ -161,9 +159,9 @@ def _arrow_compression(options: WriteOptions) -> tuple[str, int | None]:
     return options.codec.lower(), options.level
 
 
-def _make_task(root: str, table: str, columns: list[str], stats_col: str | None,
-               shards: dict[str, int], footer_args: dict, options: WriteOptions, prefix: str = "",
-               default_shards: int | None = None, flag_col: str | None = None):
+def _make_task(root: str, table: str, columns: list[str], stats_col: str | None, numbered: list[tuple[str, int, int, str]],
+               footer_args: dict, options: WriteOptions, flag_col: str | None = None):
+    """A task's work: write each file of ``numbered`` (label, shard, shards, name) whose rows arrive."""
     compression, level = _arrow_compression(options)
     level_entry = options.level_entry
     provenance: Provenance = footer_args["provenance"]
@@ -185,12 +183,11 @@ def _make_task(root: str, table: str, columns: list[str], stats_col: str | None,
         base = base.rstrip("/")
 
         class Open:
-            def __init__(self, label, shard):
-                self.label, self.shard = label, shard
-                self.n = shards.get(label, default_shards or 1)
-                folder = f"{base}/{table}/{label_dir(label)}"
-                name = file_name(shard, self.n, prefix)
-                self.rel = f"{table}/{label_dir(label)}/{name}"
+            def __init__(self, number):
+                self.number = number
+                self.label, self.shard, self.n, name = numbered[number]
+                folder = f"{base}/{table}/{label_dir(self.label)}"
+                self.rel = f"{table}/{label_dir(self.label)}/{name}"
                 self.final = f"{folder}/{name}"
                 self.tmp = f"{folder}/.tmp-{uuid.uuid4().hex}-{name}"
                 self.writer = None
@@ -201,6 +198,7 @@ def _make_task(root: str, table: str, columns: list[str], stats_col: str | None,
                 self.buffered = 0
                 self.buffered_bytes = 0
                 self.flagged = 0
+                self.hashes = np.zeros(2, np.int64)
                 self.error = None
                 try:
                     fs.create_dir(folder, recursive=True)
@@ -219,6 +217,7 @@ def _make_task(root: str, table: str, columns: list[str], stats_col: str | None,
                             self.smax = hi if self.smax is None else max(self.smax, hi)
                     if flag_col is not None:
                         self.flagged += int(pc.sum(pc.cast(rb.column(flag_col), pa.int64())).as_py() or 0)
+                    self.hashes += [rb.column(c).to_numpy().sum() for c in HASH_COLS]  # wraps around at 64 bits
                     out = pa.RecordBatch.from_arrays([rb.column(c) for c in columns], names=columns)
                     # A row group is cut at a row count or a byte size, whichever
                     # comes first, so wide rows never pile up in task memory.
@@ -277,7 +276,7 @@ def _make_task(root: str, table: str, columns: list[str], stats_col: str | None,
                         "shards": self.n, "path": self.rel, "rows": self.rows,
                         "size_bytes": None if self.error else size,
                         "scraped_at_min": self.smin, "scraped_at_max": self.smax, "flagged": self.flagged,
-                        "error": self.error,
+                        "hashes": self.hashes.tolist(), "error": self.error,
                     }],
                     schema=STATUS_ARROW,
                 )
@@ -286,23 +285,14 @@ def _make_task(root: str, table: str, columns: list[str], stats_col: str | None,
         for batch in batches:
             if batch.num_rows == 0:
                 continue
-            lab = np.asarray(batch.column(LABEL_COL).to_numpy(zero_copy_only=False), dtype=object)
-            sh = batch.column(SHARD_COL).to_numpy(zero_copy_only=False)
-            change = np.ones(len(lab), dtype=bool)
-            change[1:] = (lab[1:] != lab[:-1]) | (sh[1:] != sh[:-1])
-            starts = np.flatnonzero(change)
-            ends = np.append(starts[1:], len(lab))
-            for s, e in zip(starts, ends):
-                if sh[s] is None or (isinstance(sh[s], float) and sh[s] != sh[s]):
-                    continue
-                if default_shards is None and lab[s] not in shards:
-                    continue
-                key = (lab[s], int(sh[s]))
-                if current is None or (current.label, current.shard) != key:
+            files = batch.column(FILE_COL).to_numpy()
+            cuts = [0, *(np.flatnonzero(np.diff(files)) + 1).tolist(), len(files)]
+            for start, end in zip(cuts, cuts[1:]):
+                if current is None or current.number != files[start]:
                     if current is not None:
                         yield current.close()
-                    current = Open(*key)
-                current.add(batch.slice(int(s), int(e - s)))
+                    current = Open(int(files[start]))
+                current.add(batch.slice(start, end - start))
         if current is not None:
             yield current.close()
 
@@ -317,7 +307,7 @@ def _status_arrow():
             ("table_name", pa.string()), ("year_partition", pa.string()), ("shard", pa.int32()),
             ("shards", pa.int32()), ("path", pa.string()), ("rows", pa.int64()),
             ("size_bytes", pa.int64()), ("scraped_at_min", pa.string()),
-            ("scraped_at_max", pa.string()), ("flagged", pa.int64()), ("error", pa.string()),
+            ("scraped_at_max", pa.string()), ("flagged", pa.int64()), ("hashes", pa.list_(pa.int64())), ("error", pa.string()),
         ]
     )
 
@@ -338,53 +328,36 @@ def write_curated(
     options: WriteOptions = WriteOptions(),
     stats_col: str | None = "scraped_at",
     key_col: str = "internal_id",
-    name_prefix: str = "",
-    default_shards: int | None = None,
-    skip_labels: tuple[str, ...] = (),
+    prefixes: dict[str, str] | None = None,
     flag_col: str | None = None,
 ) -> DataFrame:
     """Write ``curated`` under ``<root>/<table>/year=<label>/`` and return one status row per file.
 
     ``curated`` holds ``columns`` (written to the files), ``year_partition``,
-    ``_pos`` and ``stats_col``.  ``shards`` gives the shard count of labels;
-    with ``default_shards`` None only those labels are written, otherwise any
-    other label is written with ``default_shards`` files.  ``skip_labels`` are
-    never written.  ``flag_col`` (boolean) is counted per file as ``flagged``.
-    The result is lazy: the write runs when it is collected (one small row per
-    file).
+    ``_pos`` and ``stats_col``.  ``shards`` gives the number of files of each label
+    to write; rows of other labels are left out.  ``prefixes`` start the file names
+    of labels whose present files must stay whole.  ``flag_col`` (boolean) is
+    counted per file as ``flagged``.  The result is lazy: the write runs when it is
+    collected (one small row per file).
     """
-    labels = sorted(shards)
-    if not labels and default_shards is None:
+    numbered = [(label, i, n, file_name(i, n, (prefixes or {}).get(label, ""))) for label, n in sorted(shards.items()) for i in range(n)]
+    if not numbered:
         return curated.sparkSession.createDataFrame([], STATUS_SCHEMA)
-    label = F.col(LABEL_COL)
-    count = F.lit(None).cast("int")
-    if labels:
-        shard_map = F.create_map(*[x for lab in labels for x in (F.lit(lab), F.lit(int(shards[lab])))])
-        count = F.try_element_at(shard_map, label)
-    if default_shards is not None:
-        count = F.coalesce(count, F.lit(int(default_shards)))
-    if skip_labels:
-        count = F.when(label.isin(*sorted(skip_labels)), F.lit(None).cast("int")).otherwise(count)
-    # Rows of labels not being written get a NULL shard and are dropped before
+    first = {label: number for number, (label, shard, _, _) in reversed(list(enumerate(numbered))) if shard == 0}
+    known = F.create_map(*[x for label, n in sorted(shards.items()) for x in (F.lit(label), F.struct(F.lit(first[label]).alias("first"), F.lit(n).alias("n")))])
+    place = F.try_element_at(known, F.col(LABEL_COL))
+    # Rows of labels not being written get no file and are dropped before
     # the shuffle.  The row number keeps this filter above the curation
     # projections; pushed below, it would repeat the whole curation.
-    rows = curated.withColumns({SHARD_COL: F.pmod(F.col(POSITION_COL), count).cast("int"), "_row": F.monotonically_increasing_id()})
-    rows = rows.where(F.col(SHARD_COL).isNotNull() & (F.col("_row") >= 0)).drop("_row")
-    n_files = max(1, sum(int(shards[lab]) for lab in labels if lab not in set(skip_labels)))
-    order = [LABEL_COL, SHARD_COL]
-    if options.order_rows:
-        order += [key_col, POSITION_COL]
-    extra = [c for c in (stats_col, flag_col) if c]
-    needed = list(dict.fromkeys(columns + [LABEL_COL, SHARD_COL] + extra))
-    grouped = rows.repartition(n_files, LABEL_COL, SHARD_COL).sortWithinPartitions(*order).select(*needed)
-    task = _make_task(
-        root, table, list(columns), stats_col, {k: int(v) for k, v in shards.items()},
-        {"provenance": provenance, "source_db": source_db, "source_db_sha256": source_db_sha256},
-        options,
-        name_prefix,
-        default_shards,
-        flag_col,
-    )
+    hashes = dict(zip(HASH_COLS, row_hashes(columns)))
+    rows = curated.withColumns({FILE_COL: (place["first"] + F.pmod(F.col(POSITION_COL), place["n"])).cast("int"),
+                                "_row": F.monotonically_increasing_id(), **hashes})
+    rows = rows.where(F.col(FILE_COL).isNotNull() & (F.col("_row") >= 0)).drop("_row")
+    order = [FILE_COL, *([key_col, POSITION_COL] if options.order_rows else [])]
+    needed = list(dict.fromkeys([*columns, FILE_COL, *HASH_COLS, *(c for c in (stats_col, flag_col) if c)]))
+    grouped = rows.repartitionById(len(numbered), FILE_COL).sortWithinPartitions(*order).select(*needed)
+    task = _make_task(root, table, list(columns), stats_col, numbered,
+                      {"provenance": provenance, "source_db": source_db, "source_db_sha256": source_db_sha256}, options, flag_col)
     return grouped.mapInArrow(task, STATUS_SCHEMA)
 
 
@@ -410,11 +383,11 @@ def write_native(
     labels = sorted(shards)
     shard_map = F.create_map(*[x for lab in labels for x in (F.lit(lab), F.lit(int(shards[lab])))])
     rows = curated.withColumn(
-        SHARD_COL, F.pmod(F.col(POSITION_COL), F.try_element_at(shard_map, F.col(LABEL_COL))).cast("int")
-    ).where(F.col(SHARD_COL).isNotNull())
-    order = [LABEL_COL, SHARD_COL] + ([key_col, POSITION_COL] if options.order_rows else [])
+        "_shard", F.pmod(F.col(POSITION_COL), F.try_element_at(shard_map, F.col(LABEL_COL))).cast("int")
+    ).where(F.col("_shard").isNotNull())
+    order = [LABEL_COL, "_shard"] + ([key_col, POSITION_COL] if options.order_rows else [])
     n_files = max(1, sum(int(v) for v in shards.values()))
-    out = rows.repartition(n_files, LABEL_COL, SHARD_COL).sortWithinPartitions(*order).select(*columns, LABEL_COL)
+    out = rows.repartition(n_files, LABEL_COL, "_shard").sortWithinPartitions(*order).select(*columns, LABEL_COL)
     compression = "uncompressed" if options.level_entry == "none" else options.codec.lower()
     writer = out.write.mode(mode).partitionBy(LABEL_COL).option("compression", compression)
     if compression == "zstd":

@@ -2,9 +2,9 @@
 
 New source files in a folder are read as micro-batches.  Each batch is
 curated with the same projection as the batch job and appended to the
-year-partitioned tree through the footer-stamping writer; files of a batch are
-named after the batch id, so a batch replayed after a failure rewrites the
-same names instead of adding copies.  Progress lives in the checkpoint
+year-partitioned tree through the footer-stamping writer.  Each batch has a record of
+its files in every label that it adds to, so a batch replayed after a failure takes
+the place of its first attempt, also with another number of files.  Progress lives in the checkpoint
 folder, so a stopped stream resumes where it left off, neither losing nor
 repeating rows.  A late row simply lands in its own year label.
 
@@ -22,7 +22,7 @@ from lakecurate.operators.curate import MALFORMED_FLAG, curate, labelled_rows
 from lakecurate.operators.gazetteer import Gazetteer
 from lakecurate.operators.specs import TableSpec
 from lakecurate.sources.curated_writer import STATUS_SCHEMA, Provenance, WriteOptions, plan_shards, write_curated
-from lakecurate.plans.convert import id_counts, planned_label_rows
+from lakecurate.plans.convert import commit_files, profile_source
 from lakecurate.sources.scraped import POSITION_COL
 
 
@@ -35,25 +35,23 @@ def _converter(spec: TableSpec, gazetteer: Gazetteer, out: str, provenance: Prov
     def convert_batch(batch: DataFrame, batch_id: int) -> None:
         with_pos = batch.withColumn(
             POSITION_COL, F.xxhash64(*[F.col(c) for c in batch.columns if c != POSITION_COL]))
-        kept = id_counts(with_pos, spec)["kept"]
-        if kept == 0:
+        profile = profile_source(with_pos, spec)
+        if not profile["source_rows"]:
             return
-        shards = plan_shards(planned_label_rows(with_pos, spec, kept, options), options.rows_per_file)
+        shards = plan_shards(profile["label_rows"], options.rows_per_file, profile["label_bytes"], options.bytes_per_file)
         keep = tuple(c for c in (spec.scraped_at, POSITION_COL) if c not in spec.columns) + (MALFORMED_FLAG,)
         cur = curate(with_pos, spec, gazetteer, keep=keep)
         stats = spec.scraped_at if spec.scraped_at in batch.columns else None
-        status = write_curated(
+        name = batch_file_prefix(batch_id)
+        status = [r.asDict() for r in write_curated(
             cur, out, spec.name, list(spec.columns), shards,
             provenance=provenance, source_db=source_db, source_db_sha256=source_db_sha256, options=options,
-            stats_col=stats, key_col=spec.primary_key, name_prefix=batch_file_prefix(batch_id),
-            default_shards=1, flag_col=MALFORMED_FLAG,
-        ).collect()
+            stats_col=stats, key_col=spec.primary_key, prefixes=dict.fromkeys(shards, name), flag_col=MALFORMED_FLAG,
+        ).collect()]
+        commit_files(out, status, profile["label_rows"], name)
         failed = [s for s in status if s["error"]]
         if failed:
             raise RuntimeError(f"batch {batch_id}: {len(failed)} files failed: {failed[0]['error']}")
-        written = sum(int(s["rows"]) for s in status)
-        if written != kept:
-            raise RuntimeError(f"batch {batch_id}: wrote {written} rows of {kept}")
         # Per-batch status (rows, files, malformed JSON) beside the tree, in a folder readers skip.
         # A replayed batch adds a newer attempt; readers keep the newest attempt of each batch.
         import time

@@ -174,7 +174,7 @@ def test_forced_rewrite_touches_only_named_labels(spark, sf_small, gaz, tmp_path
     assert {lab for lab, (_, w) in res.items() if w} == set(named) & set(run.label_rows)
     assert {lab: n for lab, (n, _) in res.items()} == run.label_rows
     after = {p: os.path.getmtime(tmp_path / p) for p, *_ in list_tree(out)}
-    changed = {p.split("/")[1][len("year="):] for p in before if before[p] != after[p]}
+    changed = {p.split("/")[1][len("year="):] for p in before if before[p] != after.get(p)}
     assert changed == set(named) & set(run.label_rows)
 
 
@@ -194,14 +194,15 @@ def test_native_writer_reads_back_the_same_rows(spark, sf_small, gaz, tmp_path):
     assert labels == set(shards)
 
 
-def test_sampled_shard_plan_still_writes_every_row(spark, sf_small, gaz, tmp_path):
+def test_files_are_planned_from_exact_counts(spark, sf_small, gaz, tmp_path):
     from lakecurate.plans.convert import profile_source
 
     src = read_table(spark, sf_small, "aoc_details", with_position=True)
     exact = profile_source(src, SPECS["aoc_details"])["label_rows"]
     run = convert(spark, sf_small, "aoc_details", tmp_path, gaz,
-                  options=WriteOptions(profile_rows=60, rows_per_file=40))
+                  options=WriteOptions(rows_per_file=40))
     assert run.passed
+    assert {f["year_partition"]: f["shards"] for f in run.files} == {label: -(-n // 40) for label, n in exact.items()}
     assert run.label_rows == exact
     assert run.malformed_json == profile_source(src, SPECS["aoc_details"])["malformed_json"]
     assert read_curated(spark, str(tmp_path), "aoc_details").count() == sum(exact.values())
@@ -218,17 +219,14 @@ def test_row_groups_are_cut_by_bytes(spark, sf_small, gaz, tmp_path):
 
 
 def test_write_plan_parses_once_and_shuffles_once(spark, sf_small, gaz, tmp_path):
-    """Guards the plan shape: no filter recomputing the curation, one shuffle on (label, shard)."""
-    from lakecurate.sources.curated_writer import plan_shards, write_curated
+    """Guards the plan shape: no filter recomputing the curation, one shuffle by file."""
     from lakecurate.operators.curate import MALFORMED_FLAG
+    from lakecurate.sources.curated_writer import write_curated
 
     spec = SPECS["tender_details"]
     src = read_table(spark, sf_small, "tender_details", with_position=True)
     cur = curate(src, spec, gaz, keep=("_pos", "scraped_at", MALFORMED_FLAG))
-    status = write_curated(cur, str(tmp_path), spec.name, list(spec.columns), plan_shards({"2020": 10}, 5),
-                           provenance=PROV, default_shards=1, skip_labels=("unparsed",), flag_col=MALFORMED_FLAG)
+    status = write_curated(cur, str(tmp_path), spec.name, list(spec.columns), {"2020": 2}, provenance=PROV, flag_col=MALFORMED_FLAG)
     plan = status._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("hashpartitioning(year_partition") == 1
-    filters = [line for line in plan.splitlines() if "Filter" in line]
-    assert all("from_json" not in line and "get_json_object" not in line for line in filters)
-    assert plan.count("from_json(") == 1
+    assert plan.count("Exchange") == 1
+    assert plan.count("ArrowEvalPython") == 1

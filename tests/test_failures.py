@@ -43,12 +43,12 @@ def test_any_difference_from_the_baseline_raises(spark):
 
 def test_gazetteer_follows_its_sources(spark, sf_small, sf_odd, tmp_path):
     for name in context.GAZETTEER_TABLES:
-        shutil.copy(f"{sf_small}/{name}.parquet", tmp_path)
+        shutil.copyfile(f"{sf_small}/{name}.parquet", tmp_path / f"{name}.parquet")
     first = context.gazetteer(spark, str(tmp_path))
     assert context.gazetteer(spark, str(tmp_path)) is first
     read_table(spark, sf_small, "state_synonyms").limit(1).write.mode("overwrite").parquet(f"{tmp_path}/new")
     part = next((tmp_path / "new").glob("part-*.parquet"))
-    shutil.copy(part, tmp_path / "state_synonyms.parquet")
+    shutil.copyfile(part, tmp_path / "state_synonyms.parquet")
     assert len(context.gazetteer(spark, str(tmp_path)).entries) < len(first.entries)
 
 

@@ -1,7 +1,5 @@
 """JSON text as written, strict validity, and values that end where they should."""
 
-
-
 from lakecurate.functions.dates import parse_scrape_timestamp
 from lakecurate.functions.json_text import flatten_json, json_problem, json_text
 from lakecurate.operators.profiles import duplicate_keys
@@ -19,6 +17,15 @@ CASES = [
     ('{"a": 1}{"a": 2}', None, "invalid"),
     ('{"a": 1} junk }', None, "invalid"),
     ('{"a": null, "a": "x"}', None, None),
+    ('{"b": {"a": 5.0}, "a": "1.50"}', "1.50", None),
+    ('{"b": {"a": {"x": 1}}, "a": "{y}"}', "{y}", None),
+    ('{"b": {"a": null}, "a": "1", "a": "2"}', "1", None),
+    ('{"a": 1}] x', None, "invalid"),
+    ('{"b": "\\"a\\": 3", "a": -1.50E+2}', "-1.50E+2", None),
+    ('{"a": [1.50, {"x": "é", "y": null}, true]}', '[1.50,{"x":"é","y":null},true]', None),
+    ('{"a": "\\ud83d half", "b": 1}', "\ufffd half", None),
+    ('{"a": NaN}', None, "invalid"),
+    ('{"a": ' * 100_000, None, "invalid"),
     ("\n", None, "empty"),
     ("\t", None, "empty"),
     (None, None, "null"),
