@@ -13,20 +13,20 @@ import hashlib
 import os
 import re
 import struct
-import unicodedata
+import sys
 
 import numpy as np
 import pyarrow as pa
-import regex
 import sentencepiece
+import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakecurate.llm.texts import blocks, plain, read_table
 
-#: The split pattern of the rank files: {L} letters, {N} numbers, {W} white space as Unicode defines them.
-SPLIT_PATTERN = r" ?[{L}]+|'(?:[stmd]|re|ve|ll)| ?[{N}]+| ?[^{W}{L}{N}]+|[{W}]+(?![^{W}])|[{W}]+"
-WHITE_SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
+#: The split pattern of the rank files: {L} letters, {N} numbers, {W} white space.
+SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{W}{L}{N}]+|[{W}]+(?![^{W}])|[{W}]+"
+CLASSES = {"L": r"\p{L}", "N": r"\p{N}", "W": r"\s"}
 #: Parts whose ids a worker remembers, at most.
 REMEMBERED_PARTS = 100_000
 
@@ -67,11 +67,24 @@ def sentencepiece_model(tokens: list[bytes]) -> bytes:
     return b"".join(_field(1, p) for p in pieces) + _field(2, trainer) + _field(3, normalizer)
 
 
-def _ranges(category: str) -> str:
-    """The characters up to U+FFFF of a general category, as ranges for a character class."""
-    member = np.array([unicodedata.category(chr(c))[0] == category for c in range(0x10000)] + [False])
-    edges = np.flatnonzero(np.diff(member, prepend=False))
-    return "".join(f"\\u{a:04x}-\\u{b - 1:04x}" for a, b in edges.reshape(-1, 2))
+def character_classes() -> dict[str, str]:
+    """The members of each class by the Unicode version of the tiktoken library, as ranges for a character class.
+
+    Every engine has tables of another version, and a letter unknown to one would be split off its word.
+    """
+    every = "".join(map(chr, [*range(0xD800), *range(0xE000, sys.maxunicode + 1)]))
+    found = {}
+    for name, pattern in CLASSES.items():
+        matching = tiktoken.Encoding(name, pat_str=pattern, mergeable_ranks={bytes([i]): i for i in range(256)}, special_tokens={})
+        codes = np.frombuffer(bytes(matching.encode_ordinary(every)).decode().encode("utf-32-le"), np.uint32).astype(int)
+        runs = np.split(codes, np.flatnonzero(np.diff(codes) > 1) + 1)
+        found[name] = "".join(f"\\U{run[0]:08x}-\\U{run[-1]:08x}" for run in runs)
+    return found
+
+
+def _short(members: str) -> str:
+    """Those ranges of a character class that end by U+FFFF."""
+    return "".join(members[i : i + 21] for i in range(0, len(members), 21) if int(members[i + 13 : i + 21], 16) <= 0xFFFF)
 
 
 def _fill(pattern: str, **classes: str) -> str:
@@ -81,10 +94,10 @@ def _fill(pattern: str, **classes: str) -> str:
 
 
 class ByteBpe:
-    """Encodes texts to token ids and back; it travels to workers as its list of tokens."""
+    """Encodes texts to token ids and back; it travels to workers as its list of tokens and character classes."""
 
     def __init__(self, tokens: list[bytes]) -> None:
-        self.tokens = tokens
+        self.tokens, self.classes = tokens, character_classes()
 
     @classmethod
     def from_ranks(cls, path: str) -> ByteBpe:
@@ -96,13 +109,13 @@ class ByteBpe:
         return cls([ranks[i] for i in range(len(ranks))])
 
     def __getstate__(self) -> dict:
-        return {"tokens": self.tokens}
+        return {"tokens": self.tokens, "classes": self.classes}
 
     def _load(self) -> None:
         self.model = sentencepiece.SentencePieceProcessor(model_proto=sentencepiece_model(self.tokens))
-        # the standard engine is much faster, but only on classes without characters beyond U+FFFF
-        self.split_short = re.compile(_fill(SPLIT_PATTERN, L=_ranges("L"), N=_ranges("N"), W=WHITE_SPACE)).findall
-        self.split_any = regex.compile(_fill(SPLIT_PATTERN, L=r"\p{L}", N=r"\p{N}", W=WHITE_SPACE)).findall
+        # matching is much faster with classes that end by U+FFFF
+        self.split_short = re.compile(_fill(SPLIT_PATTERN, **{name: _short(members) for name, members in self.classes.items()})).findall
+        self.split_any = re.compile(_fill(SPLIT_PATTERN, **self.classes)).findall
         self.whole = {token: struct.pack("<I", i) for i, token in enumerate(self.tokens)}
         self.known: dict[str, bytes] = {}
 

@@ -2,7 +2,8 @@
 
 Every source gets a share of all words.  A source short of its target gives
 whole extra copies first; the fraction left is an inclusion probability for
-each of its documents.  The cube method turns these into yes or no while the
+each of its documents.  A document that is a large part of its source's target is settled
+first and the others' probabilities make up for it.  The cube method turns these into yes or no while the
 number of documents and of words stays balanced: blocks of documents run the
 flight phase in parallel, each leaves up to two undecided documents, and
 these meet in larger blocks until one small landing problem per source is left.
@@ -26,6 +27,8 @@ BLOCK_DOCS, MERGED_BLOCKS = 5_000, 1_000
 SETTLED = 1e-9
 #: Documents per source kept back for the landing problem.
 WAITING_DOCS = 12
+#: A document with this share of its source's target is settled before the others.
+LARGE_SHARE = 0.02
 
 
 def source_targets(totals: DataFrame, max_repeats: int = MAX_REPEATS) -> DataFrame:
@@ -130,6 +133,32 @@ def balanced(units: DataFrame, largest_source: int) -> DataFrame:
     return result.drop("order", "block")
 
 
+def _with_rates(units: DataFrame) -> DataFrame:
+    """Add how often each document is taken on average: a whole number for large ones, one rate for a source's others.
+
+    A source has at most ``MAX_REPEATS / LARGE_SHARE`` large documents.  Taken from the
+    largest on, each gets the copies that keep their number near the source's rate.
+    Where the others can't make up for these, or are too few to, all have the same rate.
+    """
+    folder = work_folder(units.sparkSession, "mixing-large")
+    even = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
+    is_large = (F.col("size") >= LARGE_SHARE * F.col("target")) & (F.col("size") > 0)
+    seen = F.row_number().over(Window.partitionBy("source").orderBy(F.desc("size"), F.col("doc_id").asc_nulls_last()))
+    large = units.filter(is_large).withColumns({"even": even, "seen": seen})
+    copies = F.floor(F.col("even") * F.col("seen") + 0.5) - F.floor(F.col("even") * (F.col("seen") - 1) + 0.5)
+    taken = large.withColumn("copies", copies).groupBy("source", "even", "source_size", "target", "source_docs").agg(
+        F.sum("size").alias("size"), F.sum(F.col("size") * F.col("copies")).alias("taken"), F.count("*").alias("n"))
+    rest = (F.col("target") - F.col("taken")) / (F.col("source_size") - F.col("size"))
+    able = (F.col("source_docs") - F.col("n") > WAITING_DOCS) & (F.col("size") < F.col("source_size"))
+    taken.select(F.col("source").alias("_source"), F.when(able, rest).alias("rest")).filter(F.col("rest").between(0, MAX_REPEATS)).write.parquet(folder)
+    settled = units.sparkSession.read.parquet(folder)
+    joined = units.join(settled, F.col("source").eqNullSafe(F.col("_source")), "left").withColumns({"even": even, "large": is_large & F.col("_source").isNotNull()})
+    order = Window.partitionBy("source", "large").orderBy(F.desc("size"), F.col("doc_id").asc_nulls_last())
+    numbered = joined.filter("large").withColumn("seen", F.row_number().over(order)).withColumn("rate", copies.cast("double"))
+    others = joined.filter("NOT large").withColumn("rate", F.coalesce("rest", "even"))
+    return others.select(*units.columns, "rate").unionByName(numbered.select(*units.columns, "rate"))
+
+
 def mix(sizes: DataFrame) -> DataFrame:
     """Decide how often every document is taken.
 
@@ -146,9 +175,8 @@ def mix(sizes: DataFrame) -> DataFrame:
     source_targets(totals).write.parquet(folder)
     targets = spark.read.parquet(folder)
     largest = targets.agg(F.coalesce(F.max("source_docs"), F.lit(0))).first()[0]
-    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     named = targets.withColumnRenamed("source", "_source")
-    rated = sized.join(named, F.col("source").eqNullSafe(F.col("_source"))).drop("_source").withColumn("rate", rate)
+    rated = _with_rates(sized.join(named, F.col("source").eqNullSafe(F.col("_source"))).drop("_source"))
     units = rated.withColumns({"whole": F.floor("rate"), "chance": F.col("rate") - F.floor("rate")}).drop("rate")
     is_sure = F.col("chance") < SETTLED
     chosen = balanced(units.filter(~is_sure), largest).unionByName(units.filter(is_sure).withColumn("chance", F.lit(0.0)))

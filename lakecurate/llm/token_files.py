@@ -13,7 +13,9 @@ import os
 import struct
 import uuid
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from itertools import chain
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from lakecurate.llm.texts import blocks, plain, read_table
+from lakecurate.llm.texts import BLOCK_BYTES, blocks, plain, read_table
 from lakecurate.session import stored, work_folder
 from lakecurate.sources.paths import filesystem
 
@@ -31,6 +33,8 @@ BLOCK_IDS = 1 << 16
 #: The end of a file: ids, documents, blocks, bits per id, ids per block, and the format's name.
 END = "<qqqii8s"
 FORMAT = b"packids1"
+#: Words whose ids a task remembers, about, and words encoded at once.
+REMEMBERED_WORDS, PORTION = 1_000_000, 5_000
 #: Stands for a document without an id.
 NO_ID = -(2**63)
 
@@ -40,14 +44,21 @@ DOCUMENTS = "doc_id long, start long, n_tokens long, ids_crc32 long"
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
     """Each id in ``bits`` bits, lowest bit first, one after another; the last byte is filled up with zeros."""
-    columns = np.unpackbits(ids.astype("<u4").view(np.uint8).reshape(-1, 4), axis=1, bitorder="little")
-    if columns[:, bits:].any():
+    if len(ids) and int(ids.max()) >> bits:
         raise ValueError(f"an id needs more than {bits} bits")
+    octets = ids.astype("<u4").view(np.uint8).reshape(-1, 4)
+    if bits % 8 == 0:
+        return octets[:, : bits // 8].tobytes()
+    columns = np.unpackbits(octets, axis=1, bitorder="little")
     return np.packbits(columns[:, :bits], bitorder="little").tobytes()
 
 
 def unpack(data: bytes, count: int, bits: int) -> np.ndarray:
     """The ``count`` ids that :func:`pack` put into ``data``."""
+    if bits % 8 == 0:
+        octets = np.zeros((count, 4), np.uint8)
+        octets[:, : bits // 8] = np.frombuffer(data, np.uint8).reshape(count, bits // 8)
+        return octets.view("<u4").ravel()
     columns = np.zeros((count, 32), np.uint8)
     columns[:, :bits] = np.unpackbits(np.frombuffer(data, np.uint8), bitorder="little", count=count * bits).reshape(count, bits)
     return np.packbits(columns, axis=1, bitorder="little").view("<u4").ravel()
@@ -114,25 +125,69 @@ class Reader:
         return np.concatenate(found)[start - first * self.block_ids : end - first * self.block_ids]
 
 
-def encode(texts: pa.LargeStringArray, tokenizer: Tokenizer, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all texts one after another, each text's followed by ``end_id``, and the number of ids of each.
+class WordEncoder:
+    """Encodes texts with a BPE tokenizer that treats what white space separates alone.
 
-    The tokenizer must treat what white space separates alone.  Then every
-    different word is encoded once, however often it occurs.
+    Then every different word needs to be encoded only once, however often it
+    occurs.  The tokenizer must also treat punctuation after letters alone.
     """
-    words = pc.split_pattern_regex(texts, "[ \t\n\r]+")
-    counts = pc.list_value_length(words).to_numpy(zero_copy_only=False)
-    coded = words.flatten().dictionary_encode()
-    known = [x.ids for x in tokenizer.encode_batch(coded.dictionary.to_pylist(), add_special_tokens=False)]
-    known.append([end_id])
-    which = np.insert(coded.indices.to_numpy().astype(np.int64), np.cumsum(counts), len(known) - 1)
-    sizes = np.array([len(ids) for ids in known])
-    begins = np.cumsum(sizes) - sizes
-    length = sizes[which]
-    ends = np.cumsum(length)
-    places = np.arange(ends[-1] if len(ends) else 0) + np.repeat(begins[which] - ends + length, length)
-    per_text = np.diff(ends[np.cumsum(counts + 1) - 1], prepend=0)
-    return np.concatenate([np.array(ids, np.uint32) for ids in known])[places], per_text
+
+    def __init__(self, tokenizer: Tokenizer, end_id: int):
+        self.tokenizer, self.end_id = tokenizer, end_id
+        suffix = tokenizer.model.end_of_word_suffix
+        self.ends_word = np.zeros(tokenizer.get_vocab_size(), bool)
+        self.ends_word[[i for token, i in tokenizer.get_vocab().items() if suffix and token.endswith(suffix)]] = True
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known: dict[str, int] = {}
+        self.ids, self.ends = np.array([self.end_id], np.uint32), np.array([0, 1])  # the first entry closes a text
+
+    def _add(self, words: list[str], ids: np.ndarray, sizes: np.ndarray) -> None:
+        self.known.update(zip(words, range(len(self.ends) - 1, len(self.ends) - 1 + len(words)), strict=True))
+        self.ids, self.ends = np.concatenate([self.ids, ids]), np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes, dtype=np.int64)])
+
+    def _ids(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of known words, by their numbers, one after another, and how many each has."""
+        sizes = np.diff(self.ends)[numbers]
+        ends = np.cumsum(sizes)
+        return self.ids[np.arange(ends[-1] if len(ends) else 0) + np.repeat(self.ends[numbers] - ends + sizes, sizes)], sizes
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode ``words``: letters many at once, and punctuation after letters apart from them."""
+        stems = [word.rstrip(punctuation) for word in words]
+        pairs = {word: (stem, word[len(stem) :]) for word, stem in zip(words, stems, strict=True) if len(stem) < len(word) and stem.isalpha()}
+        new = [x for x in dict.fromkeys(x for word in words for x in pairs.get(word, (word,))) if x not in self.known]
+        letters, others = [x for x in new if x.isalpha()], [x for x in new if not x.isalpha()]
+        for at in range(0, len(letters), PORTION):
+            part = letters[at : at + PORTION]
+            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(part)], add_special_tokens=False)[0].ids, np.uint32)
+            ends = np.flatnonzero(self.ends_word[ids])
+            if len(ends) == len(part):
+                self._add(part, ids, np.diff(ends, prepend=-1))
+            else:  # the tokenizer doesn't take all these characters for letters
+                others += part
+        for at in range(0, len(others), PORTION):  # the tokenizer's results take far more memory than their ids
+            found = [x.ids for x in self.tokenizer.encode_batch_fast(others[at : at + PORTION], add_special_tokens=False)]
+            self._add(others[at : at + PORTION], np.fromiter(chain.from_iterable(found), np.uint32), np.array([len(x) for x in found]))
+        ids, sizes = self._ids(np.array([self.known[x] for pair in pairs.values() for x in pair], np.int64))
+        self._add(list(pairs), ids, sizes.reshape(-1, 2).sum(axis=1))
+
+    def encode(self, texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts one after another, each text's followed by the end id, and the number of ids of each."""
+        for space in "\t\n\r":
+            texts = pc.replace_substring(texts, space, " ")
+        words = pc.split_pattern(texts, " ")
+        counts = pc.list_value_length(words).to_numpy(zero_copy_only=False)
+        coded = words.flatten().dictionary_encode()
+        different = coded.dictionary.to_pylist()
+        if len(self.known) > REMEMBERED_WORDS:
+            self._forget()
+        self._learn([word for word in different if word not in self.known])
+        numbers = np.fromiter(map(self.known.__getitem__, different), np.int64, len(different))
+        which = np.insert(numbers[coded.indices.to_numpy()], np.cumsum(counts), 0)
+        ids, sizes = self._ids(which)
+        return ids, np.diff(np.cumsum(sizes)[np.cumsum(counts + 1) - 1], prepend=0)
 
 
 def write_ids(docs: DataFrame, folder: str, tokenizer_json: str, end_id: int) -> DataFrame:
@@ -150,15 +205,15 @@ def write_ids(docs: DataFrame, folder: str, tokenizer_json: str, end_id: int) ->
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark has a task for every core
-        tokenizer, writer = Tokenizer.from_str(shared.value), None
+        encoder, writer = WordEncoder(Tokenizer.from_str(shared.value), end_id), None
         store, inside = filesystem(folder)
         store.create_dir(inside, recursive=True)
         name = f"{uuid.uuid4().hex}.ids"
         for batch in batches:
             names = pc.fill_null(batch["doc_id"], NO_ID).to_numpy()
-            for at, part in blocks(plain(batch["text"])):
+            for at, part in blocks(plain(batch["text"]), 2 * BLOCK_BYTES):
                 writer = writer or Writer(store.open_output_stream(f"{inside}/{name}", compression=None), bits)
-                ids, lengths = encode(part, tokenizer, end_id)
+                ids, lengths = encoder.encode(part)
                 writer.add(names[at : at + len(part)], lengths, ids)
         if writer:
             documents, ids = writer.close()

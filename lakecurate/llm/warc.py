@@ -28,6 +28,8 @@ INDEX = "file string, offset long, length long, page_id long, url string, digest
 RECORDS = "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, payload binary"
 #: Records this close together are fetched in one read, which grows to the second size at most unless one record is longer.
 MAX_GAP, MAX_READ = 64 << 10, 8 << 20
+#: Bytes of records that one task reads, about.
+TASK_BYTES = 16 << 20
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -117,8 +119,14 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
 
 
 def read_records(chosen: DataFrame, folder: str) -> DataFrame:
-    """Read the records of the given index rows back from the archives under ``folder``."""
-    placed = chosen.select("file", "offset", "length").repartitionByRange("file", "offset").sortWithinPartitions("file", "offset")
+    """Read the records of the given index rows back from the archives under ``folder``.
+
+    The index is small beside the archives, so the number of tasks follows the
+    length of the records and not that of the index.
+    """
+    size, records = chosen.agg(F.coalesce(F.sum("length"), F.lit(0)), F.count("*")).first()
+    tasks = max(1, -(-size // TASK_BYTES), min(chosen.sparkSession.sparkContext.defaultParallelism, records // 1000))
+    placed = chosen.select("file", "offset", "length").repartitionByRange(tasks, "file", "offset").sortWithinPartitions("file", "offset")
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, inside = filesystem(folder)

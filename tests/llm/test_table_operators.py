@@ -28,6 +28,17 @@ def test_archives_give_every_page_back(spark):
     assert warc.read_records(warc.write_archives(pages_frame(spark), empty), empty).count() == 0
 
 
+def test_reading_tasks_grow_with_the_archives(spark, monkeypatch):
+    pages = spark.range(400).selectExpr("id AS page_id", "'u' AS url", "repeat(sha2(string(id), 256), 20) AS html")
+    folder = work_folder(spark, "archives")
+    index = warc.write_archives(pages, folder)
+    size = index.agg(F.sum("length")).first()[0]
+    for tasks in (1, 7):
+        monkeypatch.setattr(warc, "TASK_BYTES", -(-size // tasks))
+        records = warc.read_records(index, folder)
+        assert records.rdd.getNumPartitions() == tasks and records.count() == 400
+
+
 def pages_frame(spark):
     return spark.createDataFrame([], "page_id long, url string, html string")
 
@@ -83,6 +94,19 @@ def test_repeated_rows_are_one_query_and_one_neighbour(spark):
     assert len({r.vec_id for r in found}) == 10 and [r.vec_id for r in found if r.rank == 1] == [7]
 
 
+def test_one_long_document_does_not_upset_its_source(spark):
+    rng = np.random.default_rng(9)
+    for share in (0.2, 0.45, 0.9):  # of the source's words in one document
+        sizes = rng.integers(1, 300, 200).tolist()
+        rows = [(i, "a", n) for i, n in enumerate([*sizes, int(sum(sizes) * share / (1 - share))])] + [(1000 + i, "b", 150) for i in range(150)]
+        mixed = mixing.mix(spark.createDataFrame(rows, "doc_id long, source string, size long")).collect()
+        assert len(mixed) == len(rows) and {r.copies for r in mixed} <= {0, 1, 2, 3}
+        if share < 0.5:  # beyond, either choice is far off
+            for source in "ab":
+                taken, target = (sum(r.size * r.copies for r in mixed if r.source == source), next(r.target for r in mixed if r.source == source))
+                assert abs(taken - target) <= 0.005 * target + 150
+
+
 def test_mix_meets_targets_and_repeats(spark, monkeypatch):
     monkeypatch.setattr(mixing, "BLOCK_DOCS", 300)
     rng = np.random.default_rng(4)

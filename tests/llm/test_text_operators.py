@@ -141,6 +141,10 @@ def test_encoding_matches_tiktoken_and_decodes(docs):
     for text, ids in zip(texts, tokens.encode(texts), strict=True):
         assert np.frombuffer(ids, "<u4").tolist() == judge.encode_ordinary(text)
         assert tokens.decode(ids) == text.encode()
+    # every character in a word, in texts with and without characters beyond U+FFFF
+    every = [chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000]
+    for text in ("".join(f"a{c}b1{c} " for c in every[i : i + 5000]) + end for i in range(0, len(every), 5000) for end in ("", "😀")):
+        assert np.frombuffer(tokens.encode([text])[0], "<u4").tolist() == judge.encode_ordinary(text)
     for i, row in by_id(bpe.round_trip(docs)).items():
         text = BASE if i is None else TEXTS[i] or ""
         assert row.decoded_sha256 == hashlib.sha256(text.encode()).hexdigest()

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from lakecurate.llm.texts import plain
-from lakecurate.llm.token_files import Reader, Writer, encode, pack, read_documents, unpack, write_ids
+from lakecurate.llm.token_files import Reader, WordEncoder, Writer, pack, read_documents, unpack, write_ids
 
 
 @pytest.fixture(scope="module")
@@ -60,7 +60,7 @@ ODD_TEXTS = ["", " ", "The QUICK fox's  tail\tand\nmore\r\n", "naïve été ́
 
 
 def test_words_encode_like_whole_texts(tokenizer):
-    ids, lengths = encode(plain(pa.array([*ODD_TEXTS, None])), tokenizer, 1)
+    ids, lengths = WordEncoder(tokenizer, 1).encode(plain(pa.array([*ODD_TEXTS, None])))
     whole = [x.ids + [1] for x in tokenizer.encode_batch([*ODD_TEXTS, ""], add_special_tokens=False)]
     assert [x.tolist() for x in np.split(ids, np.cumsum(lengths)[:-1])] == whole
 
@@ -68,7 +68,7 @@ def test_words_encode_like_whole_texts(tokenizer):
 @given(st.lists(st.text(st.characters(exclude_categories=["Cs"]), max_size=30), min_size=1, max_size=5))
 @settings(deadline=None, max_examples=300)
 def test_any_text_encodes_like_the_whole(tokenizer, texts):
-    ids, _ = encode(plain(pa.array(texts)), tokenizer, 1)
+    ids, _ = WordEncoder(tokenizer, 1).encode(plain(pa.array(texts)))
     assert ids.tolist() == [i for x in tokenizer.encode_batch(texts, add_special_tokens=False) for i in [*x.ids, 1]]
 
 
