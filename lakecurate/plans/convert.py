@@ -31,7 +31,7 @@ from lakecurate.functions.dates import DEFAULT_MAX_YEAR, DEFAULT_MIN_YEAR
 from lakecurate.operators.digests import digest_text
 from lakecurate.sources.curated_tree import footer_scan, label_records, list_tree
 from lakecurate.sources.curated_writer import Provenance, WriteOptions, plan_shards, write_curated
-from lakecurate.sources.label_files import commit_label
+from lakecurate.sources.label_files import FILE_FACTS, commit_label
 from lakecurate.sources.paths import filesystem
 from lakecurate.sources.scraped import POSITION_COL
 
@@ -110,7 +110,7 @@ def committed_labels(spark: SparkSession, root: str, table: str) -> dict[str, di
     sound: dict[str, list[str]] = {}
     for path, _, label, _ in listed:
         found = footers[path]
-        if found["rows"] == records[label].files[path.rpartition("/")[2]] and (found["kv_metadata"] or {}).get("year_partition") == label:
+        if found["rows"] == records[label].files[path.rpartition("/")[2]]["rows"] and (found["kv_metadata"] or {}).get("year_partition") == label:
             sound.setdefault(label, []).append(path)
     return {label: {"rows": records[label].rows, "files": paths, "digest": records[label].digest}
             for label, paths in sound.items() if len(paths) == len(records[label].files)}
@@ -231,7 +231,7 @@ def commit_files(root: str, files: list[dict], planned: dict[str, int], batch: s
         found = sum(int(f["rows"]) for f in own)
         if not problem and found == rows:
             sums = [sum(column) for column in zip(*[f["hashes"] for f in own])]
-            commit_label(root, own[0]["table_name"], label, {f["path"].rpartition("/")[2]: int(f["rows"]) for f in own}, digest_text(sums), batch)
+            commit_label(root, own[0]["table_name"], label, {f["path"].rpartition("/")[2]: {k: f[k] for k in FILE_FACTS} for f in own}, digest_text(sums), batch)
             continue
         fs, base = filesystem(root)
         for f in own:

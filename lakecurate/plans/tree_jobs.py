@@ -168,13 +168,29 @@ def footer_metadata_scan(spark: SparkSession, root: str) -> DataFrame:
 def build_manifest(spark: SparkSession, root: str) -> DataFrame:
     """Every curated file with table, label, rows, size, SHA-256 and footer entries; also written as JSON with totals."""
     out, _ = ctx.converted_tree(spark, root)
-    manifest = stored(manifest_of(spark, out), "manifest")
-    write_json_report(f"{out}/_reports/manifest.json", manifest_document(manifest.collect()))
+    return write_manifest(spark, out, work_folder(spark, "manifest"))
+
+
+def write_manifest(spark: SparkSession, out: str, folder: str) -> DataFrame:
+    """Write the manifest of a tree under ``folder``: a JSON line per file in ``files``, and ``totals.json``.
+
+    Right after a conversion no file is read again, since its writer recorded what
+    the manifest says.  Only files changed since are read.
+    """
+    recorded = stored(tree.recorded_files(spark, out), "recorded")
+    changed = recorded.filter("sha256 IS NULL").select("path", "table_name", "year_partition", "size_bytes")
+    manifest = recorded.filter("sha256 IS NOT NULL")
+    if not changed.isEmpty():
+        manifest = stored(manifest.unionByName(manifest_of(spark, out, changed)), "manifest")
+    manifest.write.json(f"{folder}/files")
+    totals = [r.asDict() for r in ig.manifest_totals(manifest).collect()]
+    write_json_report(f"{folder}/totals.json", {"as_of": ctx.RUN_TIMESTAMP, "source_url": ctx.SOURCE_URL, "totals": totals})
     return manifest
 
 
-def manifest_of(spark: SparkSession, out: str) -> DataFrame:
-    inv = tree.file_inventory(spark, out)
+def manifest_of(spark: SparkSession, out: str, inventory: DataFrame | None = None) -> DataFrame:
+    """The manifest of a tree, or of the files of an ``inventory``, read from the files themselves."""
+    inv = inventory if inventory is not None else tree.file_inventory(spark, out)
     footers = tree.footer_scan(spark, out, inv)
     digests = tree.file_digests(spark, out, inv).select("path", "sha256")
     return inv.join(footers, "path").join(digests, "path").select(
@@ -257,7 +273,7 @@ def footer_check_of(spark: SparkSession, out: str) -> DataFrame:
 def verify_manifest_digests(spark: SparkSession, root: str) -> DataFrame:
     """Re-hash the tree and compare every file with the manifest taken after conversion."""
     out, _ = ctx.converted_tree(spark, root)
-    manifest = stored(manifest_of(spark, out).select("path", "size_bytes", "sha256"), "manifest")
+    manifest = write_manifest(spark, out, work_folder(spark, "manifest")).select("path", "size_bytes", "sha256")
     current = tree.file_digests(spark, out)
     return ig.verify_against_manifest(manifest, current)
 

@@ -178,6 +178,46 @@ def footer_scan(spark: SparkSession, root: str, inventory: DataFrame | None = No
     return _spread(inv.select("path")).mapInArrow(task, FOOTER_SCHEMA)
 
 
+MANIFEST_SCHEMA = T.StructType([*INVENTORY_SCHEMA[:3], FOOTER_SCHEMA["rows"], INVENTORY_SCHEMA["size_bytes"], DIGEST_SCHEMA["sha256"],
+                                FOOTER_SCHEMA["kv_metadata"]])
+
+
+def recorded_files(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, size, digest and footer of every file that counts, as they were recorded when it was written.
+
+    No file is opened: tasks list the label folders and read the records there.  A
+    file that isn't recorded, or has another size since, has NULL in these columns.
+    """
+    import pyarrow.fs as pafs
+
+    fs, base = _fs(root)
+    tables = fs.get_file_info(pafs.FileSelector(base, allow_not_found=True))
+    folders = [f.path[len(base) + 1 :] for t in tables if t.type == pafs.FileType.Directory and not _hidden(t.base_name)
+               for f in fs.get_file_info(pafs.FileSelector(t.path)) if f.type == pafs.FileType.Directory and not _hidden(f.base_name)]
+
+    def task(batches):
+        import pyarrow as pa
+
+        fs, base = _fs(root)
+        schema = pa.schema([("path", pa.string()), ("table_name", pa.string()), ("year_partition", pa.string()), ("rows", pa.int64()),
+                            ("size_bytes", pa.int64()), ("sha256", pa.string()), ("kv_metadata", pa.map_(pa.string(), pa.string()))])
+        for batch in batches:
+            for folder in batch["folder"].to_pylist():
+                sizes = {f.base_name: f.size for f in fs.get_file_info(pafs.FileSelector(f"{base}/{folder}")) if f.type == pafs.FileType.File}
+                known = {name: facts for record in read_records(fs, f"{base}/{folder}", list(sizes)).values() for name, facts in record.files.items()}
+                found = []
+                for name in sorted(known or (n for n in sizes if n.endswith(".parquet") and not _hidden(n))):
+                    if name in sizes:
+                        facts = known.get(name, {}) if known.get(name, {}).get("size_bytes") == sizes[name] else {}
+                        kv = facts.get("kv_metadata")
+                        found.append({**facts, "kv_metadata": kv and list(kv.items()), "path": f"{folder}/{name}", "size_bytes": sizes[name],
+                                      "table_name": folder.split("/")[0], "year_partition": _label(folder)})
+                yield pa.RecordBatch.from_pylist(found, schema=schema)
+
+    listed = spark.createDataFrame([(f,) for f in sorted(folders)], "folder string")
+    return listed.repartition(max(1, min(len(folders) // 16, 4096))).mapInArrow(task, MANIFEST_SCHEMA)
+
+
 def file_digests(spark: SparkSession, root: str, inventory: DataFrame | None = None,
                  chunk_bytes: int = 8 << 20) -> DataFrame:
     """Size and lower-case hex SHA-256 of each listed file, streamed in chunks.

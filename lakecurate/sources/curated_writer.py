@@ -23,6 +23,7 @@ count once ``label_files.commit_label`` records them.
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 from dataclasses import dataclass, field
 
 import pyspark
@@ -68,6 +69,8 @@ STATUS_SCHEMA = T.StructType(
         T.StructField("scraped_at_max", T.StringType()),
         T.StructField("flagged", T.LongType()),
         T.StructField("hashes", T.ArrayType(T.LongType())),
+        T.StructField("sha256", T.StringType()),
+        T.StructField("kv_metadata", T.MapType(T.StringType(), T.StringType())),
         T.StructField("error", T.StringType()),
     ]
 )
@@ -159,6 +162,31 @@ def _arrow_compression(options: WriteOptions) -> tuple[str, int | None]:
     return options.codec.lower(), options.level
 
 
+class HashedFile:
+    """An output stream that digests what is written to it."""
+
+    def __init__(self, stream):
+        self.stream, self.digest, self.size = stream, hashlib.sha256(), 0
+
+    def write(self, data) -> int:
+        self.digest.update(data)
+        self.size += len(data)
+        return self.stream.write(data)
+
+    def tell(self) -> int:
+        return self.size
+
+    def flush(self) -> None:
+        self.stream.flush()
+
+    def close(self) -> None:
+        self.stream.close()
+
+    @property
+    def closed(self) -> bool:
+        return self.stream.closed
+
+
 def _make_task(root: str, table: str, columns: list[str], stats_col: str | None, numbered: list[tuple[str, int, int, str]],
                footer_args: dict, options: WriteOptions, flag_col: str | None = None):
     """A task's work: write each file of ``numbered`` (label, shard, shards, name) whose rows arrive."""
@@ -239,15 +267,16 @@ def _make_task(root: str, table: str, columns: list[str], stats_col: str | None,
                     return
                 tbl = pa.Table.from_batches(self.buffer)
                 if self.writer is None:
+                    self.file = HashedFile(fs.open_output_stream(self.tmp))
                     self.writer = pq.ParquetWriter(
-                        self.tmp, tbl.schema, filesystem=fs, compression=compression,
+                        self.file, tbl.schema, compression=compression,
                         compression_level=level, store_schema=False, write_statistics=True,
                     )
                 self.writer.write_table(tbl, row_group_size=max(1, tbl.num_rows))
                 self.buffer, self.buffered, self.buffered_bytes = [], 0, 0
 
             def close(self):
-                size = None
+                size, meta = None, {}
                 if not self.error:
                     try:
                         self.flush()
@@ -255,7 +284,8 @@ def _make_task(root: str, table: str, columns: list[str], stats_col: str | None,
                                                  self.rows, self.smin, self.smax, level_entry)
                         self.writer.add_key_value_metadata(meta)
                         self.writer.close()
-                        size = fs.get_file_info(self.tmp).size
+                        self.file.close()
+                        size = self.file.tell()
                         fs.move(self.tmp, self.final)
                     except Exception as exc:
                         self.error = f"{type(exc).__name__}: {exc}"
@@ -263,6 +293,7 @@ def _make_task(root: str, table: str, columns: list[str], stats_col: str | None,
                     try:
                         if self.writer is not None:
                             self.writer.close()
+                            self.file.close()
                     except Exception:
                         pass
                     try:  # only the temporary file this task made
@@ -277,6 +308,7 @@ def _make_task(root: str, table: str, columns: list[str], stats_col: str | None,
                         "size_bytes": None if self.error else size,
                         "scraped_at_min": self.smin, "scraped_at_max": self.smax, "flagged": self.flagged,
                         "hashes": self.hashes.tolist(), "error": self.error,
+                        "sha256": None if self.error else self.file.digest.hexdigest(), "kv_metadata": list(meta.items()),
                     }],
                     schema=STATUS_ARROW,
                 )
@@ -307,7 +339,8 @@ def _status_arrow():
             ("table_name", pa.string()), ("year_partition", pa.string()), ("shard", pa.int32()),
             ("shards", pa.int32()), ("path", pa.string()), ("rows", pa.int64()),
             ("size_bytes", pa.int64()), ("scraped_at_min", pa.string()),
-            ("scraped_at_max", pa.string()), ("flagged", pa.int64()), ("hashes", pa.list_(pa.int64())), ("error", pa.string()),
+            ("scraped_at_max", pa.string()), ("flagged", pa.int64()), ("hashes", pa.list_(pa.int64())),
+            ("sha256", pa.string()), ("kv_metadata", pa.map_(pa.string(), pa.string())), ("error", pa.string()),
         ]
     )
 

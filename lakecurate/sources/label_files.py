@@ -1,7 +1,7 @@
 """Which files of a label's folder hold its rows.
 
 A finished write leaves a small record beside its files that names them, with
-their rows and a digest of their content.  Readers go by the records: files of a
+their rows, sizes, SHA-256 and footers, and a digest of the label's content.  Readers go by the records: files of a
 write that failed or was stopped never count, and a rewrite takes effect at once,
 when its record replaces the earlier one, whatever the number of files of each.
 Stream batches keep a record each, so a batch written again replaces its own
@@ -21,19 +21,20 @@ from pyarrow import fs as pafs
 from lakecurate.sources.paths import filesystem
 
 RECORD, SUPERSEDED = "_files", "_superseded-"
+FILE_FACTS = ("rows", "size_bytes", "sha256", "kv_metadata")
 
 
 @dataclass(frozen=True)
 class LabelRecord:
-    """Rows per file name, the digest of all rows (see ``operators.digests``), and the names of records that no longer count."""
+    """What is known of each file by name (see ``FILE_FACTS``), the digest of all rows (see ``operators.digests``), and the names of records that no longer count."""
 
-    files: dict[str, int]
+    files: dict[str, dict]
     digest: str | None = None
     replaces: list[str] = field(default_factory=list)
 
     @property
     def rows(self) -> int:
-        return sum(self.files.values())
+        return sum(facts["rows"] for facts in self.files.values())
 
 
 def is_record(name: str) -> bool:
@@ -50,8 +51,8 @@ def read_records(store: pafs.FileSystem, folder: str, names: list[str]) -> dict[
     return {name: record for name, record in found.items() if name not in gone}
 
 
-def commit_label(root: str, table: str, label: str, files: dict[str, int], digest: str | None = None, batch: str = "") -> None:
-    """Make ``files`` (name and rows) the content of a label, or of a stream ``batch`` in it; none empties it."""
+def commit_label(root: str, table: str, label: str, files: dict[str, dict], digest: str | None = None, batch: str = "") -> None:
+    """Make ``files`` (facts by name) the content of a label, or of a stream ``batch`` in it; none empties it."""
     store, base = filesystem(root)
     folder = f"{base.rstrip('/')}/{table}/year={label}"
     names = [info.base_name for info in store.get_file_info(pafs.FileSelector(folder)) if info.type == pafs.FileType.File]

@@ -2,46 +2,25 @@
 
 Reports are small documents (one entry per table, partition or file), so they
 are assembled from collected summary rows and written as one JSON file.
-Manifests with very many files can instead be written as JSON lines by Spark
-with :func:`write_json_lines`.
 """
 
 from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from lakecurate.sources.paths import filesystem
 
 
 def write_json_report(path: str, document: dict) -> str:
-    """Write ``document`` to ``path`` (any filesystem PyArrow knows) and return the path."""
-    import pyarrow.fs as pafs
-
-    fs, p = pafs.FileSystem.from_uri(path)
-    parent = p.rsplit("/", 1)[0]
-    fs.create_dir(parent, recursive=True)
+    """Write ``document`` to ``path`` (any store that Spark and PyArrow know) and return the path."""
+    fs, p = filesystem(path)
+    fs.create_dir(p.rsplit("/", 1)[0], recursive=True)
     with fs.open_output_stream(p) as fh:
         fh.write(json.dumps(document, indent=2, sort_keys=False, default=str).encode("utf-8"))
     return path
 
 
 def read_json_report(path: str) -> dict:
-    import pyarrow.fs as pafs
-
-    fs, p = pafs.FileSystem.from_uri(path)
+    fs, p = filesystem(path)
     with fs.open_input_stream(p) as fh:
         return json.loads(fh.read().decode("utf-8"))
-
-
-def nested_document(rows: DataFrame, group_col: str, item_cols: list[str], items_name: str) -> DataFrame:
-    """One JSON text per ``group_col`` with its rows as a sorted array of structs."""
-    items = F.sort_array(F.collect_list(F.struct(*[F.col(c) for c in item_cols])))
-    return rows.groupBy(group_col).agg(items.alias(items_name)).select(
-        group_col, F.to_json(F.struct(F.col(group_col), F.col(items_name))).alias("document")
-    )
-
-
-def write_json_lines(df: DataFrame, path: str) -> None:
-    """Write a DataFrame as JSON lines with Spark (for manifests of any size)."""
-    df.write.mode("errorifexists").json(path)
