@@ -18,6 +18,7 @@ from lakecurate.plans import context as ctx
 from lakecurate.plans.convert import ConversionError, TableRun, convert_table, run_summary
 from lakecurate.session import stored, work_folder
 from lakecurate.sources import curated_tree as tree
+from lakecurate.sources.byte_ranges import fetch_rows, row_group_index
 from lakecurate.sources.curated_writer import WriteOptions
 from lakecurate.sources.reports import read_json_report, write_json_report
 from lakecurate.sources.recompress import file_order_check, recompress_tree as recompress_files
@@ -278,6 +279,20 @@ def verify_manifest_digests(spark: SparkSession, root: str) -> DataFrame:
     return ig.verify_against_manifest(manifest, current)
 
 
+def layout_for_range_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Write a tree whose row groups hold one state each, with an index of their byte ranges, and read every state back by these.
+
+    One row per table, label and state with its rows, row groups and bytes.
+    """
+    out, _ = ctx.converted_tree(spark, root, options=WriteOptions(row_groups_by="state"), fresh=True)
+    index = stored(row_group_index(spark, out, "state"), "range-index")
+    keys = ["table_name", "year_partition", "value"]
+    held = index.groupBy(*keys).agg(F.sum("rows").alias("rows"), F.count("*").alias("row_groups"), F.sum("length").alias("bytes"))
+    fetched = fetch_rows(index, out, "state").groupBy(*[F.col(k).alias(f"_{k}") for k in keys]).agg(F.sum("rows_read_back").alias("rows_read_back"))
+    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
+    return held.join(fetched, same).select("table_name", "year_partition", F.col("value").alias("state"), "rows", "row_groups", "bytes", "rows_read_back")
+
+
 def deterministic_file_order(spark: SparkSession, root: str) -> DataFrame:
     """Award listings written with rows ordered by key; per file, whether the order holds."""
     out, _ = _convert_one(spark, root, "aoc_tenders", ORDERED)

@@ -121,7 +121,8 @@ class WriteOptions:
     ``rows_per_file`` and ``bytes_per_file`` (of text, before compression) bound
     what a file is planned to hold: a label with more is split into as many files
     as that takes (None: no bound).  ``order_rows`` sorts each file by the key for
-    reproducible bytes.
+    reproducible bytes.  With ``row_groups_by`` a file's rows are sorted by that
+    column and no row group holds two of its values.
     """
 
     codec: str = "zstd"
@@ -131,6 +132,7 @@ class WriteOptions:
     order_rows: bool = False
     row_group_rows: int = 262_144
     row_group_bytes: int = 128 << 20
+    row_groups_by: str | None = None
 
     @property
     def level_entry(self) -> str:
@@ -162,6 +164,14 @@ def _arrow_compression(options: WriteOptions) -> tuple[str, int | None]:
     return options.codec.lower(), options.level
 
 
+def parts_by(batch, column: str) -> list:
+    """Runs of rows of a sorted batch that have one value in ``column``."""
+    import pyarrow.compute as pc
+
+    ends = pc.run_end_encode(batch.column(column)).run_ends.to_pylist()
+    return [batch.slice(start, end - start) for start, end in zip([0, *ends], ends)]
+
+
 class HashedFile:
     """An output stream that digests what is written to it."""
 
@@ -237,6 +247,11 @@ def _make_task(root: str, table: str, columns: list[str], stats_col: str | None,
                 if self.error:
                     return
                 try:
+                    if options.row_groups_by:
+                        value = rb.column(options.row_groups_by)[0].as_py()
+                        if self.rows and value != self.value:
+                            self.flush()
+                        self.value = value
                     if stats_col is not None:
                         mm = pc.min_max(rb.column(stats_col))
                         lo, hi = mm["min"].as_py(), mm["max"].as_py()
@@ -324,7 +339,9 @@ def _make_task(root: str, table: str, columns: list[str], stats_col: str | None,
                     if current is not None:
                         yield current.close()
                     current = Open(int(files[start]))
-                current.add(batch.slice(start, end - start))
+                part = batch.slice(start, end - start)
+                for rows in parts_by(part, options.row_groups_by) if options.row_groups_by else [part]:
+                    current.add(rows)
         if current is not None:
             yield current.close()
 
@@ -386,7 +403,7 @@ def write_curated(
     rows = curated.withColumns({FILE_COL: (place["first"] + F.pmod(F.col(POSITION_COL), place["n"])).cast("int"),
                                 "_row": F.monotonically_increasing_id(), **hashes})
     rows = rows.where(F.col(FILE_COL).isNotNull() & (F.col("_row") >= 0)).drop("_row")
-    order = [FILE_COL, *([key_col, POSITION_COL] if options.order_rows else [])]
+    order = [FILE_COL, *([options.row_groups_by] if options.row_groups_by else []), *([key_col, POSITION_COL] if options.order_rows else [])]
     needed = list(dict.fromkeys([*columns, FILE_COL, *HASH_COLS, *(c for c in (stats_col, flag_col) if c)]))
     grouped = rows.repartitionById(len(numbered), FILE_COL).sortWithinPartitions(*order).select(*needed)
     task = _make_task(root, table, list(columns), stats_col, numbered,
