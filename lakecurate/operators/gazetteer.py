@@ -13,8 +13,8 @@ Two strategies produce the same tags:
   character trie, greedy so that the longest needle at each position wins) and
   keeps everything in one projection: no shuffle, no key, no join.  It suits
   gazetteers of up to some thousands of needles.
-* ``tag_by_join`` explodes the token n-grams of each text and joins them with
-  the needles, then keeps the best rank per text.  It suits dictionaries too
+* ``tag_by_join`` joins the phrases of each text with the needles, first by their
+  first token and then whole, and keeps the best rank per text.  It suits dictionaries too
   large for one expression.
 """
 
@@ -178,7 +178,8 @@ class Gazetteer:
 def tag_by_join(df: DataFrame, text_col: str, needles: DataFrame, *, out_col: str = "state", needle_col: str = "_needle") -> DataFrame:
     """Add each text's region and the needle that gave it, by joining its token n-grams with ``needles``.
 
-    Every n-gram of up to the longest needle's token count is looked up, and
+    A phrase is looked up only where some needle begins with its first token, and
+    only in the lengths that such needles have.  Of what is found,
     the best rank of each text is joined back by the text's digest, so rows
     need no key and repeated texts are no matter.  Texts without a needle, and
     NULL ones, have NULL in both columns.  The empty needle occurs where the
@@ -190,9 +191,13 @@ def tag_by_join(df: DataFrame, text_col: str, needles: DataFrame, *, out_col: st
     norm = normalise_tokens(F.col(text_col))
     tokens = df.where(F.col(text_col).isNotNull()).select(
         F.md5(text_col).alias("_k"), F.filter(F.split(norm, " "), lambda t: t != "").alias("_tok"), norm.contains("  ").alias("_blank"))
-    runs = F.transform(F.col("_tok"), lambda _, i: F.transform(
-        F.sequence(F.lit(1), F.least(F.lit(max_tokens), F.size("_tok") - i)), lambda n: F.array_join(F.slice("_tok", i + 1, n), " ")))
-    grams = tokens.select("_k", F.explode(F.array_distinct(F.flatten(runs))).alias("needle"))
+    # From every token on, as many tokens as the longest needle has; most end at the first join.
+    ahead = F.transform(F.col("_tok"), lambda _, i: F.array_join(F.slice("_tok", i + 1, max_tokens), " "))
+    phrases = tokens.select("_k", F.explode(F.array_distinct(ahead)).alias("_ahead")).withColumn("first", F.substring_index("_ahead", " ", 1))
+    begun = best_live.where("needle != ''").groupBy(F.substring_index("needle", " ", 1).alias("first")).agg(
+        F.collect_set(F.size(F.split("needle", " "))).alias("sizes"))
+    grams = phrases.join(begun, "first").select("_k", "_ahead", F.explode("sizes").alias("_n")).select(
+        "_k", F.expr("substring_index(_ahead, ' ', _n)").alias("needle"))
     blanks = tokens.where("_blank").select("_k", F.lit("").alias("needle"))
     best = grams.unionByName(blanks).join(best_live, "needle").groupBy("_k").agg(F.min(F.struct("rank", "target", "needle")).alias("_b"))
     found = best.select(F.col("_k").alias("_digest"), F.col("_b.target").alias(out_col), F.col("_b.needle").alias(needle_col))
