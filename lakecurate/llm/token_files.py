@@ -143,9 +143,12 @@ class WordEncoder:
         self.known: dict[str, int] = {}
         self.ids, self.ends = np.array([self.end_id], np.uint32), np.array([0, 1])  # the first entry closes a text
 
-    def _add(self, words: list[str], ids: np.ndarray, sizes: np.ndarray) -> None:
-        self.known.update(zip(words, range(len(self.ends) - 1, len(self.ends) - 1 + len(words)), strict=True))
-        self.ids, self.ends = np.concatenate([self.ids, ids]), np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes, dtype=np.int64)])
+    def _add(self, *found: tuple[list[str], np.ndarray, np.ndarray]) -> None:
+        """Remember words with their ids, one after another, and how many each has."""
+        for words, _, _ in found:
+            self.known.update(zip(words, range(len(self.known) + 1, len(self.known) + 1 + len(words)), strict=True))
+        sizes = np.concatenate([np.zeros(0, np.int64), *(sizes for _, _, sizes in found)])
+        self.ids, self.ends = np.concatenate([self.ids, *(ids for _, ids, _ in found)]), np.append(self.ends, self.ends[-1] + np.cumsum(sizes))
 
     def _ids(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of known words, by their numbers, one after another, and how many each has."""
@@ -158,20 +161,22 @@ class WordEncoder:
         stems = [word.rstrip(punctuation) for word in words]
         pairs = {word: (stem, word[len(stem) :]) for word, stem in zip(words, stems, strict=True) if len(stem) < len(word) and stem.isalpha()}
         new = [x for x in dict.fromkeys(x for word in words for x in pairs.get(word, (word,))) if x not in self.known]
-        letters, others = [x for x in new if x.isalpha()], [x for x in new if not x.isalpha()]
+        letters, others, found = [x for x in new if x.isalpha()], [x for x in new if not x.isalpha()], []
         for at in range(0, len(letters), PORTION):
             part = letters[at : at + PORTION]
             ids = np.array(self.tokenizer.encode_batch_fast([" ".join(part)], add_special_tokens=False)[0].ids, np.uint32)
             ends = np.flatnonzero(self.ends_word[ids])
             if len(ends) == len(part):
-                self._add(part, ids, np.diff(ends, prepend=-1))
+                found.append((part, ids, np.diff(ends, prepend=-1)))
             else:  # the tokenizer doesn't take all these characters for letters
                 others += part
         for at in range(0, len(others), PORTION):  # the tokenizer's results take far more memory than their ids
-            found = [x.ids for x in self.tokenizer.encode_batch_fast(others[at : at + PORTION], add_special_tokens=False)]
-            self._add(others[at : at + PORTION], np.fromiter(chain.from_iterable(found), np.uint32), np.array([len(x) for x in found]))
+            part = others[at : at + PORTION]
+            ids = [x.ids for x in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)]
+            found.append((part, np.fromiter(chain.from_iterable(ids), np.uint32), np.array([len(x) for x in ids])))
+        self._add(*found)
         ids, sizes = self._ids(np.array([self.known[x] for pair in pairs.values() for x in pair], np.int64))
-        self._add(list(pairs), ids, sizes.reshape(-1, 2).sum(axis=1))
+        self._add((list(pairs), ids, sizes.reshape(-1, 2).sum(axis=1)))
 
     def encode(self, texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts one after another, each text's followed by the end id, and the number of ids of each."""
