@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakecurate.functions.dates import OFFSET_SUFFIX
 from lakecurate.functions.json_text import json_valid_object
 
 SPECIAL_BUCKETS = ("unparsed", "pre_2000", "future_typo")
@@ -105,10 +104,6 @@ def unknown_json_keys(df: DataFrame, table: str, declared: tuple[str, ...], doc_
     )
 
 
-def has_offset_suffix(text_col: str) -> F.Column:
-    return F.coalesce(F.col(text_col).rlike(OFFSET_SUFFIX), F.lit(False))
-
-
 def changed_columns(df: DataFrame, table: str, key: str = "internal_id", columns: list[str] | None = None) -> DataFrame:
     """For keys found in two or more rows, how many changed each column between their rows.
 

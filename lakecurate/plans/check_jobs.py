@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lakecurate.operators import quality as qc
-from lakecurate.operators.specs import DETAIL_TABLES, SPECS, TABLE_NAMES
 from lakecurate.plans import context as ctx
 from lakecurate.plans import validate as v
 from lakecurate.sources.reports import write_json_report

@@ -162,12 +162,14 @@ def convert_table(
     With ``resume`` labels already committed are left byte for byte as they
     are; ``force_labels`` restricts the write to those labels and rewrites them, and
     empties those without source rows.  Rows in must equal rows out (written plus
-    kept labels), or the run is marked failed.
+    kept labels), or the run is marked failed.  A finished label keeps its rows until
+    all its new files are written, also without ``resume``.
     """
     if POSITION_COL not in source.columns:
         raise ValueError("source needs a _pos column; read it with read_table(with_position=True)")
     spark = source.sparkSession
-    done = committed_labels(spark, root, spec.name) if (resume or force_labels is not None) else {}
+    present = committed_labels(spark, root, spec.name)
+    done = present if resume or force_labels is not None else {}
     if resume and force_labels is None and done:
         ids = id_counts(source, spec)
         if sum(d["rows"] for d in done.values()) == ids["kept"]:
@@ -188,7 +190,7 @@ def convert_table(
         curated, root, spec.name, list(spec.columns), write,
         provenance=provenance or Provenance(), source_db=source_db, source_db_sha256=source_db_sha256, options=options,
         stats_col=spec.scraped_at if spec.scraped_at in source.columns else None, key_col=spec.primary_key,
-        prefixes=rewrite_prefixes(done, write), flag_col=MALFORMED_FLAG,
+        prefixes=rewrite_prefixes(present, write), flag_col=MALFORMED_FLAG,
     )
     run.files = [r.asDict() for r in status.collect()]
     for f in run.files:
@@ -210,11 +212,11 @@ def convert_table(
     return run
 
 
-def rewrite_prefixes(done: dict[str, dict], write: dict[str, int]) -> dict[str, str]:
+def rewrite_prefixes(present: dict[str, dict], write: dict[str, int]) -> dict[str, str]:
     """For finished labels that are written again, a start of file names that their present files don't have."""
     prefixes = {}
-    for label in done.keys() & write.keys():
-        first = done[label]["files"][0].rpartition("/")[2].partition("-data")[0]
+    for label in present.keys() & write.keys():
+        first = present[label]["files"][0].rpartition("/")[2].partition("-data")[0]
         prefixes[label] = f"r{int(first[1:]) + 1 if first[1:].isdigit() else 1}"
     return prefixes
 

@@ -43,9 +43,3 @@ def read_table(spark: SparkSession, root: str, name: str, *, with_position: bool
             F.xxhash64(F.col("_metadata.file_name"), F.col("_metadata.row_index")),
         )
     return spread_scan(df) if spread else df
-
-
-def content_position(df: DataFrame, exclude: tuple[str, ...] = ()) -> DataFrame:
-    """Add ``_pos`` as a hash of every column, for sources with no file position (streams)."""
-    cols = [F.col(c) for c in df.columns if c not in exclude and c != POSITION_COL]
-    return df.withColumn(POSITION_COL, F.xxhash64(*cols))

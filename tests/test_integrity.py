@@ -11,8 +11,8 @@ from lakecurate.operators.gazetteer import Gazetteer
 from lakecurate.operators.specs import SPECS
 from lakecurate.plans.convert import convert_table
 from lakecurate.plans.tree_jobs import footer_check_of, manifest_of
-from lakecurate.sources.curated_tree import file_digests, file_inventory, footer_scan, list_tree
-from lakecurate.sources.curated_writer import Provenance, WriteOptions
+from lakecurate.sources.curated_tree import file_digests, footer_scan, list_tree
+from lakecurate.sources.curated_writer import Provenance
 from lakecurate.sources.recompress import recompress_tree
 from lakecurate.sources.scraped import read_table
 

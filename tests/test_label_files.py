@@ -84,6 +84,9 @@ def test_failed_rewrite_leaves_the_label_whole(spark, source, gaz, tmp_path, mon
     run = convert_table(source, SPEC, gaz, str(tmp_path), force_labels=(label,), options=options)
     assert not run.passed and run.files_failed == 3
     assert digests(spark, tmp_path) == before and stamps(tmp_path) == files
+    full = convert_table(source, SPEC, gaz, str(tmp_path), resume=False, options=options)
+    assert not full.passed and digests(spark, tmp_path)[label] == before[label]
+    before, files = digests(spark, tmp_path), stamps(tmp_path)
     # stopped before its end: the new files are there, but don't count
     monkeypatch.setattr(convert_module, "commit_files", lambda *_: None)
     (tmp_path / "tenders" / f"year={label}" / "r1-data-00001-of-00003.parquet").rmdir()

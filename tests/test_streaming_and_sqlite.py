@@ -5,7 +5,6 @@ import shutil
 import sqlite3
 
 import pyarrow.parquet as pq
-import pytest
 from pyspark.sql import functions as F
 
 from lakecurate.operators.curate import curate
