@@ -13,8 +13,9 @@ SEEDS = (1, 2)
 
 def row_hashes(columns: list[str]) -> list[Column]:
     """A row's hashes.  Spark's hashes pass over NULLs, so each column's NULL mark is hashed too."""
-    parts = [x for c in columns for x in (F.col(c), F.col(c).isNull())]
-    return [F.xxhash64(F.lit(seed), *parts) for seed in SEEDS]
+    names = [f"`{c.replace('`', '``')}`" for c in columns]
+    parts = ", ".join(f"{name}, {name} IS NULL" for name in names)  # as SQL, one call instead of one per column
+    return [F.expr(f"xxhash64({seed}, {parts})") for seed in SEEDS]
 
 
 def digest_text(sums: Iterable[int]) -> str:
