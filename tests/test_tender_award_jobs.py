@@ -5,7 +5,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from lakecurate.plans.award_jobs import competition_profile, near_identical
+from lakecurate.plans.award_jobs import competition_profile, near_identical, signatures
 from lakecurate.plans.tender_jobs import change_history, tender_case_files
 from lakecurate.sources.scraped import read_table
 
@@ -71,3 +71,28 @@ def test_near_identical_matches_brute_force(spark):
 def test_near_identical_of_nothing(spark):
     empty = spark.createDataFrame([], "grp string, id string, text string")
     assert near_identical(empty).filter(F.lit(True)).count() == 0
+
+
+def test_near_identical_long_texts(spark):
+    draw = random.Random(7)
+    rows = []
+    for _ in range(12):
+        base = draw.sample([f"w{i}" for i in range(400)], draw.randrange(20, 130))
+        for _ in range(6):
+            kept = draw.sample(base, len(base) - draw.randrange(len(base) // 5))
+            rows.append(("g", f"id{draw.randrange(60):02d}", " ".join(kept + [f"new{draw.randrange(99)}" for _ in range(draw.randrange(4))])))
+    expected = {}
+    for (_, i, x), (_, j, y) in itertools.combinations(rows, 2):
+        both, either = len(set(x.split()) & set(y.split())), len(set(x.split()) | set(y.split()))
+        if i != j and 5 * both >= 4 * either:
+            expected[min(i, j), max(i, j)] = max(expected.get((min(i, j), max(i, j)), 0), both / either)
+    got = near_identical(spark.createDataFrame(rows, "grp string, id string, text string")).collect()
+    assert sorted((r.id_a, r.id_b, r.similarity) for r in got) == sorted((*ids, share) for ids, share in expected.items()) and len(got) > 50
+
+
+def test_texts_of_common_words_seldom_meet(spark):
+    draw = random.Random(3)
+    sets = spark.createDataFrame([("g", bytes([i // 256, i % 256]), sorted(draw.sample([f"w{w}" for w in range(60)], 12))) for i in range(2_000)],
+                                 "grp string, set binary, words array<string>")
+    met = signatures(sets).groupBy("key").count().agg(F.sum(F.expr("count * (count - 1) / 2"))).first()[0]
+    assert met < 2_000 * 1_999 / 2 / 100
