@@ -5,14 +5,15 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from lakecurate.operators.curate import curate
 from lakecurate.operators.digests import content_digests
 from lakecurate.operators.gazetteer import Gazetteer
 from lakecurate.operators.specs import SPECS
 from lakecurate.plans import convert as convert_module
 from lakecurate.plans.convert import committed_labels, convert_table
 from lakecurate.sources.curated_tree import list_tree, read_curated
-from lakecurate.sources.curated_writer import Provenance, WriteOptions
-from lakecurate.sources.scraped import read_table
+from lakecurate.sources.curated_writer import Provenance, WriteOptions, plan_shards, write_curated
+from lakecurate.sources.scraped import POSITION_COL, read_table
 from lakecurate.streaming.convert_stream import _converter
 
 SPEC = SPECS["tenders"]
@@ -59,6 +60,15 @@ def test_layout_does_not_depend_on_the_number_of_tasks(spark, source, gaz, tmp_p
     assert one == six and len(one) > len(digests(spark, tmp_path / "1"))
 
 
+def test_large_labels_are_split_and_sorted_only_if_asked(spark, source, gaz, tmp_path, capsys):
+    options = WriteOptions()
+    assert plan_shards({"a": 1_000_000, "b": 9}, options.rows_per_file, {"a": 2 << 30, "b": 900}, options.bytes_per_file) == {"a": 8, "b": 1}
+    rows = curate(source, SPEC, gaz, keep=(POSITION_COL,))
+    for ordered in (False, True):
+        write_curated(rows, str(tmp_path), "tenders", list(SPEC.columns), {"unparsed": 2}, provenance=Provenance(), options=WriteOptions(order_rows=ordered)).explain()
+        assert ("Sort [" in capsys.readouterr().out) == ordered
+
+
 def test_label_is_rewritten_with_more_and_fewer_files(spark, source, gaz, tmp_path):
     assert convert_table(source, SPEC, gaz, str(tmp_path)).passed
     before = digests(spark, tmp_path)
