@@ -16,6 +16,7 @@ from lakecurate.session import stored
 #: The curated columns that are searched, by table.
 SEARCHED = {"aoc_tenders": ["title"], "tenders": ["title"], "aoc_details": ["tender_description"], "tender_details": ["tender_title", "work_description"]}
 BLOCK_IDS = 1_000
+TEXTS_PER_TASK = 25_000
 
 
 def words(text: str) -> F.Column:
@@ -27,21 +28,26 @@ def word_index(texts: DataFrame, block_ids: int = BLOCK_IDS) -> DataFrame:
     """The ids that hold each word of a table, in order, cut into blocks of ``block_ids``.
 
     ``texts`` has table_name, internal_id and text.  Gives word, table_name, block,
-    records (ids of that word and table in all) and ids.  The entries are sorted
-    across tasks, and a word's place in its list is its place in its own task plus
-    what earlier tasks hold of it, so a word that every record has is no single
-    task's work.
+    records (ids of that word and table in all) and ids, sorted by the first three.  The
+    entries are sorted across tasks, and a word's place in its list is its place in its
+    own task plus what earlier tasks hold of it, so a word that every record has is no
+    single task's work.  The number of tasks grows with the texts.
     """
-    entries = texts.select("table_name", "internal_id", F.explode(words("text")).alias("word")).distinct()
-    placed = stored(entries.repartitionByRange("word", "table_name", "internal_id").withColumn("part", F.spark_partition_id()), "words")
-    held = placed.groupBy("word", "table_name", "part").agg(F.count("*").alias("n"))
+    tasks = max(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-texts.count() // TEXTS_PER_TASK))
+    entry = ["word", "table_name", "internal_id"]
+    spread = texts.repartition(tasks, "internal_id")  # before the words, since these take many times the room
+    entries = spread.select("table_name", "internal_id", F.explode(words("text")).alias("word")).distinct()
+    ordered = entries.repartitionByRange(tasks, *entry).sortWithinPartitions(*entry)
+    placed = stored(ordered.select("*", F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("row")), "words")
+    held = placed.groupBy("word", "table_name", "part").agg(F.count("*").alias("n"), F.min("row").alias("first"))
     listed = Window.partitionBy("word", "table_name")
-    before = held.select("word", "table_name", "part", F.sum("n").over(listed).alias("records"),
+    before = held.select("word", "table_name", "part", "first", F.sum("n").over(listed).alias("records"),
                          (F.sum("n").over(listed.orderBy("part")) - F.col("n")).alias("before"))
-    own = F.row_number().over(Window.partitionBy("word", "table_name", "part").orderBy("internal_id"))
-    numbered = placed.withColumn("own", own).join(before, ["word", "table_name", "part"])
-    block = F.floor((F.col("before") + F.col("own") - 1) / block_ids).cast("int").alias("block")
-    return numbered.groupBy("word", "table_name", block, "records").agg(F.sort_array(F.collect_list("internal_id")).alias("ids"))
+    numbered = placed.repartition(tasks, "word", "table_name", "part").join(before, ["word", "table_name", "part"])
+    block = F.floor((F.col("before") + F.col("row") - F.col("first")) / block_ids).cast("int")
+    order = ["word", "table_name", "block"]
+    blocks = numbered.withColumn("block", block).repartition(tasks, *order).groupBy(*order, "records").agg(F.sort_array(F.collect_list("internal_id")).alias("ids"))
+    return blocks.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
 
 
 def searched_texts(spark: SparkSession, root: str) -> DataFrame:
@@ -59,6 +65,4 @@ def searched_texts(spark: SparkSession, root: str) -> DataFrame:
 
 def search_word_index(spark: SparkSession, root: str) -> DataFrame:
     """The word index of all scraped records, written as a table sorted by word, table and block."""
-    index = word_index(searched_texts(spark, root))
-    order = ["word", "table_name", "block"]
-    return stored(index.select(*order, "records", "ids").repartitionByRange(*order).sortWithinPartitions(*order), "word-index")
+    return stored(word_index(searched_texts(spark, root)), "word-index")

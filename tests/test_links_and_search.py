@@ -6,7 +6,7 @@ from collections import defaultdict
 import pytest
 
 from lakecurate.plans.award_jobs import linked_suppliers, supplier_groups
-from lakecurate.plans.search_jobs import search_word_index, word_index
+from lakecurate.plans.search_jobs import TEXTS_PER_TASK, search_word_index, word_index
 
 AWARDS = "internal_id string, organisation_name string, selected_bidders string, selected_bidder_address string"
 
@@ -81,3 +81,11 @@ def test_search_index_is_stored_in_order(spark, sf_small):
     keys = [tuple(r) for r in index.select("word", "table_name", "block").collect()]
     assert len(keys) == len(set(keys)) > 100
     assert all(len(r.ids) == min(1000, r.records - 1000 * r.block) for r in index.collect())
+
+
+def test_word_index_takes_more_tasks_for_more_texts(spark, capsys):
+    texts = spark.range(12 * TEXTS_PER_TASK).selectExpr("'t' table_name", "string(id) internal_id", "if(id % 50000 = 0, 'word', null) text")
+    index = word_index(texts)
+    assert index.select("records").distinct().collect() == [(6,)]
+    index.explain()
+    assert ", 12), REPARTITION_BY_NUM" in capsys.readouterr().out
