@@ -25,6 +25,8 @@ BANDS, BAND_ROWS = 32, 7
 COORDINATES = BANDS * BAND_ROWS
 #: Members of a bucket that one task compares with each other or with as many others.
 BLOCK_MEMBERS = 1_000
+#: Bits of the map that tells which texts have candidates: 8 MB, however many texts there are.
+MAP_BITS = 1 << 26
 
 _BLANK = np.isin(np.arange(256), list(b" \t\n\x0b\x0c\r"))
 _BYTE_CODES = mixed(np.arange(1, 257, dtype=np.uint64))
@@ -140,10 +142,30 @@ def set_similarity(left: Column | str, right: Column | str) -> Column:
     return similarity(left, right)
 
 
-def _links(pairs: DataFrame, signatures: DataFrame) -> DataFrame:
+def likely_in(value: str, wanted: DataFrame) -> Column:
+    """Whether the hash in ``value`` is among those of ``wanted`` (one column): true for all of them and by chance for few others.
+
+    It looks into a bitmap of fixed size, so a table can be thinned out where it
+    lies before an exact join moves what is left.
+    """
+    place = F.pmod(F.col(wanted.columns[0]), F.lit(MAP_BITS)) + 1  # bits are numbered from 1
+    parts = wanted.select(place.alias("at")).groupBy(F.bitmap_bucket_number("at").alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("at")).alias("bits"))
+    bits = np.zeros(MAP_BITS // 8, np.uint8)
+    for row in parts.collect():
+        part = np.frombuffer(row.bits, np.uint8)
+        bits[(row.part - 1) * len(part) : row.part * len(part)] = part
+
+    @F.arrow_udf("boolean")
+    def look(values: pa.Array) -> pa.Array:
+        at = values.fill_null(0).to_numpy(zero_copy_only=False) % MAP_BITS
+        return pa.array((bits[at >> 3] >> (at & 7) & 1).astype(bool))
+
+    return look(value)
+
+
+def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Those of the pairs (a, b) whose shingle sets are similar enough."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("content")).distinct()
-    sets = _sets(wanted, signatures)
     joined = pairs.join(sets.select(F.col("content").alias("a"), F.col("s").alias("x")), "a").join(
         sets.select(F.col("content").alias("b"), F.col("s").alias("y")), "b")
     fits = F.least(F.length("x"), F.length("y")) >= SIMILARITY * F.greatest(F.length("x"), F.length("y"))
@@ -151,8 +173,9 @@ def _links(pairs: DataFrame, signatures: DataFrame) -> DataFrame:
 
 
 def _sets(wanted: DataFrame, signatures: DataFrame) -> DataFrame:
-    """The shingle set of each wanted content, once."""
-    return signatures.select("content", "shingles").join(wanted, "content").groupBy("content").agg(F.first("shingles").alias("s"))
+    """The shingle set of each wanted content, once.  Sets of other texts, mostly the bulk, stay where they are."""
+    near = signatures.select("content", "shingles").filter(likely_in("content", wanted))
+    return near.join(wanted, "content").groupBy("content").agg(F.first("shingles").alias("s"))
 
 
 def similar_members(sets: list[np.ndarray], classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -174,7 +197,7 @@ def similar_members(sets: list[np.ndarray], classes: np.ndarray) -> tuple[np.nda
     return left[once], right[once]
 
 
-def _links_between_classes(members: DataFrame, signatures: DataFrame) -> DataFrame:
+def _links_between_classes(members: DataFrame, sets: DataFrame) -> DataFrame:
     """Links between members of one bucket (band, content, class, n) that are in different classes so far."""
     blocks_of = F.ceil(F.col("n") / BLOCK_MEMBERS)
     own = F.pmod(F.xxhash64("content"), blocks_of)
@@ -186,7 +209,6 @@ def _links_between_classes(members: DataFrame, signatures: DataFrame) -> DataFra
         a, b = similar_members([np.frombuffer(x.as_py(), np.uint32) for x in table.column("s")], table.column("class").to_numpy())
         return pa.table({"a": contents[a], "b": contents[b]})
 
-    sets = _sets(members.select("content").distinct(), signatures)
     return dealt.join(sets, "content").groupBy("band", "low", "high").applyInArrow(link, "a long, b long").distinct()
 
 
@@ -206,19 +228,22 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     docs.select("doc_id", signed("text").alias("s")).select("doc_id", "s.*").write.parquet(f"{folder}/signed")
     signatures = spark.read.parquet(f"{folder}/signed")
 
-    members = signatures.select("content", F.explode("bands").alias("band")).distinct()
+    # dealt out once, for the buckets and for the join with them
+    members = signatures.select("content", "bands").distinct().select("content", F.explode("bands").alias("band")).repartition("band")
     buckets = members.groupBy("band").agg(F.min("content").alias("centre"), F.max("content").alias("last")).filter("centre < last").drop("last")
     members.join(buckets, "band").write.parquet(f"{folder}/members")
     shared = spark.read.parquet(f"{folder}/members")
+    _sets(shared.select("content").distinct(), signatures).write.parquet(f"{folder}/sets")
+    sets = spark.read.parquet(f"{folder}/sets")
     stars = shared.filter("content != centre").select(F.col("centre").alias("a"), F.col("content").alias("b")).distinct()
-    _links(stars, signatures).write.parquet(f"{folder}/links/step=1")
+    _links(stars, sets).write.parquet(f"{folder}/links/step=1")
     links = spark.read.parquet(f"{folder}/links/step=1")
 
     labelled = shared.join(components(links), F.col("content") == F.col("node"), "left").select(
         "band", "content", F.coalesce("component", "content").alias("class"))
     split = labelled.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high"), F.count("*").alias("n")).filter("low < high")
     labelled.join(split.select("band", "n"), "band").write.parquet(f"{folder}/split")
-    _links_between_classes(spark.read.parquet(f"{folder}/split"), signatures).write.parquet(f"{folder}/links/step=2")
+    _links_between_classes(spark.read.parquet(f"{folder}/split"), sets).write.parquet(f"{folder}/links/step=2")
     links = spark.read.parquet(f"{folder}/links/step=1", f"{folder}/links/step=2")
     classes = components(links)
 

@@ -131,6 +131,14 @@ def test_members_of_other_classes_are_linked_once():
     assert [(int(a), int(b)) for a, b in zip(left, right, strict=True)] == [(0, 1)]
 
 
+def test_shingle_sets_of_texts_without_candidates_stay_where_they_are(spark):
+    texts = spark.range(20_000).select(F.xxhash64("id").alias("content"), F.lit(b"1234").alias("shingles"))
+    wanted = spark.range(0, 20_000, 100).select(F.xxhash64("id").alias("content"))
+    left = texts.filter(near_duplicates.likely_in("content", wanted))
+    assert left.join(wanted, "content").count() == 200 and left.count() < 210
+    assert near_duplicates._sets(wanted, texts).count() == 200
+
+
 def test_encoding_matches_tiktoken_and_decodes(docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     tokens = bpe.ByteBpe.from_ranks(path)
